@@ -1,0 +1,13 @@
+import pytest
+
+from kpiflow import runs
+from kpiflow.plans.sql import reference_sql
+
+from compare import assert_same_rows, duckdb_rows, spark_rows
+
+
+@pytest.mark.parametrize("name", ["period_kpis", "period_retention"])
+def test_matches_reference_sql(spark, sf001, name):
+    actual = spark_rows(getattr(runs, name)(spark, sf001))
+    expected = duckdb_rows(sf001, reference_sql(name))
+    assert_same_rows(actual, expected, ["period", "market", "metric"])
