@@ -1,7 +1,7 @@
 """Calendar roll-ups of daily series: Monday weeks, months and month-to-date.
 
 Each daily row is tagged with its bucket in every grain by a narrow
-``inline`` (at most three copies, the month-to-date copy only for days up to
+``explode`` (at most three copies, the month-to-date copy only for days up to
 the anchor's day of month), so all grains come out of a single aggregation.
 Buckets are dated at their first day; partial buckets stay.
 """
@@ -17,7 +17,7 @@ GRAINS = ("week", "month", "mtd")
 
 
 def with_buckets(df: DataFrame, as_of: dt.date, date_col: str = "date", grains=GRAINS) -> DataFrame:
-    """Replace ``date_col`` by ``(grain, date)`` pairs, one per grain the day belongs to."""
+    """Add ``grain`` and ``bucket`` (the bucket's first day), one row per grain the day is in."""
     d = F.col(date_col)
     opts = {
         "week": F.struct(F.lit("week").alias("grain"), F.trunc(d, "week").alias("bucket")),
@@ -28,12 +28,15 @@ def with_buckets(df: DataFrame, as_of: dt.date, date_col: str = "date", grains=G
         ),
     }
     tagged = df.withColumn("_b", F.explode(F.array_compact(F.array(*[opts[g] for g in grains]))))
-    return tagged.select("*", "_b.grain", "_b.bucket").drop("_b", date_col).withColumnRenamed("bucket", date_col)
+    return tagged.select("*", "_b.grain", "_b.bucket").drop("_b")
 
 
 def rollup_sums(
     df: DataFrame, keys: list[str], columns: list[str], as_of: dt.date, date_col: str = "date", grains=GRAINS
 ) -> DataFrame:
-    """Sum ``columns`` of a wide daily table per grain, bucket date and ``keys``."""
+    """Sum ``columns`` of a wide daily table per grain, bucket date and ``keys``.
+
+    The bucket date comes out under ``date_col``.
+    """
     tagged = with_buckets(df, as_of, date_col, grains)
-    return tagged.groupBy("grain", date_col, *keys).agg(*[F.sum(c).alias(c) for c in columns])
+    return tagged.groupBy("grain", F.col("bucket").alias(date_col), *keys).agg(*[F.sum(c).alias(c) for c in columns])

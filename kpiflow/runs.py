@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiflow.config import ReportConfig
-from kpiflow.plans import headline
+from kpiflow.plans import campaigns, headline, insights, lifecycle, products, tenure
 from kpiflow.sources.tables import latest_activity_date, read_table
 
 ACTIVITY_COLUMNS = [
@@ -101,3 +101,198 @@ def retention_period_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     a, p, cfg = _headline_inputs(spark, tables_dir)
     daily = headline.daily_kpis_wide(a, p, cfg, cfg.series_start, cfg.as_of)
     return headline.retention_period_changes(spark, headline.period_retention(spark, a, p, cfg), daily, cfg)
+
+
+# ---- tenure report -------------------------------------------------------
+
+def load_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "player_tenure")
+
+
+def _tenure_wide(spark, tables_dir, compat=False):
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    return tenure.tenure_daily_wide(a, p, load_tenure(spark, tables_dir), cfg, compat=compat), cfg
+
+
+def tenure_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpiflow.operators.tenure import tenure_bands as bands
+
+    return bands(load_tenure(spark, tables_dir))
+
+
+def tenure_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tenure.tenure_daily_kpis(_tenure_wide(spark, tables_dir)[0])
+
+
+def tenure_daily_kpis_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tenure.tenure_daily_kpis(_tenure_wide(spark, tables_dir, compat=True)[0])
+
+
+def tenure_daily_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tenure.tenure_daily_retention(_tenure_wide(spark, tables_dir)[0])
+
+
+def tenure_rollup_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wide, cfg = _tenure_wide(spark, tables_dir)
+    return tenure.tenure_rollup_series(wide, cfg)
+
+
+def tenure_period_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wide, cfg = _tenure_wide(spark, tables_dir)
+    return tenure.tenure_period_retention(wide, cfg)
+
+
+def tenure_period_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wide, cfg = _tenure_wide(spark, tables_dir)
+    return tenure.tenure_period_changes(spark, wide, cfg)
+
+
+# ---- product report ------------------------------------------------------
+
+def _product_wide(spark, tables_dir):
+    cfg = resolve_config(spark, tables_dir)
+    a = load_activity(spark, tables_dir, extra=("game_category",))
+    return products.product_daily_wide(a, load_players(spark, tables_dir), cfg), cfg
+
+
+def product_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_daily_kpis(_product_wide(spark, tables_dir)[0])
+
+
+def product_rollup_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wide, cfg = _product_wide(spark, tables_dir)
+    return products.product_rollup_series(wide, cfg)
+
+
+def product_period_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wide, cfg = _product_wide(spark, tables_dir)
+    return products.product_period_changes(spark, wide, cfg)
+
+
+# ---- lifecycle report ----------------------------------------------------
+
+def lifecycle_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    return lifecycle.lifecycle_monthly(a, p, cfg)
+
+
+def lifecycle_monthly_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    return lifecycle.lifecycle_monthly(a, p, cfg, compat=True)
+
+
+def lifecycle_period_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    return lifecycle.lifecycle_period_changes(spark, lifecycle.lifecycle_monthly(a, p, cfg), cfg)
+
+
+def lifecycle_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    return lifecycle.lifecycle_month_over_month(spark, lifecycle.lifecycle_monthly(a, p, cfg), cfg)
+
+
+# ---- campaign report -----------------------------------------------------
+
+def _attribution(spark, tables_dir):
+    links = read_table(spark, tables_dir, "campaign_links")
+    camps = read_table(spark, tables_dir, "campaigns", ["campaign_id", "active", "country_omega", "device_omega"])
+    return campaigns.campaign_attribution(links, camps)
+
+
+def _registration_cost(spark, tables_dir):
+    players = read_table(spark, tables_dir, "players", ["party_id", "reg_date"])
+    costs = read_table(spark, tables_dir, "acquisition_costs")
+    return campaigns.campaign_registration_cost(players, _attribution(spark, tables_dir), costs)
+
+
+def _revenue(spark, tables_dir):
+    a = read_table(spark, tables_dir, "player_activity", ["activity_date", "party_id", "total_ngr"])
+    return campaigns.campaign_daily_revenue(a, _attribution(spark, tables_dir))
+
+
+def _roi_wide(spark, tables_dir):
+    cost = _registration_cost(spark, tables_dir)
+    ledger = campaigns.campaign_ledger(_revenue(spark, tables_dir), cost, campaigns.funded_campaigns(cost))
+    return campaigns.cumulative_roi_wide(ledger)
+
+
+def campaign_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _attribution(spark, tables_dir)
+
+
+def campaign_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _revenue(spark, tables_dir)
+
+
+def player_acquisition_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.player_acquisition_cost(read_table(spark, tables_dir, "acquisition_costs"))
+
+
+def campaign_registration_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _registration_cost(spark, tables_dir)
+
+
+def funded_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.funded_campaigns(_registration_cost(spark, tables_dir))
+
+
+def campaign_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cost = _registration_cost(spark, tables_dir)
+    return campaigns.campaign_ledger(_revenue(spark, tables_dir), cost, campaigns.funded_campaigns(cost))
+
+
+def campaign_cumulative_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.campaign_cumulative_roi(_roi_wide(spark, tables_dir))
+
+
+def campaign_rollup_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cfg = resolve_config(spark, tables_dir)
+    return campaigns.campaign_rollup_series(_roi_wide(spark, tables_dir), cfg)
+
+
+def campaign_period_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cfg = resolve_config(spark, tables_dir)
+    return campaigns.campaign_period_changes(spark, _roi_wide(spark, tables_dir), cfg)
+
+
+# ---- insights ------------------------------------------------------------
+
+def _changes_and_tenure(spark, tables_dir):
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    changes = headline.changes_table(spark, a, p, cfg)
+    wide = tenure.tenure_daily_wide(a, p, load_tenure(spark, tables_dir), cfg)
+    return changes, tenure.tenure_period_changes(spark, wide, cfg), cfg
+
+
+def rank_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    return insights.rank_anomalies(headline.changes_table(spark, a, p, cfg), cfg)
+
+
+def drill_down_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    changes, tchanges, cfg = _changes_and_tenure(spark, tables_dir)
+    out = insights.drill_down(spark, insights.rank_anomalies(changes, cfg), tchanges)
+    return out.select(
+        "market", "period", "rank", "metric", "child_market", "tenure_band",
+        "child_value", "child_previous", "child_diff_absolute", "child_diff_percentage",
+    )
+
+
+def describe_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    changes, tchanges, cfg = _changes_and_tenure(spark, tables_dir)
+    return insights.describe_anomalies(insights.drill_down(spark, insights.rank_anomalies(changes, cfg), tchanges))
+
+
+def describe_quiet_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    changes = headline.changes_table(spark, a, p, cfg)
+    return insights.describe_quiet_metrics(changes, insights.rank_anomalies(changes, cfg), cfg)
+
+
+def insight_bullets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    changes, tchanges, cfg = _changes_and_tenure(spark, tables_dir)
+    return insights.insight_bullets(spark, changes, tchanges, cfg)
+
+
+def insights_json_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.insights_json_documents(insight_bullets(spark, tables_dir))
