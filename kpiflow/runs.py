@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiflow.config import ReportConfig
-from kpiflow.plans import campaigns, headline, insights, lifecycle, products, tenure
+from kpiflow.plans import campaigns, headline, insights, jobs, lifecycle, products, quality, serving, tenure
 from kpiflow.sources.tables import latest_activity_date, read_table
 
 ACTIVITY_COLUMNS = [
@@ -296,3 +296,174 @@ def insight_bullets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insights_json_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.insights_json_documents(insight_bullets(spark, tables_dir))
+
+
+# ---- sources -------------------------------------------------------------
+
+def scan_activity_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity rows of the last 60 days plus the anchor, all source columns."""
+    import datetime as dt
+
+    from kpiflow.sources.tables import scan_activity_window as window
+
+    cfg = resolve_config(spark, tables_dir)
+    activity = read_table(spark, tables_dir, "player_activity")
+    return window(activity, cfg.as_of - dt.timedelta(days=60), cfg.as_of)
+
+
+def market_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpiflow.operators.markets import market_membership as membership
+
+    return membership(load_players(spark, tables_dir), ReportConfig())
+
+
+def conform_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.conformed_report_rows(read_table(spark, tables_dir, "report_lines"))
+
+
+def latest_report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpiflow.sources.report_files import CONFORMED_COLUMNS, conform_report_files as conform
+    from kpiflow.sources.report_files import latest_report_snapshot as latest
+
+    return latest(conform(read_table(spark, tables_dir, "report_lines"))).select(*CONFORMED_COLUMNS)
+
+
+def insight_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpiflow.sources.insight_documents import insight_slots as slots
+
+    return slots(read_table(spark, tables_dir, "insight_files"))
+
+
+# ---- load quality, point-in-time and approximate counts -------------------
+
+def activity_load_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.activity_load_checks(read_table(spark, tables_dir, "player_activity"), load_players(spark, tables_dir))
+
+
+def kpis_as_known_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cfg = resolve_config(spark, tables_dir)
+    activity = load_activity(spark, tables_dir, extra=("loaded_at",))
+    return quality.kpis_as_known_at(spark, activity, load_players(spark, tables_dir), cfg)
+
+
+def approx_period_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    return quality.approx_period_players(spark, a, p, cfg)
+
+
+def streaming_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpiflow.sources.tables import table_path
+    from kpiflow.streaming.daily_kpis import run_daily_kpi_stream
+
+    return run_daily_kpi_stream(spark, table_path(tables_dir, "player_activity"), load_players(spark, tables_dir), ReportConfig())
+
+
+# ---- report jobs ---------------------------------------------------------
+
+def _root(spark: SparkSession) -> str:
+    from kpiflow.sources.sinks import output_root
+
+    return output_root(spark)
+
+
+def main_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    return jobs.main_report_job(spark, a, p, cfg, _root(spark))
+
+
+def tenure_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    return jobs.tenure_report_job(spark, a, p, load_tenure(spark, tables_dir), cfg, _root(spark))
+
+
+def product_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cfg = resolve_config(spark, tables_dir)
+    a = load_activity(spark, tables_dir, extra=("game_category",))
+    return jobs.product_report_job(spark, a, load_players(spark, tables_dir), cfg, _root(spark))
+
+
+def lifecycle_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    return jobs.lifecycle_report_job(spark, a, p, cfg, _root(spark))
+
+
+def campaign_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cfg = resolve_config(spark, tables_dir)
+    src = _sources(spark, tables_dir)
+    return jobs.campaign_report_job(spark, src.activity, src.players, src.links, src.campaigns, src.costs, cfg, _root(spark))
+
+
+def insights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cfg = resolve_config(spark, tables_dir)
+    return jobs.insights_job(spark, read_table(spark, tables_dir, "report_lines"), cfg, _root(spark))
+
+
+def _sources(spark: SparkSession, tables_dir: str):
+    from kpiflow.plans.nightly import Sources
+
+    return Sources(
+        activity=load_activity(spark, tables_dir, extra=("game_category",)),
+        players=read_table(spark, tables_dir, "players"),
+        tenure=load_tenure(spark, tables_dir),
+        links=read_table(spark, tables_dir, "campaign_links"),
+        campaigns=read_table(spark, tables_dir, "campaigns", ["campaign_id", "active", "country_omega", "device_omega"]),
+        costs=read_table(spark, tables_dir, "acquisition_costs"),
+    )
+
+
+def daily_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kpiflow.plans.nightly import daily_report_run as nightly
+
+    cfg = resolve_config(spark, tables_dir)
+    return nightly(spark, _sources(spark, tables_dir), cfg, _root(spark))
+
+
+# ---- dashboard serving tables ---------------------------------------------
+
+def _targets_changes_series(spark, tables_dir):
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    targets = headline.summary_targets(spark, a, p, cfg)
+    changes = headline.changes_table(spark, a, p, cfg)
+    daily_wide = headline.daily_kpis_wide(a, p, cfg, cfg.series_start, cfg.as_of)
+    daily = headline.daily_kpis(a, p, cfg)
+    series = jobs._series(daily, headline.kpi_rollup_series(daily_wide, cfg), ["market"])
+    return targets, changes, series, cfg
+
+
+def market_display_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.market_display_order(period_kpis(spark, tables_dir))
+
+
+def chart_last_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cfg = resolve_config(spark, tables_dir)
+    return serving.chart_last_dates(daily_kpis(spark, tables_dir), cfg.chart_points)
+
+
+def chart_downsampled_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cfg = resolve_config(spark, tables_dir)
+    weekly = kpi_rollup_series(spark, tables_dir).where("grain = 'week'").select("date", "market", "metric", "value")
+    return serving.chart_downsampled_dates(weekly, cfg.chart_points)
+
+
+def market_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, _, series, cfg = _targets_changes_series(spark, tables_dir)
+    return serving.market_breakdown(spark, series, cfg.chart_points)
+
+
+def target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.target_attainment(summary_targets(spark, tables_dir))
+
+
+def synthesized_total_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.synthesized_total_targets(summary_targets(spark, tables_dir))
+
+
+def scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    targets, changes, _, _ = _targets_changes_series(spark, tables_dir)
+    return serving.scorecards(spark, targets, changes)
+
+
+def dashboard_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    targets, changes, series, cfg = _targets_changes_series(spark, tables_dir)
+    files = read_table(spark, tables_dir, "insight_files")
+    return jobs.dashboard_tables_job(spark, targets, changes, series, files, cfg, _root(spark))
