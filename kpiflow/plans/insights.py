@@ -107,18 +107,22 @@ def describe_anomalies(drilled: DataFrame) -> DataFrame:
     def pick(child: str, own: str):
         return F.when(drilled_row, F.col(child)).otherwise(F.col(own))
 
-    text = T.anomaly_sentence(
+    parts = T.with_sentence_parts(
+        drilled.withColumn("_band", F.when(drilled_row, F.col("tenure_band"))),
         F.col("metric"),
         area,
-        F.when(drilled_row, F.col("tenure_band")),
         pick("child_value", "value"),
         pick("child_previous", "previous"),
         pick("child_diff_absolute", "diff_absolute"),
         pick("child_diff_percentage", "diff_percentage"),
     )
-    name = T.display_metric(F.col("metric"))
-    return drilled.select(
-        "market", "period", "rank", name.alias("metric"), F.concat(name, F.lit(" anomaly")).alias("title"), text.alias("text")
+    return parts.select(
+        "market",
+        "period",
+        "rank",
+        F.col("_name").alias("metric"),
+        F.concat(F.col("_name"), F.lit(" anomaly")).alias("title"),
+        T.anomaly_sentence(F.col("_band")).alias("text"),
     )
 
 
@@ -142,11 +146,12 @@ def describe_quiet_metrics(changes: DataFrame, anomalies: DataFrame, cfg: Report
     ranked = one_per_name.withColumn("note_rank", F.row_number().over(Window.partitionBy(*GROUP).orderBy(*order)))
     area = F.when(F.col("market").isin(*COMPOSITES), F.lit("General")).otherwise(F.col("market"))
     stable = pct.isNotNull() & (F.abs(pct) < F.lit(cfg.stability_below_pct))
-    text = F.when(
-        stable, T.stability_sentence(F.col("metric"), area, F.col("value"), F.col("previous"), pct)
-    ).otherwise(T.trend_sentence(F.col("metric"), area, F.col("value"), F.col("previous"), F.col("diff_absolute"), pct))
-    title = F.concat(F.col("name"), F.when(stable, F.lit(" stability")).otherwise(F.lit(" trend")))
-    return ranked.select(*GROUP, "note_rank", F.col("name").alias("metric"), title.alias("title"), text.alias("text"))
+    parts = T.with_sentence_parts(
+        ranked.withColumn("_stable", stable), F.col("metric"), area, F.col("value"), F.col("previous"), F.col("diff_absolute"), pct
+    )
+    text = F.when(F.col("_stable"), T.stability_sentence()).otherwise(T.trend_sentence())
+    title = F.concat(F.col("name"), F.when(F.col("_stable"), F.lit(" stability")).otherwise(F.lit(" trend")))
+    return parts.select(*GROUP, "note_rank", F.col("name").alias("metric"), title.alias("title"), text.alias("text"))
 
 
 def insight_bullets(spark: SparkSession, changes: DataFrame, tenure_changes: DataFrame, cfg: ReportConfig) -> DataFrame:

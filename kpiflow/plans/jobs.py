@@ -135,7 +135,8 @@ def insights_job(spark: SparkSession, report_lines: DataFrame, cfg: ReportConfig
     """
     run = cfg.as_of
     write_family(skipped_report_files(report_lines), root, "skipped-report-files", run, ())
-    latest = latest_report_snapshot(conform_report_files(report_lines), run)
+    write_family(latest_report_snapshot(conform_report_files(report_lines), run).select(*CONFORMED_COLUMNS), root, "report-snapshot", run, ("family",))
+    latest = read_family(spark, root, "report-snapshot", run)
     changes = latest.where(F.col("family") == "summary-differences").select(*CHANGE_COLUMNS)
     tenure_changes = latest.where(F.col("family") == "summary-groups").select(
         "period", "market", "tenure_band", "metric", "value", "previous", "diff_absolute", "diff_percentage"

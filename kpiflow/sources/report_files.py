@@ -113,24 +113,40 @@ def file_name_parts(path: Column) -> list[Column]:
     ]
 
 
-def _fields(line: Column) -> Column:
+def _fields(df: DataFrame, line: str, out: str) -> DataFrame:
+    """Add ``out``: the CSV fields of ``line`` as an array of strings.
+
+    The line is parsed once into a struct column, and the array is built from
+    that column in a second projection.
+    """
     schema = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
-    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+    parsed = df.withColumn("_parsed", F.from_csv(F.col(line), schema, {"mode": "PERMISSIVE"}))
+    return parsed.withColumn(out, F.array(*[F.col("_parsed")[f"c{i}"] for i in range(MAX_FIELDS)])).drop("_parsed")
+
+
+def header_positions(decoded: DataFrame) -> DataFrame:
+    """``file_path`` and ``pos_<column>``: 1-based field of each canonical column, null if absent.
+
+    Computed once per file from its header line, so data lines only index
+    into their fields.
+    """
+    headers = _fields(decoded.where(F.col("line_no") == 0), "line", "_h").select(
+        "file_path", F.transform("_h", lambda h: F.lower(F.trim(h))).alias("header")
+    )
+    cols = []
+    for col, aliases in HEADER_ALIASES.items():
+        pos = F.coalesce(*[F.when(F.array_position("header", a) > 0, F.array_position("header", a)) for a in aliases])
+        cols.append(pos.cast("int").alias(f"pos_{col}"))
+    return headers.select("file_path", *cols)
 
 
 def conform_report_files(lines: DataFrame) -> DataFrame:
     """One typed row per data line of every non-empty report file."""
     decoded = decoded_lines(lines)
-    headers = decoded.where(F.col("line_no") == 0).select(
-        "file_path", F.transform(_fields(F.col("line")), lambda h: F.lower(F.trim(h))).alias("header")
-    )
+    positions = header_positions(decoded)
     data = decoded.where((F.col("line_no") > 0) & (F.trim(F.col("line")) != ""))
-    j = data.join(headers, "file_path", "inner").withColumn("fields", _fields(F.col("line")))
-    picked = {}
-    for col, aliases in HEADER_ALIASES.items():
-        pos = F.coalesce(*[F.when(F.array_position("header", a) > 0, F.array_position("header", a)) for a in aliases])
-        picked[col] = F.when(pos.isNotNull(), F.element_at("fields", pos.cast("int")))
+    j = _fields(data.join(positions, "file_path", "inner"), "line", "fields")
+    picked = {col: F.element_at("fields", F.col(f"pos_{col}")) for col in HEADER_ALIASES}
     out = j.select("file_path", "line_no", "modified_at", *file_name_parts(F.col("file_path")), *[v.alias(k) for k, v in picked.items()])
     return out.select(
         "file_path",
