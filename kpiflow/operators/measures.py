@@ -57,6 +57,10 @@ def market_totals(df: DataFrame, keys: list[str], money=tuple(MONEY_COLUMNS.valu
     ``has_`` flags counts distinct players exactly.
     """
     aggs = [money_sum(c) for c in money]
+    if "deposits" in money and "withdrawals" in money:
+        # Net deposits from the exact decimal sums, so ties round as the amounts are.
+        net = F.coalesce(F.sum("deposits"), F.lit(0)) - F.coalesce(F.sum("withdrawals"), F.lit(0))
+        aggs.append(net.cast("double").alias("net"))
     aggs += [
         F.sum("has_rmp").cast("long").alias("rmps"),
         F.sum("has_ftd").cast("long").alias("ftds"),

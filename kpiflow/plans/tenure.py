@@ -81,7 +81,7 @@ def tenure_daily_wide(
         *BAND_KEYS,
         *[round_half_even(F.col(c).cast("double"), 0).alias(lbl) for c, lbl in labels.items()],
         m.alias("Margin"),
-        round_half_even((F.col("deposits") - F.col("withdrawals")).cast("double"), 0).alias("NET"),
+        round_half_even(F.col("net"), 0).alias("NET"),
     )
 
 

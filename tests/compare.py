@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -34,6 +35,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, pd.Timestamp):
