@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from kpiflow.functions.numeric import diff_columns
 from kpiflow.operators.periods import join_periods
 
+EXACT_SUM_TYPE = "decimal(38,6)"
+
 
 def compare_periods(
     df: DataFrame,
@@ -33,9 +35,12 @@ def compare_periods(
     labelled = join_periods(df, spark, spans, date_col, sides=("current", "previous"))
     cur = F.col("side") == "current"
     prev = F.col("side") == "previous"
+    # Daily values carry at most a few decimals; summing them as decimals keeps the
+    # period totals exact, so they do not depend on the order rows are added in.
+    v = F.col(value_col).cast(EXACT_SUM_TYPE)
     g = labelled.groupBy("period", *keys, "metric").agg(
-        F.sum(F.when(cur, F.col(value_col))).cast("double").alias("value"),
-        F.sum(F.when(prev, F.col(value_col))).cast("double").alias("previous"),
+        F.sum(F.when(cur, v)).cast("double").alias("value"),
+        F.sum(F.when(prev, v)).cast("double").alias("previous"),
         F.count(F.when(cur, F.lit(1))).alias("_n_current"),
     )
     if how == "left":

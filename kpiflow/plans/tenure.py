@@ -68,7 +68,7 @@ def tenure_daily_wide(
     m = margin(F.col("ggr"), F.col("stake"), 1)
     if compat:
         per_month = with_markets(banded, players, cfg).groupBy("date", *BAND_KEYS, "ftd_since_months").agg(
-            F.sum("ggr").alias("ggr_m"), F.sum("stake").alias("stake_m")
+            F.coalesce(F.sum("ggr"), F.lit(0)).alias("ggr_m"), F.coalesce(F.sum("stake"), F.lit(0)).alias("stake_m")
         )
         month_margins = per_month.groupBy("date", *BAND_KEYS).agg(
             F.sum(margin(F.col("ggr_m"), F.col("stake_m"), None)).alias("margin_sum")

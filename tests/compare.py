@@ -47,6 +47,12 @@ def _norm(v):
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str], rel: float = 1e-9, abs_: float = 1e-6):
     """Equal key sets, and every other column equal (numbers within tolerance)."""
     assert sorted(actual.columns) == sorted(expected.columns), (list(actual.columns), list(expected.columns))
+    if not keys or len({tuple(_norm(r[k]) for k in keys) for r in expected.to_dict("records")}) < len(expected):
+        # No key (or repeated rows by design): compare the rows as multisets.
+        cols = sorted(expected.columns)
+        rows = lambda df: sorted((tuple(_norm(r[c]) for c in cols) for r in df.to_dict("records")), key=repr)
+        assert rows(actual) == rows(expected), "rows differ"
+        return
     a = {tuple(_norm(r[k]) for k in keys): r for r in actual.to_dict("records")}
     e = {tuple(_norm(r[k]) for k in keys): r for r in expected.to_dict("records")}
     assert len(a) == len(actual), "duplicate keys in actual"
