@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiflow.config import ReportConfig
-from kpiflow.functions.numeric import round_half_even
 from kpiflow.operators.compare import compare_periods
 from kpiflow.operators.periods import period_spans
 from kpiflow.operators.rollup import rollup_sums
@@ -74,19 +73,24 @@ def cumulative_roi_wide(ledger: DataFrame) -> DataFrame:
     """Running COST, NGR and ROI per campaign and ledger day, rounded after accumulating.
 
     ROI = cumulative NGR / cumulative cost x 100, and 0 while cumulative cost
-    is not above 0.
+    is not above 0. The running sums are kept as decimals (the ledger's money
+    has four decimals), so they are exact and a value ending in .5 rounds to
+    even as the amounts say, whatever order the rows were added in.
     """
     w = Window.partitionBy("campaign_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = ledger.select(
-        "date", *CAMPAIGN_KEYS, F.sum("cost").over(w).alias("cum_cost"), F.sum("ngr").over(w).alias("cum_ngr")
+        "date",
+        *CAMPAIGN_KEYS,
+        F.sum(F.col("cost").cast(SUM_DECIMAL)).over(w).alias("cum_cost"),
+        F.sum(F.col("ngr").cast(SUM_DECIMAL)).over(w).alias("cum_ngr"),
     )
-    roi = F.when(F.col("cum_cost") > 0, F.col("cum_ngr") / F.col("cum_cost") * 100.0).otherwise(F.lit(0.0))
+    roi = F.when(F.col("cum_cost") > 0, F.bround(F.col("cum_ngr") * F.lit(100) / F.col("cum_cost"), 0)).otherwise(F.lit(0))
     wide = cum.select(
         "date",
         *CAMPAIGN_KEYS,
-        round_half_even(F.col("cum_cost"), 0).alias("COST"),
-        round_half_even(F.col("cum_ngr"), 0).alias("NGR"),
-        round_half_even(roi, 0).alias("ROI"),
+        F.bround(F.col("cum_cost"), 0).cast("double").alias("COST"),
+        F.bround(F.col("cum_ngr"), 0).cast("double").alias("NGR"),
+        roi.cast("double").alias("ROI"),
     )
     return wide
 
