@@ -15,6 +15,7 @@ from kpiflow.config import ReportConfig
 from kpiflow.operators.compare import compare_periods
 from kpiflow.operators.periods import period_spans
 from kpiflow.operators.rollup import rollup_sums
+from kpiflow.sources.sinks import materialize
 
 CAMPAIGN_KEYS = ["campaign_id", "market", "device"]
 SUM_DECIMAL = "decimal(38,4)"
@@ -92,7 +93,7 @@ def cumulative_roi_wide(ledger: DataFrame) -> DataFrame:
         F.bround(F.col("cum_ngr"), 0).cast("double").alias("NGR"),
         roi.cast("double").alias("ROI"),
     )
-    return wide
+    return materialize(wide)
 
 
 def campaign_cumulative_roi(roi_wide: DataFrame) -> DataFrame:

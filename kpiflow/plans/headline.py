@@ -21,6 +21,7 @@ from kpiflow.operators.measures import MONEY_COLUMNS, market_totals, player_days
 from kpiflow.operators.periods import join_periods, period_spans, span_bounds
 from kpiflow.operators.reshape import to_long, to_long_multi
 from kpiflow.operators.rollup import rollup_sums
+from kpiflow.sources.sinks import materialize
 from kpiflow.sources.tables import scan_activity_window
 
 # Labels of the published metrics, keyed by the working column names.
@@ -77,7 +78,7 @@ def period_totals(spark: SparkSession, activity: DataFrame, players: DataFrame,
     joined = cur.join(prev, ["period", "market"], "left").join(spine, ["period", "market"], "full")
     fill = {c: 0.0 for c in MONEY_COLUMNS.values()}
     fill.update({c: 0 for c in ("rmps", "ftds", "rmp_rows", "ftd_rows", "rows", "prev_rmps", "prev_rmp_rows")})
-    return joined.fillna(fill)
+    return materialize(joined.fillna(fill))
 
 
 def period_kpis(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, compat: bool = False) -> DataFrame:
@@ -129,11 +130,17 @@ def market_target_shares(spark: SparkSession, activity: DataFrame, players: Data
 
 
 def shares_of(t: DataFrame) -> DataFrame:
-    totals = t.agg(F.sum("deposits").alias("dep_total"), F.sum("ngr").alias("ngr_total"))
-    return t.crossJoin(F.broadcast(totals)).select(
+    """Each row's share of the column totals.
+
+    ``t`` holds one row per market; the totals are scalar subqueries, which
+    Spark evaluates once and hands to the projection as values.
+    """
+    dep_total = t.select(F.sum("deposits")).scalar()
+    ngr_total = t.select(F.sum("ngr")).scalar()
+    return t.select(
         "market",
-        F.try_divide(F.col("deposits"), F.when(F.col("dep_total") != 0, F.col("dep_total"))).alias("dep_share"),
-        F.try_divide(F.col("ngr"), F.when(F.col("ngr_total") != 0, F.col("ngr_total"))).alias("ngr_share"),
+        F.try_divide(F.col("deposits"), F.when(dep_total != 0, dep_total)).alias("dep_share"),
+        F.try_divide(F.col("ngr"), F.when(ngr_total != 0, ngr_total)).alias("ngr_share"),
     )
 
 
@@ -142,7 +149,7 @@ def summary_targets(spark: SparkSession, activity: DataFrame, players: DataFrame
     kpis = period_kpis(spark, activity, players, cfg)
     retention = period_retention(spark, activity, players, cfg)
     shares = market_target_shares(spark, activity, players, cfg)
-    return with_targets(kpis.unionByName(retention), shares, cfg)
+    return materialize(with_targets(kpis.unionByName(retention), shares, cfg))
 
 
 def with_targets(rows: DataFrame, shares: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -177,11 +184,13 @@ def daily_kpis_wide(activity: DataFrame, players: DataFrame, cfg: ReportConfig,
     mpd = market_player_days(activity, players, cfg, start, end)
     t = market_totals(mpd, ["date", "market"])
     m = margin(F.col("ggr"), F.col("stake"), 1)
-    return t.select(
-        "date",
-        "market",
-        *[round_half_even(F.col(c).cast("double"), 0).alias(DAILY_LABELS[c]) for c in ("deposits", "stake", "ggr", "ngr", "rmps", "ftds")],
-        m.alias("Margin"),
+    return materialize(
+        t.select(
+            "date",
+            "market",
+            *[round_half_even(F.col(c).cast("double"), 0).alias(DAILY_LABELS[c]) for c in ("deposits", "stake", "ggr", "ngr", "rmps", "ftds")],
+            m.alias("Margin"),
+        )
     )
 
 
@@ -252,4 +261,4 @@ def changes_table(spark: SparkSession, activity: DataFrame, players: DataFrame,
     """The summary-differences table: KPI changes plus Retention changes."""
     daily = daily_kpis_wide(activity, players, cfg, cfg.series_start, cfg.as_of)
     retention = period_retention(spark, activity, players, cfg)
-    return kpi_period_changes(spark, daily, cfg).unionByName(retention_period_changes(spark, retention, daily, cfg))
+    return materialize(kpi_period_changes(spark, daily, cfg).unionByName(retention_period_changes(spark, retention, daily, cfg)))

@@ -20,6 +20,7 @@ from kpiflow.operators.measures import market_totals, player_days
 from kpiflow.operators.periods import period_spans
 from kpiflow.operators.reshape import to_long
 from kpiflow.operators.rollup import rollup_sums
+from kpiflow.sources.sinks import materialize
 from kpiflow.sources.tables import scan_activity_window
 
 PRODUCT_KEYS = ["market", "game_category"]
@@ -39,14 +40,14 @@ def product_daily_wide(
     rows = product_activity(scan_activity_window(activity, start, end), cfg)
     pdays = player_days(rows, keys=("game_category",))
     t = market_totals(with_markets(pdays, players, cfg), ["date", *PRODUCT_KEYS], money=("stake", "ggr"))
-    return t.select(
+    return materialize(t.select(
         "date",
         *PRODUCT_KEYS,
         round_half_even(F.col("stake"), 0).alias("STAKE"),
         round_half_even(F.col("ggr"), 0).alias("GGR"),
         round_half_even(F.col("rmps").cast("double"), 0).alias("RMPs"),
         margin(F.col("ggr"), F.col("stake"), 1).alias("Margin"),
-    )
+    ))
 
 
 def product_daily_kpis(daily_wide: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from kpiflow.operators.periods import period_spans
 from kpiflow.operators.reshape import to_long
 from kpiflow.operators.rollup import rollup_sums, with_buckets
 from kpiflow.operators.tenure import tenure_multiplicity
+from kpiflow.sources.sinks import materialize
 from kpiflow.sources.tables import scan_activity_window
 
 BAND_KEYS = ["market", "tenure_band"]
@@ -76,13 +77,13 @@ def tenure_daily_wide(
         t = t.join(month_margins, ["date", *BAND_KEYS], "left")
         m = round_half_even(F.col("margin_sum"), 1)
     labels = {"deposits": "DEPs", "stake": "STAKE", "ggr": "GGR", "ngr": "NGR", "rmps": "RMPs", "ftds": "FTDs"}
-    return t.select(
+    return materialize(t.select(
         "date",
         *BAND_KEYS,
         *[round_half_even(F.col(c).cast("double"), 0).alias(lbl) for c, lbl in labels.items()],
         m.alias("Margin"),
         round_half_even(F.col("net"), 0).alias("NET"),
-    )
+    ))
 
 
 def tenure_daily_kpis(daily_wide: DataFrame) -> DataFrame:

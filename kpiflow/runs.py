@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kpiflow.config import ReportConfig
 from kpiflow.plans import campaigns, headline, insights, jobs, lifecycle, products, quality, serving, tenure
+from kpiflow.sources.sinks import materialize
 from kpiflow.sources.tables import latest_activity_date, read_table
 
 ACTIVITY_COLUMNS = [
@@ -261,7 +262,7 @@ def _changes_and_tenure(spark, tables_dir):
     a, p, cfg = _headline_inputs(spark, tables_dir)
     changes = headline.changes_table(spark, a, p, cfg)
     wide = tenure.tenure_daily_wide(a, p, load_tenure(spark, tables_dir), cfg)
-    return changes, tenure.tenure_period_changes(spark, wide, cfg), cfg
+    return changes, materialize(tenure.tenure_period_changes(spark, wide, cfg)), cfg
 
 
 def rank_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,3 +80,18 @@ def read_family(spark: SparkSession, root: str, family: str, run_date: dt.date |
     if run_date is not None:
         df = df.where(F.col("run_date") == F.lit(run_date))
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Store a small aggregated table once and cut its lineage.
+
+    Used for report-sized intermediates (period totals, daily market series,
+    change tables) whose size is bounded by dates x markets x segments, not by
+    the fact. The reliable checkpoint goes to the cluster's shared checkpoint
+    folder, so later stages that read it neither recompute it from the raw scan
+    nor lose it with an executor. Without a checkpoint folder the table is
+    returned as it is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
