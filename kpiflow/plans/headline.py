@@ -51,8 +51,10 @@ def period_totals(spark: SparkSession, activity: DataFrame, players: DataFrame,
     """Per ``(period, market)`` of the current span: money sums, distinct counts,
     flagged-row counts and the previous span's real-money players.
 
-    Players are first collapsed per span (``party_id`` in the key spreads the
-    ``ALL`` market), then counted per market.
+    Each player-day of the last two spans is labelled with every span it falls
+    in (the spans overlap, so a day lands in about two of them on average),
+    players are collapsed per span (``party_id`` in the key spreads the ``ALL``
+    market), then counted per market.
     """
     spans = period_spans(cfg.as_of)
     lo, hi = span_bounds(spans, ("current", "previous"))
@@ -81,13 +83,15 @@ def period_totals(spark: SparkSession, activity: DataFrame, players: DataFrame,
     return materialize(joined.fillna(fill))
 
 
-def period_kpis(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, compat: bool = False) -> DataFrame:
+def period_kpis(
+    spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, compat: bool = False, totals: DataFrame | None = None
+) -> DataFrame:
     """DEPs, STAKE, GGR, NGR (unrounded) and Margin per period and market.
 
     ``compat=True`` reproduces the historical report, where NGR of every market
     but ``ALL`` summed GGR in all periods except MTD.
     """
-    t = period_totals(spark, activity, players, cfg)
+    t = totals if totals is not None else period_totals(spark, activity, players, cfg)
     ngr = F.col("ngr")
     if compat:
         ngr = F.when((F.col("market") != "ALL") & (F.col("period") != "MTD"), F.col("ggr")).otherwise(ngr)
@@ -103,7 +107,9 @@ def period_kpis(spark: SparkSession, activity: DataFrame, players: DataFrame, cf
     return to_long(wide, ["period", "market"], KPI_LABELS)
 
 
-def period_retention(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, compat: bool = False) -> DataFrame:
+def period_retention(
+    spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, compat: bool = False, totals: DataFrame | None = None
+) -> DataFrame:
     """Distinct RMPs and FTDs per period and market, and Retention.
 
     Retention = (RMPs - FTDs) / previous span's RMPs x 100, rounded half away
@@ -111,7 +117,7 @@ def period_retention(spark: SparkSession, activity: DataFrame, players: DataFram
     flagged rows instead of players for the report countries, as the
     historical report did.
     """
-    t = period_totals(spark, activity, players, cfg)
+    t = totals if totals is not None else period_totals(spark, activity, players, cfg)
     rows_based = F.col("market").isin(*cfg.countries) if compat else F.lit(False)
     rmps = F.when(rows_based, F.col("rmp_rows")).otherwise(F.col("rmps")).cast("double")
     ftds = F.when(rows_based, F.col("ftd_rows")).otherwise(F.col("ftds")).cast("double")
@@ -121,9 +127,11 @@ def period_retention(spark: SparkSession, activity: DataFrame, players: DataFram
     return to_long(wide, ["period", "market"], {"rmps": "RMPs", "ftds": "FTDs", "retention": "Retention"})
 
 
-def market_target_shares(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig) -> DataFrame:
+def market_target_shares(
+    spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, totals: DataFrame | None = None
+) -> DataFrame:
     """Each non-ALL market's share of 30-day DEPs and NGR over all non-ALL markets."""
-    t = period_totals(spark, activity, players, cfg).where(
+    t = (totals if totals is not None else period_totals(spark, activity, players, cfg)).where(
         (F.col("period") == "30 days") & (F.col("market") != "ALL") & (F.col("rows") > 0)
     )
     return shares_of(t)
@@ -144,11 +152,18 @@ def shares_of(t: DataFrame) -> DataFrame:
     )
 
 
-def summary_targets(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Period KPIs and retention with prorated targets and the variance to them."""
-    kpis = period_kpis(spark, activity, players, cfg)
-    retention = period_retention(spark, activity, players, cfg)
-    shares = market_target_shares(spark, activity, players, cfg)
+def summary_targets(
+    spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, totals: DataFrame | None = None
+) -> DataFrame:
+    """Period KPIs and retention with prorated targets and the variance to them.
+
+    The period totals are computed once and feed the KPIs, the retention and
+    the target shares.
+    """
+    t = totals if totals is not None else period_totals(spark, activity, players, cfg)
+    kpis = period_kpis(spark, activity, players, cfg, totals=t)
+    retention = period_retention(spark, activity, players, cfg, totals=t)
+    shares = market_target_shares(spark, activity, players, cfg, totals=t)
     return materialize(with_targets(kpis.unionByName(retention), shares, cfg))
 
 
@@ -194,9 +209,17 @@ def daily_kpis_wide(activity: DataFrame, players: DataFrame, cfg: ReportConfig,
     )
 
 
-def daily_kpis(activity: DataFrame, players: DataFrame, cfg: ReportConfig, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Long daily series ``(date, market, metric, value)``."""
-    wide = daily_kpis_wide(activity, players, cfg, start or cfg.series_start, end or cfg.as_of)
+def daily_kpis(
+    activity: DataFrame,
+    players: DataFrame,
+    cfg: ReportConfig,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    wide: DataFrame | None = None,
+) -> DataFrame:
+    """Long daily series ``(date, market, metric, value)``; ``wide`` reuses a computed daily table."""
+    if wide is None:
+        wide = daily_kpis_wide(activity, players, cfg, start or cfg.series_start, end or cfg.as_of)
     return to_long(wide, ["date", "market"], {m: m for m in ADDITIVE_DAILY + ["Margin"]})
 
 
@@ -257,8 +280,16 @@ def retention_period_changes(spark: SparkSession, retention: DataFrame, daily_wi
     return j.select("period", "market", "metric", "value", "previous", *diff_columns(F.col("value"), F.col("previous")))
 
 
-def changes_table(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig) -> DataFrame:
+def changes_table(
+    spark: SparkSession,
+    activity: DataFrame,
+    players: DataFrame,
+    cfg: ReportConfig,
+    totals: DataFrame | None = None,
+    daily: DataFrame | None = None,
+) -> DataFrame:
     """The summary-differences table: KPI changes plus Retention changes."""
-    daily = daily_kpis_wide(activity, players, cfg, cfg.series_start, cfg.as_of)
-    retention = period_retention(spark, activity, players, cfg)
+    if daily is None:
+        daily = daily_kpis_wide(activity, players, cfg, cfg.series_start, cfg.as_of)
+    retention = period_retention(spark, activity, players, cfg, totals=totals)
     return materialize(kpi_period_changes(spark, daily, cfg).unionByName(retention_period_changes(spark, retention, daily, cfg)))

@@ -38,15 +38,13 @@ def _series(daily: DataFrame, rollups: DataFrame, keys: list[str]) -> DataFrame:
 def main_report_job(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, root: str) -> DataFrame:
     """Headline report: targets, daily/weekly/monthly/MTD series and the changes table."""
     run = cfg.as_of
-    targets = headline.summary_targets(spark, activity, players, cfg)
+    totals = headline.period_totals(spark, activity, players, cfg)
+    targets = headline.summary_targets(spark, activity, players, cfg, totals=totals)
     write_family(targets, root, "summary-targets", run)
     daily_wide = headline.daily_kpis_wide(activity, players, cfg, cfg.series_start, cfg.as_of)
     daily = headline.to_long(daily_wide, ["date", "market"], {m: m for m in headline.ADDITIVE_DAILY + ["Margin"]})
     write_family(_series(daily, headline.kpi_rollup_series(daily_wide, cfg), ["market"]), root, "main-series", run, SERIES_PARTITIONS)
-    retention = headline.period_retention(spark, activity, players, cfg)
-    changes = headline.kpi_period_changes(spark, daily_wide, cfg).unionByName(
-        headline.retention_period_changes(spark, retention, daily_wide, cfg)
-    )
+    changes = headline.changes_table(spark, activity, players, cfg, totals=totals, daily=daily_wide)
     return _publish(spark, changes, root, "summary-differences", run, ("market",), CHANGE_COLUMNS)
 
 

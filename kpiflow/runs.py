@@ -421,14 +421,23 @@ def daily_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- dashboard serving tables ---------------------------------------------
 
-def _targets_changes_series(spark, tables_dir):
+def _headline_series(spark, tables_dir, a=None, p=None, cfg=None, daily_wide=None):
+    """Daily, weekly, monthly and month-to-date headline series ``(grain, date, market, metric, value)``."""
+    if a is None:
+        a, p, cfg = _headline_inputs(spark, tables_dir)
+    if daily_wide is None:
+        daily_wide = headline.daily_kpis_wide(a, p, cfg, cfg.series_start, cfg.as_of)
+    daily = headline.daily_kpis(a, p, cfg, wide=daily_wide)
+    return jobs._series(daily, headline.kpi_rollup_series(daily_wide, cfg), ["market"])
+
+
+def _targets_and_changes(spark, tables_dir):
     a, p, cfg = _headline_inputs(spark, tables_dir)
-    targets = headline.summary_targets(spark, a, p, cfg)
-    changes = headline.changes_table(spark, a, p, cfg)
+    totals = headline.period_totals(spark, a, p, cfg)
     daily_wide = headline.daily_kpis_wide(a, p, cfg, cfg.series_start, cfg.as_of)
-    daily = headline.daily_kpis(a, p, cfg)
-    series = jobs._series(daily, headline.kpi_rollup_series(daily_wide, cfg), ["market"])
-    return targets, changes, series, cfg
+    targets = headline.summary_targets(spark, a, p, cfg, totals=totals)
+    changes = headline.changes_table(spark, a, p, cfg, totals=totals, daily=daily_wide)
+    return targets, changes, (a, p, cfg, daily_wide)
 
 
 def market_display_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -447,8 +456,8 @@ def chart_downsampled_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, series, cfg = _targets_changes_series(spark, tables_dir)
-    return serving.market_breakdown(spark, series, cfg.chart_points)
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    return serving.market_breakdown(spark, _headline_series(spark, tables_dir, a, p, cfg), cfg.chart_points)
 
 
 def target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -460,11 +469,12 @@ def synthesized_total_targets(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    targets, changes, _, _ = _targets_changes_series(spark, tables_dir)
+    targets, changes, _ = _targets_and_changes(spark, tables_dir)
     return serving.scorecards(spark, targets, changes)
 
 
 def dashboard_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    targets, changes, series, cfg = _targets_changes_series(spark, tables_dir)
+    targets, changes, (a, p, cfg, daily_wide) = _targets_and_changes(spark, tables_dir)
+    series = _headline_series(spark, tables_dir, a, p, cfg, daily_wide)
     files = read_table(spark, tables_dir, "insight_files")
     return jobs.dashboard_tables_job(spark, targets, changes, series, files, cfg, _root(spark))
