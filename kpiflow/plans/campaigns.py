@@ -117,3 +117,28 @@ def campaign_period_changes(spark: SparkSession, roi_wide: DataFrame, cfg: Repor
     return out.select(
         "period", "market", "metric", "campaign_id", "device", "value", "previous", "diff_absolute", "diff_percentage"
     )
+
+
+def campaign_market_summary(ledger: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Cost, NGR and return on investment per campaign market and device up to the run date.
+
+    Adds the ledger of every funded campaign from its first day to ``as_of``
+    (cost booked later is left out) and gives ``roi`` = NGR / cost x 100 to
+    two digits, null unless cost is above 0. Null markets and devices form
+    their own groups. Sums are exact decimals.
+    """
+    upto = ledger.where(F.col("date") <= F.lit(cfg.as_of))
+    g = upto.groupBy("market", "device").agg(
+        F.count_distinct("campaign_id").cast("long").alias("campaigns"),
+        F.sum(F.col("cost").cast(SUM_DECIMAL)).alias("cost"),
+        F.sum(F.col("ngr").cast(SUM_DECIMAL)).alias("ngr"),
+    )
+    roi = F.when(F.col("cost") > 0, F.bround(F.col("ngr") * F.lit(100) / F.col("cost"), 2))
+    return g.select(
+        "market",
+        "device",
+        "campaigns",
+        F.col("cost").cast("double").alias("cost"),
+        F.col("ngr").cast("double").alias("ngr"),
+        roi.cast("double").alias("roi"),
+    )

@@ -251,6 +251,14 @@ def campaign_rollup_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaigns.campaign_rollup_series(_roi_wide(spark, tables_dir), cfg)
 
 
+def campaign_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funded campaigns, cost, NGR and ROI per campaign market and device up to the report date."""
+    cfg = resolve_config(spark, tables_dir)
+    cost = _registration_cost(spark, tables_dir)
+    ledger = campaigns.campaign_ledger(_revenue(spark, tables_dir), cost, campaigns.funded_campaigns(cost))
+    return campaigns.campaign_market_summary(ledger, cfg)
+
+
 def campaign_period_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     cfg = resolve_config(spark, tables_dir)
     return campaigns.campaign_period_changes(spark, _roi_wide(spark, tables_dir), cfg)
