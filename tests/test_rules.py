@@ -165,3 +165,19 @@ def test_attainment_caps_and_zero_targets(spark):
     )
     got = {r.market: (r.attainment, r.band) for r in serving.target_attainment(targets).collect()}
     assert got == {"ALL": (120.0, "high"), "AE": (0.0, "low"), "QA": (0.0, "low"), "SA": (90.0, "mid")}
+
+
+def test_stand_in_total_targets(spark):
+    targets = spark.createDataFrame(
+        [
+            ("MTD", "AE", "DEPs", 10.0, 20.0, -50.0),
+            ("MTD", "QA", "DEPs", 30.0, None, 0.0),
+            ("MTD", "SA", "DEPs", None, 40.0, 10.0),
+            ("MTD", "ALL", "NGR", 1.0, 2.0, -50.0),
+            ("MTD", "AE", "NGR", 1.0, 2.0, -50.0),
+            ("7 days", "AE", "Margin", 4.0, 5.0, None),
+        ],
+        "period string, market string, metric string, value double, target double, diff_percentage double",
+    )
+    got = {(r.period, r.metric): (r.market, r.value, r.target, r.diff_percentage) for r in serving.synthesized_total_targets(targets).collect()}
+    assert got == {("MTD", "DEPs"): ("ALL", 40.0, 60.0, -20.0), ("7 days", "Margin"): ("ALL", 4.0, 5.0, 0.0)}
