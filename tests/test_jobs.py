@@ -99,3 +99,33 @@ def test_approximate_players_within_tolerance(spark, sf001):
     bad = j.where((F.col("exact") > 1000) & (F.abs(F.col("rmps") - F.col("exact")) > 0.05 * F.col("exact")))
     bad = bad.unionByName(j.where((F.col("exact") <= 1000) & (F.col("rmps") != F.col("exact"))))
     assert j.count() > 0 and bad.count() == 0
+
+
+@pytest.mark.parametrize(
+    "job, summary, series, series_keys",
+    [
+        ("tenure_report_job", "summary-groups", "groups-series", {"grain", "metric", "market"}),
+        ("product_report_job", "summary-product", "product-series", {"grain", "metric", "market"}),
+        ("campaign_report_job", "summary-running", "running-series", {"grain", "metric", "market"}),
+        ("lifecycle_report_job", "summary-retention", "retention-monthly", {"metric", "market"}),
+    ],
+)
+def test_report_jobs_replace_their_run_date(spark, sf0001, fresh_root, job, summary, series, series_keys):
+    run = dt.date(2025, 10, 21)
+    first = getattr(runs, job)(spark, sf0001).count()
+    series_rows = read_family(spark, fresh_root, series, run).count()
+    second = getattr(runs, job)(spark, sf0001).count()
+    assert first == second == read_family(spark, fresh_root, summary, run).count()
+    assert read_family(spark, fresh_root, series, run).count() == series_rows > 0
+    folder = os.path.join(fresh_root, series, "run_date=2025-10-21")
+    first_level = {name.split("=")[0] for name in os.listdir(folder) if "=" in name}
+    assert first_level <= series_keys and first_level
+
+
+def test_nightly_run_resumes_after_finished_stages(spark, sf0001, fresh_root):
+    cards = runs.daily_report_run(spark, sf0001).count()
+    log = read_family(spark, fresh_root, "_run-log", dt.date(2025, 10, 21))
+    stages = {r.stage for r in log.select("stage").collect()}
+    assert stages == {"main", "tenure", "campaign", "product", "lifecycle", "insights", "dashboard"}
+    assert runs.daily_report_run(spark, sf0001).count() == cards
+    assert read_family(spark, fresh_root, "_run-log", dt.date(2025, 10, 21)).count() == len(stages)
