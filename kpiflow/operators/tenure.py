@@ -32,8 +32,8 @@ def tenure_bands(tenure: DataFrame) -> DataFrame:
 def tenure_multiplicity(tenure: DataFrame) -> DataFrame:
     """``(party_id, date, ftd_since_months, tenure_band, copies)`` of banded tenure rows.
 
-    Repeated tenure rows each join the activity in the reference semantics, so
-    the number of copies is kept and multiplies the money of the joined day.
+    Every tenure row joins the activity, repeats included (the report's rule),
+    so the number of copies is kept and multiplies the money of the joined day.
     """
     banded = tenure.where(F.col("ftd_since_months") >= 0)
     return banded.groupBy("party_id", F.col("activity_date").alias("date"), "ftd_since_months").agg(
