@@ -71,6 +71,9 @@ class ReportConfig:
     monthly_targets: dict = field(default_factory=lambda: dict(MONTHLY_TARGETS))
     fixed_targets: dict = field(default_factory=lambda: dict(FIXED_TARGETS))
     excluded_categories: tuple[str, ...] = NON_PRODUCT_CATEGORIES
+    # Also export the report families as CSV files with a header (one folder per run date
+    # and market) for consumers that read files; Parquet stays the store later stages read.
+    csv_exports: bool = False
 
     def with_as_of(self, as_of: dt.date) -> "ReportConfig":
         from dataclasses import replace

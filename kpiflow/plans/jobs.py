@@ -24,8 +24,20 @@ SERIES_PARTITIONS = ("grain", "metric", "market")
 CHANGE_COLUMNS = ["period", "market", "metric", "value", "previous", "diff_absolute", "diff_percentage"]
 
 
-def _publish(spark: SparkSession, df: DataFrame, root: str, family: str, run_date: dt.date, partitions, columns: list[str]) -> DataFrame:
+CSV_EXPORT_DIR = "csv"
+
+
+def _write(df: DataFrame, root: str, family: str, run_date: dt.date, partitions=("market",), csv: bool = False) -> None:
+    """Write a report family; with ``csv`` also export it as CSV files with a header."""
     write_family(df, root, family, run_date, partitions)
+    if csv:
+        write_family(df, f"{root.rstrip('/')}/{CSV_EXPORT_DIR}", family, run_date, partitions, fmt="csv")
+
+
+def _publish(
+    spark: SparkSession, df: DataFrame, root: str, family: str, run_date: dt.date, partitions, columns: list[str], csv: bool = False
+) -> DataFrame:
+    _write(df, root, family, run_date, partitions, csv)
     back = read_family(spark, root, family, run_date)
     return back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in columns])
 
@@ -40,12 +52,12 @@ def main_report_job(spark: SparkSession, activity: DataFrame, players: DataFrame
     run = cfg.as_of
     totals = headline.period_totals(spark, activity, players, cfg)
     targets = headline.summary_targets(spark, activity, players, cfg, totals=totals)
-    write_family(targets, root, "summary-targets", run)
+    _write(targets, root, "summary-targets", run, csv=cfg.csv_exports)
     daily_wide = headline.daily_kpis_wide(activity, players, cfg, cfg.series_start, cfg.as_of)
     daily = headline.to_long(daily_wide, ["date", "market"], {m: m for m in headline.ADDITIVE_DAILY + ["Margin"]})
-    write_family(_series(daily, headline.kpi_rollup_series(daily_wide, cfg), ["market"]), root, "main-series", run, SERIES_PARTITIONS)
+    _write(_series(daily, headline.kpi_rollup_series(daily_wide, cfg), ["market"]), root, "main-series", run, SERIES_PARTITIONS, cfg.csv_exports)
     changes = headline.changes_table(spark, activity, players, cfg, totals=totals, daily=daily_wide)
-    return _publish(spark, changes, root, "summary-differences", run, ("market",), CHANGE_COLUMNS)
+    return _publish(spark, changes, root, "summary-differences", run, ("market",), CHANGE_COLUMNS, cfg.csv_exports)
 
 
 def tenure_report_job(spark: SparkSession, activity: DataFrame, players: DataFrame, tenure_rows: DataFrame, cfg: ReportConfig, root: str) -> DataFrame:
@@ -55,10 +67,10 @@ def tenure_report_job(spark: SparkSession, activity: DataFrame, players: DataFra
     keys = ["market", "tenure_band"]
     daily = tenure.tenure_daily_kpis(wide).unionByName(tenure.tenure_daily_retention(wide))
     rollups = tenure.tenure_rollup_series(wide, cfg).unionByName(tenure.tenure_period_retention(wide, cfg))
-    write_family(_series(daily, rollups, keys), root, "groups-series", run, SERIES_PARTITIONS)
+    _write(_series(daily, rollups, keys), root, "groups-series", run, SERIES_PARTITIONS, cfg.csv_exports)
     changes = tenure.tenure_period_changes(spark, wide, cfg)
     cols = ["period", "market", "tenure_band", "metric", "value", "previous", "diff_absolute", "diff_percentage"]
-    return _publish(spark, changes, root, "summary-groups", run, ("market",), cols)
+    return _publish(spark, changes, root, "summary-groups", run, ("market",), cols, cfg.csv_exports)
 
 
 def product_report_job(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, root: str) -> DataFrame:
@@ -67,22 +79,22 @@ def product_report_job(spark: SparkSession, activity: DataFrame, players: DataFr
     wide = products.product_daily_wide(activity, players, cfg)
     keys = ["market", "game_category"]
     series = _series(products.product_daily_kpis(wide), products.product_rollup_series(wide, cfg), keys)
-    write_family(series, root, "product-series", run, SERIES_PARTITIONS)
+    _write(series, root, "product-series", run, SERIES_PARTITIONS, cfg.csv_exports)
     changes = products.product_period_changes(spark, wide, cfg)
     cols = ["period", "market", "metric", "game_category", "value", "previous", "diff_absolute", "diff_percentage"]
-    return _publish(spark, changes, root, "summary-product", run, ("market",), cols)
+    return _publish(spark, changes, root, "summary-product", run, ("market",), cols, cfg.csv_exports)
 
 
 def lifecycle_report_job(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, root: str) -> DataFrame:
     """Lifecycle report: monthly counts and the summary-retention table."""
     run = cfg.as_of
     monthly = lifecycle.lifecycle_monthly(activity, players, cfg)
-    write_family(monthly, root, "retention-monthly", run, ("metric", "market"))
+    _write(monthly, root, "retention-monthly", run, ("metric", "market"), cfg.csv_exports)
     monthly_back = read_family(spark, root, "retention-monthly", run).select("date", "market", "metric", F.col("value").cast("double"))
     changes = lifecycle.lifecycle_period_changes(spark, monthly_back, cfg).unionByName(
         lifecycle.lifecycle_month_over_month(spark, monthly_back, cfg)
     )
-    return _publish(spark, changes, root, "summary-retention", run, ("market",), CHANGE_COLUMNS)
+    return _publish(spark, changes, root, "summary-retention", run, ("market",), CHANGE_COLUMNS, cfg.csv_exports)
 
 
 def campaign_report_job(
@@ -104,10 +116,10 @@ def campaign_report_job(
     roi_wide = campaigns.cumulative_roi_wide(ledger)
     keys = ["campaign_id", "market", "device"]
     series = _series(campaigns.campaign_cumulative_roi(roi_wide), campaigns.campaign_rollup_series(roi_wide, cfg), keys)
-    write_family(series, root, "running-series", run, SERIES_PARTITIONS)
+    _write(series, root, "running-series", run, SERIES_PARTITIONS, cfg.csv_exports)
     changes = campaigns.campaign_period_changes(spark, roi_wide, cfg)
     cols = ["period", "market", "metric", "campaign_id", "device", "value", "previous", "diff_absolute", "diff_percentage"]
-    return _publish(spark, changes, root, "summary-running", run, ("market",), cols)
+    return _publish(spark, changes, root, "summary-running", run, ("market",), cols, cfg.csv_exports)
 
 
 def write_insights_document(bullets: DataFrame, root: str, run_date: dt.date) -> str:

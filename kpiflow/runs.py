@@ -39,9 +39,20 @@ def load_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "players", ["party_id", "country", "brand_id"])
 
 
+CSV_EXPORTS_KEY = "spark.kpiflow.csvExports"
+
+
 def resolve_config(spark: SparkSession, tables_dir: str, cfg: ReportConfig | None = None) -> ReportConfig:
-    """Fill in the anchor date from the data when the configuration leaves it open."""
-    cfg = cfg or ReportConfig()
+    """Fill in the anchor date from the data when the configuration leaves it open.
+
+    Without a configuration, the session setting ``spark.kpiflow.csvExports``
+    (``true``/``false``) decides whether report jobs also export CSV files.
+    """
+    if cfg is None:
+        from dataclasses import replace
+
+        csv = str(spark.conf.get(CSV_EXPORTS_KEY, "false")).lower() == "true"
+        cfg = replace(ReportConfig(), csv_exports=csv)
     if cfg.as_of is None:
         activity = read_table(spark, tables_dir, "player_activity", ["activity_date"])
         cfg = cfg.with_as_of(latest_activity_date(activity))

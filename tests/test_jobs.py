@@ -129,3 +129,19 @@ def test_nightly_run_resumes_after_finished_stages(spark, sf0001, fresh_root):
     assert stages == {"main", "tenure", "campaign", "product", "lifecycle", "insights", "dashboard"}
     assert runs.daily_report_run(spark, sf0001).count() == cards
     assert read_family(spark, fresh_root, "_run-log", dt.date(2025, 10, 21)).count() == len(stages)
+
+
+def test_csv_export_of_report_families(spark, sf0001, fresh_root):
+    spark.conf.set("spark.kpiflow.csvExports", "true")
+    try:
+        changes = runs.main_report_job(spark, sf0001)
+    finally:
+        spark.conf.set("spark.kpiflow.csvExports", "false")
+    folder = os.path.join(fresh_root, "csv", "summary-differences", "run_date=2025-10-21", "market=ALL")
+    files = glob.glob(os.path.join(folder, "*.csv"))
+    assert files
+    lines = [line.rstrip("\n") for f in files for line in open(f, encoding="utf-8")]
+    headers = {line for line in lines if line.startswith("period,")}
+    assert headers == {"period,metric,value,previous,diff_absolute,diff_percentage"}
+    assert len(lines) - len(files) == changes.where("market = 'ALL'").count()
+    assert glob.glob(os.path.join(fresh_root, "csv", "main-series", "run_date=2025-10-21", "grain=week", "metric=DEPs", "market=ALL", "*.csv"))
