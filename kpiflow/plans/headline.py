@@ -288,8 +288,14 @@ def changes_table(
     totals: DataFrame | None = None,
     daily: DataFrame | None = None,
 ) -> DataFrame:
-    """The summary-differences table: KPI changes plus Retention changes."""
+    """The summary-differences table: KPI changes plus Retention changes.
+
+    Without a ``daily`` table, the daily market table is built over the three
+    spans the comparison reads (current, previous and the one before), not
+    the whole series: earlier days contribute nothing to the changes.
+    """
     if daily is None:
-        daily = daily_kpis_wide(activity, players, cfg, cfg.series_start, cfg.as_of)
+        lo, hi = span_bounds(period_spans(cfg.as_of))
+        daily = daily_kpis_wide(activity, players, cfg, max(lo, cfg.series_start), min(hi, cfg.as_of))
     retention = period_retention(spark, activity, players, cfg, totals=totals)
     return materialize(kpi_period_changes(spark, daily, cfg).unionByName(retention_period_changes(spark, retention, daily, cfg)))

@@ -453,10 +453,9 @@ def _headline_series(spark, tables_dir, a=None, p=None, cfg=None, daily_wide=Non
 def _targets_and_changes(spark, tables_dir):
     a, p, cfg = _headline_inputs(spark, tables_dir)
     totals = headline.period_totals(spark, a, p, cfg)
-    daily_wide = headline.daily_kpis_wide(a, p, cfg, cfg.series_start, cfg.as_of)
     targets = headline.summary_targets(spark, a, p, cfg, totals=totals)
-    changes = headline.changes_table(spark, a, p, cfg, totals=totals, daily=daily_wide)
-    return targets, changes, (a, p, cfg, daily_wide)
+    changes = headline.changes_table(spark, a, p, cfg, totals=totals)
+    return targets, changes, (a, p, cfg)
 
 
 def market_display_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,7 +492,7 @@ def scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    targets, changes, (a, p, cfg, daily_wide) = _targets_and_changes(spark, tables_dir)
-    series = _headline_series(spark, tables_dir, a, p, cfg, daily_wide)
+    targets, changes, (a, p, cfg) = _targets_and_changes(spark, tables_dir)
+    series = _headline_series(spark, tables_dir, a, p, cfg)
     files = read_table(spark, tables_dir, "insight_files")
     return jobs.dashboard_tables_job(spark, targets, changes, series, files, cfg, _root(spark))
