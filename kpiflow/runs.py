@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kpiflow.config import ReportConfig
 from kpiflow.plans import campaigns, headline, insights, jobs, lifecycle, products, quality, serving, tenure
 from kpiflow.sources.sinks import materialize
-from kpiflow.sources.tables import latest_activity_date, read_table
+from kpiflow.sources.tables import latest_activity_date, read_table, table_path
 
 ACTIVITY_COLUMNS = [
     "activity_date",
@@ -54,11 +54,39 @@ def resolve_config(spark: SparkSession, tables_dir: str, cfg: ReportConfig | Non
         csv = str(spark.conf.get(CSV_EXPORTS_KEY, "false")).lower() == "true"
         cfg = replace(ReportConfig(), csv_exports=csv)
     if cfg.as_of is None:
-        activity = read_table(spark, tables_dir, "player_activity", ["activity_date"])
-        cfg = cfg.with_as_of(latest_activity_date(activity))
+        cfg = cfg.with_as_of(_latest_date(spark, tables_dir))
     return cfg
 
 
+_LATEST_DATES: dict[tuple, object] = {}
+
+
+def _latest_date(spark: SparkSession, tables_dir: str):
+    """Latest activity date, remembered while the activity files stay the same.
+
+    The key is the table path with its file count, total size and newest
+    modification time (a metadata listing), so new or rewritten files are
+    always read again.
+    """
+    path = table_path(tables_dir, "player_activity")
+    key = (path, *_files_fingerprint(spark, path))
+    if key not in _LATEST_DATES:
+        activity = read_table(spark, tables_dir, "player_activity", ["activity_date"])
+        _LATEST_DATES[key] = latest_activity_date(activity)
+    return _LATEST_DATES[key]
+
+
+def _files_fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = fs.listFiles(jvm_path, True)
+    count = size = newest = 0
+    while files.hasNext():
+        f = files.next()
+        count, size, newest = count + 1, size + f.getLen(), max(newest, f.getModificationTime())
+    return count, size, newest
+
+
 def _headline_inputs(spark, tables_dir, cfg=None):
     cfg = resolve_config(spark, tables_dir, cfg)
     return load_activity(spark, tables_dir), load_players(spark, tables_dir), cfg
