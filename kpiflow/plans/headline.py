@@ -280,6 +280,12 @@ def retention_period_changes(spark: SparkSession, retention: DataFrame, daily_wi
     return j.select("period", "market", "metric", "value", "previous", *diff_columns(F.col("value"), F.col("previous")))
 
 
+def comparison_window(cfg: ReportConfig) -> tuple[dt.date, dt.date]:
+    """First and last day any period comparison reads: the three spans of every period."""
+    lo, hi = span_bounds(period_spans(cfg.as_of))
+    return max(lo, cfg.series_start), min(hi, cfg.as_of)
+
+
 def changes_table(
     spark: SparkSession,
     activity: DataFrame,
@@ -295,7 +301,6 @@ def changes_table(
     the whole series: earlier days contribute nothing to the changes.
     """
     if daily is None:
-        lo, hi = span_bounds(period_spans(cfg.as_of))
-        daily = daily_kpis_wide(activity, players, cfg, max(lo, cfg.series_start), min(hi, cfg.as_of))
+        daily = daily_kpis_wide(activity, players, cfg, *comparison_window(cfg))
     retention = period_retention(spark, activity, players, cfg, totals=totals)
     return materialize(kpi_period_changes(spark, daily, cfg).unionByName(retention_period_changes(spark, retention, daily, cfg)))

@@ -134,12 +134,12 @@ def kpi_rollup_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_period_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     a, p, cfg = _headline_inputs(spark, tables_dir)
-    return headline.kpi_period_changes(spark, headline.daily_kpis_wide(a, p, cfg, cfg.series_start, cfg.as_of), cfg)
+    return headline.kpi_period_changes(spark, headline.daily_kpis_wide(a, p, cfg, *headline.comparison_window(cfg)), cfg)
 
 
 def retention_period_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     a, p, cfg = _headline_inputs(spark, tables_dir)
-    daily = headline.daily_kpis_wide(a, p, cfg, cfg.series_start, cfg.as_of)
+    daily = headline.daily_kpis_wide(a, p, cfg, *headline.comparison_window(cfg))
     return headline.retention_period_changes(spark, headline.period_retention(spark, a, p, cfg), daily, cfg)
 
 
