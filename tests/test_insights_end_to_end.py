@@ -150,3 +150,17 @@ def test_insight_bullets_match_plain_reading(spark, data_root, folder):
     actual = spark_rows(insights.insight_bullets(spark, changes, tenure, cfg))
     expected = bullets_by_hand(spark_rows(changes), spark_rows(tenure))
     assert_same_rows(actual, expected, ["market", "period", "slot"])
+
+
+def test_json_documents_nest_the_bullets(spark, data_root):
+    import json
+
+    changes, tenure, cfg = runs._changes_and_tenure(spark, os.path.join(data_root, "sf0.01"))
+    bullets = insights.insight_bullets(spark, changes, tenure, cfg)
+    docs = {r.market: json.loads(r.doc) for r in insights.insights_json_documents(bullets).collect()}
+    expected = {}
+    for r in sorted(bullets.collect(), key=lambda r: (r.market, r.period, r.slot)):
+        expected.setdefault(r.market, {}).setdefault(r.period, {"bullets": []})["bullets"].append(
+            {"metric": r.metric, "title": r.title, "text": r.text}
+        )
+    assert docs == expected
