@@ -15,8 +15,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Every control string starts with one of these, and a role ends at the last.
-#: In texts a backslash follows each of them, and each backslash.
+#: Control strings start with one of these characters and have two or more, the
+#: second no backslash. In roles and texts a backslash follows each of these
+#: characters, and each backslash, so no control string can occur there.
 CONTROL = r"([<\[\]\\])"
 
 
@@ -30,7 +31,7 @@ class Template:
     """
 
     start: str = "<s>["
-    middle: str = "]"
+    middle: str = "]\n"
     end: str = "</s>"
     learned: tuple[str, ...] = ("assistant",)
     follows: Mapping[str, tuple[str, ...]] = field(
@@ -98,10 +99,14 @@ def format_conversations(
 
 def read_turns(formatted: Column, template: Template = Template()) -> Column:  # noqa: B008
     """The turns of a formatted text as an array of ``role`` and ``text``."""
-    body = r"((?:[^<\[\]\\]|[<\[\]\\]\\)*)"
-    whole = rf"\Q{template.start}\E{body}\Q{template.middle}\E{body}\Q{template.end}\E"
-    part = lambda n: F.regexp_extract_all(formatted, F.lit(whole), F.lit(n))
-    return F.transform(F.arrays_zip(part(1).alias("role"), part(2).alias("text")), lambda t: F.struct(unescaped(t["role"]).alias("role"), unescaped(t["text"]).alias("text")))
+    turns = F.split(formatted, rf"\Q{template.end}\E")
+
+    def parts(turn: Column) -> Column:
+        told = F.substr(turn, F.lit(len(template.start) + 1))
+        role = F.substring_index(told, template.middle, 1)
+        return F.struct(unescaped(role).alias("role"), unescaped(F.substr(told, F.length(role) + len(template.middle) + 1)).alias("text"))
+
+    return F.transform(F.slice(turns, 1, F.size(turns) - 1), parts)
 
 
 def learned_text(segments: Column) -> Column:

@@ -41,12 +41,17 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Path of a folder under the shared one that nothing else uses."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared folder and return it as read from there.
 
     Later steps then neither repeat the work nor lose it with an executor.
     """
-    folder = f"{shared_folder(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    folder = new_folder(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

@@ -113,22 +113,19 @@ def drop_common_lines(
     spark = docs.sparkSession
     again = spark.sparkContext.broadcast(repeated_lines_filter(docs.select(text_col), filter_bits, min_chars))
 
-    def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.frombuffer(again.value, np.uint8)
-        for batch in batches:
-            found: list[tuple] = []
-            for doc, text in batch.itertuples(index=False):
-                first = {k: n for n, k in reversed(list(enumerate(line_keys(text)))) if _long_enough(k, min_chars)}
-                if first:
-                    keys = list(first)
-                    places = _places(keys, filter_bits)
-                    hit = (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).all(axis=0)
-                    found += ((doc, keys[i], first[keys[i]]) for i in np.flatnonzero(hit))
-            yield pd.DataFrame(found, columns=["doc", "line", "place"])
-
-    id_type = docs.schema[id_col].dataType.simpleString()
-    seen = docs.select(id_col, text_col).mapInPandas(suspects, f"doc {id_type}, line binary, place int")
-    seen = stored(seen, "suspected-lines")
+    def suspects(texts: pd.Series) -> pd.DataFrame:
+        bits, found = np.frombuffer(again.value, np.uint8), []
+        for text in texts:
+            first = {k: n for n, k in reversed(list(enumerate(line_keys(text)))) if _long_enough(k, min_chars)}
+            places = _places(list(first), filter_bits)
+            hit = (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).all(axis=0)
+            lines = [k for k, suspected in zip(first, hit, strict=True) if suspected]
+            found.append((lines, [first[k] for k in lines]))
+        return pd.DataFrame(found, columns=["line", "place"])
+
+    suspected = F.pandas_udf(suspects, "line array<binary>, place array<int>")(F.col(text_col).cast("string"))
+    found = docs.select(F.col(id_col).alias("doc"), suspected.alias("found"))
+    seen = stored(found.select("doc", F.inline(F.arrays_zip("found.line", "found.place"))), "suspected-lines")
     common = seen.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first")).where(F.col("n") >= min_docs)
     stays = F.when(F.lit(keep_first) & F.col("first").eqNullSafe(F.struct("doc", "place")), F.col("place"))
     drops = (

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat_format, line_dedup, mixing, quality_rules, url_filter
-from .common import read_table
+from . import line_dedup, mixing, packing, quality_classifier, quality_rules, simhash, token_files, url_filter, vector_search
+from .common import read_table, stored
+from .tokens import tokenizer_json
 
 URL_RULES = (
     url_filter.Rule("block", "net"),
@@ -43,3 +44,33 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base.alias("base_failed"), (~base & ~quality_rules.fails_policy("v2")).alias("kept"), "failed_rules",
     )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document goes in sequences of 2048 tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    pieces = packing.token_pieces(docs, tokenizer_json("byte_bpe_50k.json"), end_id=0)
+    return packing.pack(stored(pieces, "token-pieces")).withColumnRenamed("id", "doc_id")
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, as read back from token files."""
+    found = token_files.token_file_round_trip(read_table(spark, tables_dir, "documents"), tokenizer_json("word_bpe_49k.json"), end_id=2)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, max_distance=2)
+    return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def quality_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document under the quality classifier, and whether it is kept."""
+    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("good"))
+    return quality_classifier.classify(read_table(spark, tables_dir, "documents"), labels).withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, exactly."""
+    return vector_search.nearest(read_table(spark, tables_dir, "embeddings"), F.col("id") % 100 == 0)
