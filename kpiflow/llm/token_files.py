@@ -187,7 +187,7 @@ def _widen(ids: bytes, wide: bool) -> np.ndarray:
 def _block(part: int, number: int, start: int, docs: list[tuple]) -> pd.DataFrame:
     """One block of coded documents; offsets count from the block's first bit."""
     before = np.cumsum([0, *(len(d.bits) for d in docs)])
-    offsets = [np.frombuffer(d.offsets, "<u4").astype("<u8") + 8 * b for d, b in zip(docs, before[:-1], strict=True)]
+    offsets = [np.frombuffer(d.offsets, "<u4").astype("<i8") + 8 * b for d, b in zip(docs, before[:-1], strict=True)]
     row = (part, number, start, [d.id for d in docs], [d.n for d in docs], np.concatenate(offsets).tobytes(), b"".join(d.bits for d in docs))
     return pd.DataFrame([row], columns=["part", "block", "start_in_part", "doc_ids", "n_tokens", "offsets", "bits"])
 
@@ -208,7 +208,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         codec = Codec(codes.value)
         for batch in batches:
             for b in batch.itertuples(index=False):
-                stretches = codec.decode(b.bits, np.frombuffer(b.offsets, "<u8"))
+                stretches = codec.decode(b.bits, np.frombuffer(b.offsets, "<i8"))
                 first, start, rows = 0, starts[b.part] + b.start_in_part, []
                 for doc, n in zip(b.doc_ids, b.n_tokens, strict=True):
                     after = first + -(-n // STRETCH)
