@@ -124,11 +124,12 @@ def campaign_market_summary(ledger: DataFrame, cfg: ReportConfig) -> DataFrame:
 
     Adds the ledger of every funded campaign from its first day to ``as_of``
     (cost booked later is left out) and gives ``roi`` = NGR / cost x 100 to
-    two digits, null unless cost is above 0. Null markets and devices form
-    their own groups. Sums are exact decimals.
+    two digits, null unless cost is above 0. Spellings that differ in case or
+    outer spaces are one market or device; null ones form their own groups.
+    Sums are exact decimals.
     """
     upto = ledger.where(F.col("date") <= F.lit(cfg.as_of))
-    g = upto.groupBy("market", "device").agg(
+    g = upto.groupBy(F.upper(F.trim("market")).alias("market"), F.lower(F.trim("device")).alias("device")).agg(
         F.count_distinct("campaign_id").cast("long").alias("campaigns"),
         F.sum(F.col("cost").cast(SUM_DECIMAL)).alias("cost"),
         F.sum(F.col("ngr").cast(SUM_DECIMAL)).alias("ngr"),

@@ -69,15 +69,20 @@ def period_totals(spark: SparkSession, activity: DataFrame, players: DataFrame,
         F.sum("rows").alias("rows"),
     )
     totals = market_totals(per_player, ["period", "side", "market"])
-    cur = totals.where(F.col("side") == "current").drop("side")
-    prev = totals.where(F.col("side") == "previous").select(
-        "period", "market", F.col("rmps").alias("prev_rmps"), F.col("rmp_rows").alias("prev_rmp_rows")
-    )
+    # Each group has one row per side, so taking them side by side needs no second read of the fact.
+    on = lambda side, c: F.max(F.when(F.col("side") == side, F.col(c)))
+    measures = [c for c in totals.columns if c not in ("period", "side", "market")]
+    both = totals.groupBy("period", "market").agg(
+        *[on("current", c).alias(c) for c in measures],
+        on("previous", "rmps").alias("prev_rmps"),
+        on("previous", "rmp_rows").alias("prev_rmp_rows"),
+        F.bool_or(F.col("side") == "current").alias("has_current"),
+    ).where("has_current").drop("has_current")
     spine = spark.createDataFrame(
         [(p, m) for p in ("Yesterday", "7 days", "30 days", "MTD") for m in ALWAYS_PRESENT_MARKETS],
         "period string, market string",
     )
-    joined = cur.join(prev, ["period", "market"], "left").join(spine, ["period", "market"], "full")
+    joined = both.join(spine, ["period", "market"], "full")
     fill = {c: 0.0 for c in MONEY_COLUMNS.values()}
     fill.update({c: 0 for c in ("rmps", "ftds", "rmp_rows", "ftd_rows", "rows", "prev_rmps", "prev_rmp_rows")})
     return materialize(joined.fillna(fill))

@@ -132,7 +132,7 @@ def describe_quiet_metrics(changes: DataFrame, anomalies: DataFrame, cfg: Report
     One note per display name; "stability" below the threshold, "trend"
     otherwise (a missing percentage included). Returns ``note_rank``.
     """
-    used = anomalies.where(F.col("rank") <= cfg.bullets_per_group).select(*GROUP, T.display_metric(F.col("metric")).alias("name"))
+    used = anomalies.select(*GROUP, T.display_metric(F.col("metric")).alias("name"))
     rows = changes.withColumn("name", T.display_metric(F.col("metric"))).join(used, [*GROUP, "name"], "left_anti")
     pct = F.col("diff_percentage")
     order = [

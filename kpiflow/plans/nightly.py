@@ -2,9 +2,9 @@
 
 Stages run in dependency order and each one publishes its tables for the run
 date before the next starts. A small run log (one row per finished stage and
-run date) makes the run restartable: after a failure, running the same date
-again skips the stages already finished and redoes the rest, whose dynamic
-partition overwrites replace any half-written output.
+run date) makes the run restartable: after a failure, running the same date on the
+same sources skips the stages already finished and redoes the rest, which
+replace any half-written output. A finished run starts afresh when repeated.
 """
 
 from __future__ import annotations
@@ -36,29 +36,46 @@ class Sources:
     costs: DataFrame
 
 
-def finished_stages(spark: SparkSession, root: str, run_date: dt.date) -> set[str]:
-    """Stages already finished for ``run_date`` (a few rows of run metadata)."""
+def source_state(src: Sources) -> str:
+    """Changes when the activity table is another one or has got new rows."""
+    files = src.activity.select(F.input_file_name().alias("f"), "loaded_at")
+    row = files.agg(F.min("f"), F.max("f"), F.count("*"), F.max("loaded_at")).first()
+    return "|".join(map(str, row))
+
+
+def open_attempt(spark: SparkSession, root: str, run_date: dt.date, state: str) -> tuple[int, set[str]]:
+    """The attempt to go on with and its finished stages (a few rows of run metadata).
+
+    An attempt that was cut short is resumed if the sources are still the same.
+    After a finished one, or on other sources, a new attempt does all stages.
+    """
     try:
-        log = read_family(spark, root, RUN_LOG, run_date)
-        return {r["stage"] for r in log.select("stage").distinct().collect()}
+        rows = read_family(spark, root, RUN_LOG, run_date).select("attempt", "state", "stage").collect()
     except AnalysisException:
-        return set()
+        rows = []
+    last = max((r["attempt"] for r in rows), default=0)
+    own = [r for r in rows if r["attempt"] == last]
+    done = {r["stage"] for r in own}
+    if own and done != set(STAGES) and {r["state"] for r in own} == {state}:
+        return last, done
+    return last + 1, set()
 
 
-def mark_finished(spark: SparkSession, root: str, run_date: dt.date, stage: str) -> None:
-    row = spark.createDataFrame([(stage,)], "stage string").select("stage", F.current_timestamp().alias("finished_at"))
+def mark_finished(spark: SparkSession, root: str, run_date: dt.date, attempt: int, state: str, stage: str) -> None:
+    row = spark.createDataFrame([(attempt, state, stage)], "attempt int, state string, stage string").withColumn("finished_at", F.current_timestamp())
     row.withColumn("run_date", F.lit(run_date)).write.mode("append").partitionBy("run_date").parquet(family_path(root, RUN_LOG))
 
 
 def daily_report_run(spark: SparkSession, src: Sources, cfg: ReportConfig, root: str) -> DataFrame:
     """Run (or resume) the nightly run for ``cfg.as_of``; returns the dashboard scorecards."""
     run = cfg.as_of
-    done = finished_stages(spark, root, run)
+    state = source_state(src)
+    attempt, done = open_attempt(spark, root, run, state)
 
     def stage(name, fn):
         if name not in done:
             fn()
-            mark_finished(spark, root, run, name)
+            mark_finished(spark, root, run, attempt, state, name)
 
     stage("main", lambda: jobs.main_report_job(spark, src.activity, src.players, cfg, root))
     stage("tenure", lambda: jobs.tenure_report_job(spark, src.activity, src.players, src.tenure, cfg, root))

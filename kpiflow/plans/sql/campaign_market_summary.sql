@@ -27,10 +27,10 @@ ledger AS (
     LEFT JOIN rev r ON r.date = k.date AND r.campaign_id = k.campaign_id
 ),
 g AS (
-    SELECT market, device, count(DISTINCT campaign_id) AS campaigns,
+    SELECT upper(trim(market)) AS market, lower(trim(device)) AS device, count(DISTINCT campaign_id) AS campaigns,
            sum(CAST(cost AS DECIMAL(38, 4))) AS cost, sum(CAST(ngr AS DECIMAL(38, 4))) AS ngr
     FROM ledger WHERE date <= DATE '2025-10-21'
-    GROUP BY market, device
+    GROUP BY ALL
 )
 SELECT market, device, campaigns, CAST(cost AS DOUBLE) AS cost, CAST(ngr AS DOUBLE) AS ngr,
        CASE WHEN cost > 0 THEN round_even(CAST(ngr AS DOUBLE) * 100 / CAST(cost AS DOUBLE), 2) END AS roi

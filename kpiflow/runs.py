@@ -2,19 +2,22 @@
 
 Each function takes ``(spark, tables_dir)``, reads the source tables it needs
 from ``<tables_dir>/<table>.parquet`` and returns the report as a DataFrame,
-with the report's default parameters. The anchor date is the latest activity
-date in the data unless a configuration says otherwise. Jobs that publish
+with the report's default parameters. The session setting ``spark.kpiflow.asOf``
+names the report date. Jobs that publish
 tables write them under :func:`kpiflow.sources.sinks.output_root`.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiflow.config import ReportConfig
 from kpiflow.plans import campaigns, headline, insights, jobs, lifecycle, products, quality, serving, tenure
 from kpiflow.sources.sinks import materialize
-from kpiflow.sources.tables import latest_activity_date, read_table, table_path
+from kpiflow.sources.tables import read_table, table_path
 
 ACTIVITY_COLUMNS = [
     "activity_date",
@@ -40,53 +43,31 @@ def load_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CSV_EXPORTS_KEY = "spark.kpiflow.csvExports"
+#: Last day of the activity history: "yesterday" of a run that names no date.
+HISTORY_END = dt.date(2025, 10, 21)
+
+
+#: Session setting with the report date, as YYYY-MM-DD.
+AS_OF_KEY = "spark.kpiflow.asOf"
 
 
 def resolve_config(spark: SparkSession, tables_dir: str, cfg: ReportConfig | None = None) -> ReportConfig:
-    """Fill in the anchor date from the data when the configuration leaves it open.
+    """The configuration of a run, with its report date filled in.
 
-    Without a configuration, the session setting ``spark.kpiflow.csvExports``
-    (``true``/``false``) decides whether report jobs also export CSV files.
+    A configuration that leaves the date open takes it from the session setting
+    ``spark.kpiflow.asOf``, else the last day of the activity history. Without a
+    configuration, ``spark.kpiflow.csvExports`` (``true``/``false``) decides
+    whether report jobs also export CSV files.
     """
     if cfg is None:
-        from dataclasses import replace
-
         csv = str(spark.conf.get(CSV_EXPORTS_KEY, "false")).lower() == "true"
         cfg = replace(ReportConfig(), csv_exports=csv)
     if cfg.as_of is None:
-        cfg = cfg.with_as_of(_latest_date(spark, tables_dir))
+        named = spark.conf.get(AS_OF_KEY, None)
+        cfg = cfg.with_as_of(dt.date.fromisoformat(named) if named else HISTORY_END)
     return cfg
 
 
-_LATEST_DATES: dict[tuple, object] = {}
-
-
-def _latest_date(spark: SparkSession, tables_dir: str):
-    """Latest activity date, remembered while the activity files stay the same.
-
-    The key is the table path with its file count, total size and newest
-    modification time (a metadata listing), so new or rewritten files are
-    always read again.
-    """
-    path = table_path(tables_dir, "player_activity")
-    key = (path, *_files_fingerprint(spark, path))
-    if key not in _LATEST_DATES:
-        activity = read_table(spark, tables_dir, "player_activity", ["activity_date"])
-        _LATEST_DATES[key] = latest_activity_date(activity)
-    return _LATEST_DATES[key]
-
-
-def _files_fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    files = fs.listFiles(jvm_path, True)
-    count = size = newest = 0
-    while files.hasNext():
-        f = files.next()
-        count, size, newest = count + 1, size + f.getLen(), max(newest, f.getModificationTime())
-    return count, size, newest
-
-
 def _headline_inputs(spark, tables_dir, cfg=None):
     cfg = resolve_config(spark, tables_dir, cfg)
     return load_activity(spark, tables_dir), load_players(spark, tables_dir), cfg
@@ -450,7 +431,7 @@ def _sources(spark: SparkSession, tables_dir: str):
     from kpiflow.plans.nightly import Sources
 
     return Sources(
-        activity=load_activity(spark, tables_dir, extra=("game_category",)),
+        activity=load_activity(spark, tables_dir, extra=("game_category", "loaded_at")),
         players=read_table(spark, tables_dir, "players"),
         tenure=load_tenure(spark, tables_dir),
         links=read_table(spark, tables_dir, "campaign_links"),

@@ -39,13 +39,12 @@ HEADER_ALIASES = {
         "diffpct",
         "diffpercent",
         "diff percent",
-        "diff_percentage_%",
     ),
 }
 NUMERIC_COLUMNS = ("value", "previous", "target", "diff_absolute", "diff_percentage")
 TEXT_COLUMNS = ("market", "period", "metric", "tenure_band")
-# Widest header supported; extra fields beyond it are ignored.
-MAX_FIELDS = 48
+# One field of a CSV line after its comma: quoted (with doubled quotes inside) or plain.
+FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 # File names look like <run date>_<family>-<market>-<n>.csv.
 FILE_NAME_PATTERN = r"(\d{4}-\d{2}-\d{2})_(summary-[A-Za-z]+)-(.+)-(\d+)\.csv$"
 
@@ -96,7 +95,6 @@ def _blank_to_null(c: Column) -> Column:
 
 def decoded_lines(lines: DataFrame) -> DataFrame:
     """``file_path, modified_at, line_no, line``: text decoded per file (UTF-8, else Latin-1)."""
-    lines = lines.dropDuplicates(["file_path", "line_no"])
     enc = lines.groupBy("file_path").agg(F.min(F.is_valid_utf8(F.col("raw")).cast("int")).alias("_utf8"))
     j = lines.join(enc, "file_path")
     text = F.when(F.col("_utf8") == 1, F.decode(F.col("raw"), "UTF-8")).otherwise(F.decode(F.col("raw"), "ISO-8859-1"))
@@ -107,21 +105,25 @@ def file_name_parts(path: Column) -> list[Column]:
     """``run_date``, ``family`` and file ``market`` taken from the file name."""
     name = F.regexp_extract(path, r"([^/]+)$", 1)
     return [
-        F.to_date(F.regexp_extract(name, FILE_NAME_PATTERN, 1)).alias("run_date"),
+        F.try_to_date(F.regexp_extract(name, FILE_NAME_PATTERN, 1), "yyyy-MM-dd").alias("run_date"),
         F.regexp_extract(name, FILE_NAME_PATTERN, 2).alias("family"),
         canonical_market(F.regexp_extract(name, FILE_NAME_PATTERN, 3)).alias("file_market"),
     ]
 
 
+def usable_name(path: Column) -> Column:
+    """True for file names that tell a run date and family."""
+    return file_name_parts(path)[0].isNotNull()
+
+
 def _fields(df: DataFrame, line: str, out: str) -> DataFrame:
     """Add ``out``: the CSV fields of ``line`` as an array of strings.
 
-    The line is parsed once into a struct column, and the array is built from
-    that column in a second projection.
+    A line may have any number of fields.
     """
-    schema = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
-    parsed = df.withColumn("_parsed", F.from_csv(F.col(line), schema, {"mode": "PERMISSIVE"}))
-    return parsed.withColumn(out, F.array(*[F.col("_parsed")[f"c{i}"] for i in range(MAX_FIELDS)])).drop("_parsed")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col(line)), F.lit(FIELD_PATTERN), F.lit(1))
+    plain = F.transform(fields, lambda f: F.when(f.startswith('"'), F.replace(F.regexp_extract(f, '(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"'))).otherwise(f))
+    return df.withColumn(out, plain)
 
 
 def header_positions(decoded: DataFrame) -> DataFrame:
@@ -141,12 +143,16 @@ def header_positions(decoded: DataFrame) -> DataFrame:
 
 
 def conform_report_files(lines: DataFrame) -> DataFrame:
-    """One typed row per data line of every non-empty report file."""
+    """One typed row per data line of every non-empty report file.
+
+    Files whose name doesn't tell a run date and family are left to
+    :func:`skipped_report_files`.
+    """
     decoded = decoded_lines(lines)
     positions = header_positions(decoded)
-    data = decoded.where((F.col("line_no") > 0) & (F.trim(F.col("line")) != ""))
+    data = decoded.where((F.col("line_no") > 0) & (F.trim(F.col("line")) != "") & usable_name(F.col("file_path")))
     j = _fields(data.join(positions, "file_path", "inner"), "line", "fields")
-    picked = {col: F.element_at("fields", F.col(f"pos_{col}")) for col in HEADER_ALIASES}
+    picked = {col: F.get("fields", F.col(f"pos_{col}") - 1) for col in HEADER_ALIASES}
     out = j.select("file_path", "line_no", "modified_at", *file_name_parts(F.col("file_path")), *[v.alias(k) for k, v in picked.items()])
     return out.select(
         "file_path",
@@ -164,14 +170,14 @@ def conform_report_files(lines: DataFrame) -> DataFrame:
 
 
 def skipped_report_files(lines: DataFrame) -> DataFrame:
-    """Files that yield no rows, with the reason: ``empty`` or ``header only``."""
+    """Files that yield no rows, with the reason: ``empty``, ``header only`` or ``file name``."""
     decoded = decoded_lines(lines)
     per_file = decoded.groupBy("file_path").agg(
         F.count(F.when((F.col("line_no") > 0) & (F.trim(F.col("line")) != ""), 1)).alias("data_lines"),
         F.max(F.when(F.col("line_no") == 0, F.trim(F.col("line")))).alias("header"),
     )
-    reason = F.when(F.coalesce(F.col("header"), F.lit("")) == "", F.lit("empty")).otherwise(F.lit("header only"))
-    return per_file.where(F.col("data_lines") == 0).select("file_path", reason.alias("reason"))
+    reason = F.when(F.coalesce(F.col("header"), F.lit("")) == "", F.lit("empty")).when(F.col("data_lines") == 0, F.lit("header only")).otherwise(F.lit("file name"))
+    return per_file.where((F.col("data_lines") == 0) | ~usable_name(F.col("file_path"))).select("file_path", reason.alias("reason"))
 
 
 def latest_report_snapshot(conformed: DataFrame, run_date: dt.date | None = None) -> DataFrame:

@@ -1,10 +1,9 @@
 """Report tables on shared storage.
 
 Every report family is a table partitioned by ``run_date`` (plus ``grain``,
-``metric`` and ``market`` where the family is a series). Writes use dynamic
-partition overwrite, so re-running a run date replaces exactly that run's
-partitions and leaves other runs alone: a failed or repeated run never leaves
-duplicates. Tables are read back by later stages, which also cuts the lineage
+``metric`` and ``market`` where the family is a series). Writing a run date
+replaces all that an earlier run wrote for it and leaves other dates alone: a
+failed or repeated run never leaves duplicates. Tables are read back by later stages, which also cuts the lineage
 between stages of a long nightly run.
 
 The root folder comes from the session: ``spark.kpiflow.outputDir`` if set,
@@ -53,23 +52,19 @@ def write_family(
 ) -> str:
     """Write ``df`` as report family ``family`` for ``run_date``.
 
-    Replaces only the partitions of this run date (dynamic overwrite); rows are
-    sorted within each file by the partition keys so files stay few per
-    partition. CSV output carries a header, as report consumers expect.
+    Replaces everything an earlier run wrote for this run date, so that markets
+    which are gone leave no rows behind. Rows are sorted within each file by the
+    partition keys, then by date where the family is a series. CSV output carries
+    a header, as report consumers expect.
     """
     path = family_path(root, family)
-    cols = ("run_date", *partition_cols)
-    out = df.withColumn("run_date", F.lit(run_date)).repartition(*[F.col(c) for c in cols])
-    writer = (
-        out.sortWithinPartitions(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-    )
+    order = [*partition_cols, *(c for c in ("date", "period", "metric") if c in df.columns and c not in partition_cols)]
+    out = df.repartition(*partition_cols) if partition_cols else df
+    writer = (out.sortWithinPartitions(*order) if order else out).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = writer.partitionBy(*partition_cols) if partition_cols else writer
     if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.format(fmt).save(path)
+        writer = writer.option("header", True)
+    writer.format(fmt).save(f"{path}/run_date={run_date.isoformat()}")
     return path
 
 

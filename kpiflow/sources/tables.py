@@ -131,14 +131,3 @@ def scan_activity_window(
     if end is not None:
         cond = cond & (F.col("activity_date") <= F.lit(end))
     return activity.where(cond)
-
-
-def latest_activity_date(activity: DataFrame) -> dt.date:
-    """The greatest activity date: the anchor when a run gives none.
-
-    Returns one scalar to the driver; the scan reads a single column.
-    """
-    row = activity.agg(F.max("activity_date").alias("d")).first()
-    if row is None or row["d"] is None:
-        raise ValueError("activity table is empty: no anchor date")
-    return row["d"]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kpiflow import runs
+from kpiflow.plans import nightly
 from kpiflow.config import ReportConfig
 from kpiflow.plans import headline
 from kpiflow.sources.report_files import conform_report_files, skipped_report_files
@@ -122,13 +123,19 @@ def test_report_jobs_replace_their_run_date(spark, sf0001, fresh_root, job, summ
     assert first_level <= series_keys and first_level
 
 
-def test_nightly_run_resumes_after_finished_stages(spark, sf0001, fresh_root):
+def test_nightly_run_starts_afresh_when_finished_and_resumes_when_cut_short(spark, sf0001, fresh_root):
     cards = runs.daily_report_run(spark, sf0001).count()
     log = read_family(spark, fresh_root, "_run-log", dt.date(2025, 10, 21))
     stages = {r.stage for r in log.select("stage").collect()}
     assert stages == {"main", "tenure", "campaign", "product", "lifecycle", "insights", "dashboard"}
     assert runs.daily_report_run(spark, sf0001).count() == cards
-    assert read_family(spark, fresh_root, "_run-log", dt.date(2025, 10, 21)).count() == len(stages)
+    log = read_family(spark, fresh_root, "_run-log", dt.date(2025, 10, 21))
+    assert {(r["attempt"], r["n"]) for r in log.groupBy("attempt").agg(F.count("*").alias("n")).collect()} == {(1, 7), (2, 7)}
+    state = log.first()["state"]
+    assert nightly.open_attempt(spark, fresh_root, dt.date(2025, 10, 21), state) == (3, set())
+    nightly.mark_finished(spark, fresh_root, dt.date(2025, 10, 21), 3, state, "main")
+    assert nightly.open_attempt(spark, fresh_root, dt.date(2025, 10, 21), state) == (3, {"main"})
+    assert nightly.open_attempt(spark, fresh_root, dt.date(2025, 10, 21), "other rows") == (4, set())
 
 
 def test_csv_export_of_report_families(spark, sf0001, fresh_root):
