@@ -127,9 +127,10 @@ def drop_common_lines(
     found = docs.select(F.col(id_col).alias("doc"), suspected.alias("found"))
     seen = stored(found.select("doc", F.inline(F.arrays_zip("found.line", "found.place"))), "suspected-lines")
     common = seen.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first")).where(F.col("n") >= min_docs)
+    common = stored(common.select("line", "first"), "common-lines")  # so that Spark can split the join at a very common line
     stays = F.when(F.lit(keep_first) & F.col("first").eqNullSafe(F.struct("doc", "place")), F.col("place"))
     drops = (
-        seen.join(common.select("line", "first"), "line")
+        seen.join(common, "line")
         .groupBy("doc")
         .agg(F.collect_set(F.struct("line", stays.alias("stays"))).alias("drops"))
     )

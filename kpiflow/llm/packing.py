@@ -104,7 +104,7 @@ def token_pieces(
     """Every document's ids and ``end_id``, cut where longer than ``capacity``.
 
     Returns ``id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked
-    for, the ``ids`` themselves. Pieces are full but for the first. A null text is
+    for, the ``ids`` themselves (32-bit, little-endian). Pieces are full but for the first. A null text is
     encoded like an empty one: it is just the end id. ``tokenizer`` is the content
     of a tokenizers file.
     """
@@ -117,15 +117,15 @@ def token_pieces(
             ends = [*range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
             starts = [0, *ends[:-1]]
             sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts, ends, strict=True)]
-            rows.append((starts, ends, sums, ids.astype(np.int32) if with_ids else None))
+            rows.append((starts, ends, sums, ids.tobytes() if with_ids else None))
         return pd.DataFrame(rows, columns=["starts", "ends", "sums", "ids"])
 
-    done = F.pandas_udf(cut, "starts array<long>, ends array<long>, sums array<long>, ids array<int>")(F.col(text_col).cast("string"))
+    done = F.pandas_udf(cut, "starts array<long>, ends array<long>, sums array<long>, ids binary")(F.col(text_col).cast("string"))
     pieces = docs.select(F.col(id_col).alias("id"), done.alias("doc")).select(
         "id", "doc.ids", F.posexplode(F.arrays_zip("doc.starts", "doc.ends", "doc.sums")).alias("piece", "at")
     )
     length = F.col("at.ends") - F.col("at.starts")
-    ids = [F.slice("ids", (F.col("at.starts") + 1).cast("int"), length.cast("int")).alias("ids")] if with_ids else []
+    ids = [F.substring("ids", (4 * F.col("at.starts") + 1).cast("int"), (4 * length).cast("int")).alias("ids")] if with_ids else []
     return pieces.select("id", "piece", F.col("at.starts").alias("start"), length.alias("length"), F.col("at.sums").alias("ids_crc32"), *ids)
 
 
@@ -173,7 +173,7 @@ def _places(slots: list[Slots]):
 def packed_sequences(
     docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The packed sequences themselves: ``sequence_id``, ``n_tokens``, ``ids`` and the ``parts`` they are made of.
+    """The packed sequences themselves: ``sequence_id``, ``n_tokens``, ``ids`` (32-bit, little-endian) and their ``parts``.
 
     ``parts`` has ``doc_id``, ``piece``, ``start``, ``length`` and ``offset`` for
     each piece, in order.
@@ -181,10 +181,11 @@ def packed_sequences(
     pieces = token_pieces(docs, tokenizer, end_id, capacity, True, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
     pieces = stored(pieces, "token-pieces")
     placed = pack(pieces.drop("ids"), capacity).select("row", "sequence_id", "offset")
+    joined = F.aggregate("parts", F.lit(b""), lambda done, p: F.concat(done, p["ids"]))
     part = F.struct("offset", F.col("id").alias("doc_id"), "piece", "start", "length", "ids")
     return (
         pieces.join(placed, "row")
         .groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(part)).alias("parts"), F.sum("length").alias("n_tokens"))
-        .select("sequence_id", "n_tokens", F.flatten("parts.ids").alias("ids"), F.transform("parts", lambda p: p.dropFields("ids")).alias("parts"))
+        .select("sequence_id", "n_tokens", joined.alias("ids"), F.transform("parts", lambda p: p.dropFields("ids")).alias("parts"))
     )

@@ -30,7 +30,7 @@ class TokenHashes(dict):
     """Hash of a token, remembered; forgets all when it holds too many."""
 
     def __missing__(self, token: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         self[token] = value = zlib.crc32(token.encode())
         return value

@@ -96,6 +96,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id
     )
     linked = groups.join(least, "component").select("node", "smallest")
     named = codes.join(linked, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", F.coalesce("smallest", "least_id").alias("component_id"))
+    named = stored(named, "fingerprint-groups")  # so that Spark can split the join at a very common fingerprint
     return prints.join(named, "fingerprint").select("id", "fingerprint", "component_id")
 
 

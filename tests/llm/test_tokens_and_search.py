@@ -71,7 +71,7 @@ def test_packing_of_odd_texts(spark, documents):
     pieces = packing.token_pieces(docs, tokenizer_json("byte_bpe_50k.json"), 7, capacity=64)
     check_packing(packing.pack(pieces, 64).withColumnRenamed("id", "doc_id").collect(), dict(enumerate(TEXTS)), 64, 7)
     made = packing.packed_sequences(docs.union(docs), tokenizer_json("byte_bpe_50k.json"), 7, capacity=64).collect()
-    assert all(len(r["ids"]) == r["n_tokens"] <= 64 for r in made)
+    assert all(len(r["ids"]) == 4 * r["n_tokens"] <= 4 * 64 for r in made)
     assert sum(r["n_tokens"] for r in made) == 2 * pieces.agg(F.sum("length")).first()[0]
     assert packing.packed_sequences(docs.limit(0), tokenizer_json("byte_bpe_50k.json"), 7).count() == 0
 
