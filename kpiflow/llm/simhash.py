@@ -81,7 +81,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id
     codes = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("least_id")), "distinct-fingerprints")
     if not max_distance:
         return prints.join(codes.withColumnRenamed("least_id", "component_id"), "fingerprint").select("id", "fingerprint", "component_id")
-    entries = codes.select("fingerprint", F.explode(_balls("fingerprint", max_distance)).alias("code"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = codes.select("fingerprint").repartition(tasks, "fingerprint")  # each row becomes 65
+    entries = spread.select("fingerprint", F.explode(_balls("fingerprint", max_distance)).alias("code"))
     heads = entries.groupBy("code").agg(F.min("fingerprint").alias("head"), F.max("fingerprint").alias("last")).where("head != last")
     links = (
         entries.join(heads.select("code", "head"), "code")

@@ -19,7 +19,7 @@ import numpy as np
 
 #: A space whose neighbours may belong to one run of white space.
 OPEN_SPACE = re.compile(r" (?:\s|\Z)")
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def tokenizer_json(name_or_path: str, folder: str | None = None) -> str:
