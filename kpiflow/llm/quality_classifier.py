@@ -9,8 +9,6 @@ largest does the drawing in one pass.
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,32 +18,44 @@ from pyspark.sql import functions as F
 
 from .common import stored
 
-TOKENS = re.compile(r"\w+|[^\w\s]+")
 BUCKETS = 1 << 16
 #: Stands for a word that repeats the one before it.
-SAME = 1
-
-
-class TokenHashes(dict):
-    """Hash of a token, remembered; forgets all when it holds too many."""
-
-    def __missing__(self, token: str) -> int:
-        if len(self) > 100_000:
-            self.clear()
-        self[token] = value = zlib.crc32(token.encode())
-        return value
-
-
-HASHES = TokenHashes()
+SAME = np.uint64(1)
+#: Characters are hashed in blocks of so many bytes, which bounds the memory of a very long text.
+BLOCK = 1 << 20
+#: Kind of each byte: 0 white space, 2 ASCII marks, 1 all others.
+KINDS = np.array([0 if chr(b).isspace() and b < 128 else 1 if b > 127 or chr(b).isalnum() or b == 95 else 2 for b in range(256)], np.uint8)
+#: An odd factor that spreads a hash over its upper bits.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+with np.errstate(over="ignore"):
+    VALUES = np.where(KINDS > 0, (np.arange(256, dtype=np.uint64) + np.uint64(1)) * SPREAD, np.uint64(0))
+    #: What a byte's value is multiplied by, by its place in the token; starts over after 1024.
+    FACTORS = np.cumprod(np.full(1024, 0x100000001B3, np.uint64))
+
+
+def token_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash for each word and each run of marks, in order.
+
+    A token on the border of two blocks counts as two.
+    """
+    found = []
+    for start in range(0, len(data), BLOCK):
+        block = np.frombuffer(data, np.uint8, min(BLOCK, len(data) - start), start)
+        kinds = KINDS[block]
+        starts = np.flatnonzero((kinds != np.append(np.uint8(0), kinds[:-1])) & (kinds > 0))
+        if len(starts):
+            places = np.arange(starts[0], len(block)) - np.repeat(starts, np.diff(starts, append=len(block)))
+            values = VALUES[block[starts[0] :]] * FACTORS[places & 1023]
+            found.append(np.add.reduceat(values, starts - starts[0]))
+    return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
 def features(text: str | None) -> np.ndarray:
     """Buckets of all words, runs of marks, and pairs of neighbours of a text."""
-    tokens = TOKENS.findall((text or "").lower())
-    one = np.fromiter(map(HASHES.__getitem__, tokens), np.uint64, len(tokens))
-    two = one[:-1] * np.uint64(0x9E3779B1) + one[1:]
-    two[one[:-1] == one[1:]] = SAME
-    return np.concatenate([one % np.uint64(BUCKETS), (two ^ (two >> np.uint64(29))) % np.uint64(BUCKETS)]).astype(np.int64)
+    one = token_hashes((text or "").lower().encode())
+    two = np.where(one[:-1] == one[1:], SAME, (one[:-1] ^ (one[:-1] >> np.uint64(31))) * SPREAD + one[1:])
+    both = np.concatenate([one, two])
+    return (((both ^ (both >> np.uint64(32))) * SPREAD) >> np.uint64(48)).astype(np.int64)
 
 
 def fit(docs: DataFrame, good: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:

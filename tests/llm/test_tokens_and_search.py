@@ -209,3 +209,14 @@ def test_classifier_on_odd_rows(spark, documents):
 def test_kth_largest(spark):
     rows = spark.createDataFrame([(float(x),) for x in [5, 5, 5, 1, 2, 9, -3, 1e9]], "x double")
     assert [quality_classifier.kth_largest(rows, "x", k) for k in range(1, 9)] == [1e9, 9, 5, 5, 5, 2, 1, -3]
+
+
+def test_classifier_hashes_each_word_and_run_of_marks():
+    found = quality_classifier.token_hashes("hé, wörld  hé\n... a_1 a_1, ".encode()).tolist()
+    assert len(found) == 8
+    assert found[0] == found[3]
+    assert found[1] == found[7]
+    assert found[5] == found[6]
+    assert len(set(found)) == 5
+    long = quality_classifier.token_hashes(b"word " * 500_000)
+    assert np.unique(long, return_counts=True)[1].max() >= len(long) - 4, "only tokens on block borders may differ"
