@@ -70,7 +70,9 @@ def period_totals(spark: SparkSession, activity: DataFrame, players: DataFrame,
     )
     totals = market_totals(per_player, ["period", "side", "market"])
     # Each group has one row per side, so taking them side by side needs no second read of the fact.
-    on = lambda side, c: F.max(F.when(F.col("side") == side, F.col(c)))
+    def on(side: str, c: str):
+        return F.max(F.when(F.col("side") == side, F.col(c)))
+
     measures = [c for c in totals.columns if c not in ("period", "side", "market")]
     both = totals.groupBy("period", "market").agg(
         *[on("current", c).alias(c) for c in measures],
@@ -202,15 +204,16 @@ def daily_kpis_wide(activity: DataFrame, players: DataFrame, cfg: ReportConfig,
     rounded half to even to whole units.
     """
     mpd = market_player_days(activity, players, cfg, start, end)
-    t = market_totals(mpd, ["date", "market"])
-    m = margin(F.col("ggr"), F.col("stake"), 1)
-    return materialize(
-        t.select(
-            "date",
-            "market",
-            *[round_half_even(F.col(c).cast("double"), 0).alias(DAILY_LABELS[c]) for c in ("deposits", "stake", "ggr", "ngr", "rmps", "ftds")],
-            m.alias("Margin"),
-        )
+    return materialize(published_daily(market_totals(mpd, ["date", "market"]), ["date", "market"]))
+
+
+def published_daily(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Market totals under their published labels, rounded as published."""
+    labels = ("deposits", "stake", "ggr", "ngr", "rmps", "ftds")
+    return totals.select(
+        *keys,
+        *[round_half_even(F.col(c).cast("double"), 0).alias(DAILY_LABELS[c]) for c in labels],
+        margin(F.col("ggr"), F.col("stake"), 1).alias("Margin"),
     )
 
 

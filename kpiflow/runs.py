@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiflow.config import ReportConfig
-from kpiflow.plans import campaigns, headline, insights, jobs, lifecycle, products, quality, serving, tenure
+from kpiflow.plans import campaigns, headline, insights, jobs, lifecycle, movements, products, quality, serving, tenure
 from kpiflow.sources.sinks import materialize
 from kpiflow.sources.tables import read_table, table_path
 
@@ -284,6 +284,33 @@ def campaign_period_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaigns.campaign_period_changes(spark, _roi_wide(spark, tables_dir), cfg)
 
 
+# ---- what stands behind a move --------------------------------------------
+
+def tenure_band_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tenure band's share of a market's deposits and NGR, and of their move."""
+    return movements.tenure_band_shares(tenure_period_changes(spark, tables_dir))
+
+
+def change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each country and game category added to a market's move."""
+    cfg = resolve_config(spark, tables_dir)
+    activity = load_activity(spark, tables_dir, extra=("game_category",))
+    return movements.change_drivers(spark, activity, load_players(spark, tables_dir), cfg)
+
+
+def player_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players kept, lost, returned and new per period and market."""
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    return movements.player_movements(a, p, cfg)
+
+
+def kpi_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily KPIs now against the figures first reported."""
+    cfg = resolve_config(spark, tables_dir)
+    activity = load_activity(spark, tables_dir, extra=("loaded_at",))
+    return movements.kpi_restatements(activity, load_players(spark, tables_dir), cfg)
+
+
 # ---- insights ------------------------------------------------------------
 
 def _changes_and_tenure(spark, tables_dir):
@@ -357,6 +384,13 @@ def latest_report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest(conform(read_table(spark, tables_dir, "report_lines"))).select(*CONFORMED_COLUMNS)
 
 
+def report_file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stored report files were taken, superseded or skipped."""
+    from kpiflow.sources.report_files import report_file_lineage as lineage
+
+    return lineage(read_table(spark, tables_dir, "report_lines", ["file_path", "line_no", "modified_at"]))
+
+
 def insight_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     from kpiflow.sources.insight_documents import insight_slots as slots
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiflow.functions.numeric import as_double
@@ -193,3 +193,46 @@ def latest_report_snapshot(conformed: DataFrame, run_date: dt.date | None = None
         F.max(F.struct("run_date", "modified_at", "file_path")).alias("n")
     ).select(F.col("n.file_path").alias("file_path"))
     return rows.join(newest, "file_path", "left_semi")
+
+
+# Families that the report jobs store as files, as their file names spell them.
+STORED_FAMILIES = ("summary-differences", "summary-groups", "summary-targets")
+
+
+def report_file_lineage(lines: DataFrame) -> DataFrame:
+    """Per stored file: taken as the latest of its run date, family and market, superseded, or skipped.
+
+    Skipped are files whose name doesn't tell these three and files without a
+    line after the header. ``in_snapshot`` marks the taken file of the newest
+    run date of each family and market, which later reports read.
+    """
+    files = lines.groupBy("file_path").agg(
+        F.max("modified_at").alias("modified_at"), F.bool_or(F.col("line_no") > 0).alias("has_rows")
+    )
+    name = F.regexp_extract("file_path", r"([^/]*)$", 1)
+    pattern = rf"^(\d{{4}}-\d{{2}}-\d{{2}})_({'|'.join(STORED_FAMILIES)})-(.+)-(\d+)\.csv$"
+    run_date = F.try_to_date(F.regexp_extract(name, pattern, 1), "yyyy-MM-dd")
+    told = files.withColumn("run_date", run_date).select(
+        "file_path",
+        "run_date",
+        F.when(F.col("run_date").isNotNull(), F.regexp_extract(name, pattern, 2)).alias("family"),
+        F.when(F.col("run_date").isNotNull(), canonical_market(F.regexp_extract(name, pattern, 3))).alias("market"),
+        "modified_at",
+        (F.col("run_date").isNotNull() & F.col("has_rows")).alias("usable"),
+    )
+    newest = F.max(F.when(F.col("usable"), F.struct("modified_at", "file_path")))
+    group = Window.partitionBy("run_date", "family", "market")
+    latest_date = F.max(F.when(F.col("usable"), F.col("run_date"))).over(Window.partitionBy("family", "market"))
+    marked = told.where("usable").select("*", newest.over(group)["file_path"].alias("taken"), latest_date.alias("latest_date"))
+    skipped = told.where("not usable").select("*", F.lit(None).cast("string").alias("taken"), F.lit(None).cast("date").alias("latest_date"))
+    is_taken = F.col("file_path") == F.col("taken")
+    return marked.unionByName(skipped).select(
+        "file_path",
+        "run_date",
+        "family",
+        "market",
+        "modified_at",
+        F.when(~F.col("usable"), F.lit("skipped")).when(is_taken, F.lit("taken")).otherwise(F.lit("superseded")).alias("status"),
+        F.when(~is_taken, F.col("taken")).alias("superseded_by"),
+        F.coalesce(is_taken & (F.col("run_date") == F.col("latest_date")), F.lit(False)).alias("in_snapshot"),
+    )
