@@ -100,29 +100,20 @@ def describe_anomalies(drilled: DataFrame) -> DataFrame:
     A composite market with no drilled row speaks as "General"; a drilled
     composite names the child market; other markets name themselves.
     """
-    drilled_row = F.col("child_market").isNotNull()
-    composite = F.col("market").isin(*COMPOSITES)
-    area = F.when(composite & drilled_row, F.col("child_market")).when(composite, F.lit("General")).otherwise(F.col("market"))
-
-    def pick(child: str, own: str):
-        return F.when(drilled_row, F.col(child)).otherwise(F.col(own))
-
-    parts = T.with_sentence_parts(
-        drilled.withColumn("_band", F.when(drilled_row, F.col("tenure_band"))),
-        F.col("metric"),
-        area,
-        pick("child_value", "value"),
-        pick("child_previous", "previous"),
-        pick("child_diff_absolute", "diff_absolute"),
-        pick("child_diff_percentage", "diff_percentage"),
+    traced = F.col("child_market").isNotNull()
+    own_area = F.when(F.col("market").isin(*COMPOSITES), F.lit("General")).otherwise(F.col("market"))
+    area = F.when(traced & F.col("market").isin(*COMPOSITES), F.col("child_market")).otherwise(own_area)
+    figures = [F.when(traced, F.col(f"child_{c}")).otherwise(F.col(c)).alias(c) for c in FIGURES]
+    worded = T.with_wording(
+        drilled.select(*GROUP, "rank", "metric", area.alias("area"), F.when(traced, F.col("tenure_band")).alias("band"), *figures)
     )
-    return parts.select(
-        "market",
-        "period",
+    name = T.metric_name(F.col("metric"))
+    return worded.select(
+        *GROUP,
         "rank",
-        F.col("_name").alias("metric"),
-        F.concat(F.col("_name"), F.lit(" anomaly")).alias("title"),
-        T.anomaly_sentence(F.col("_band")).alias("text"),
+        name.alias("metric"),
+        F.concat(name, F.lit(" anomaly")).alias("title"),
+        T.anomaly_note(F.col("band")).alias("text"),
     )
 
 
@@ -132,8 +123,8 @@ def describe_quiet_metrics(changes: DataFrame, anomalies: DataFrame, cfg: Report
     One note per display name; "stability" below the threshold, "trend"
     otherwise (a missing percentage included). Returns ``note_rank``.
     """
-    used = anomalies.select(*GROUP, T.display_metric(F.col("metric")).alias("name"))
-    rows = changes.withColumn("name", T.display_metric(F.col("metric"))).join(used, [*GROUP, "name"], "left_anti")
+    used = anomalies.select(*GROUP, T.metric_name(F.col("metric")).alias("name"))
+    rows = changes.withColumn("name", T.metric_name(F.col("metric"))).join(used, [*GROUP, "name"], "left_anti")
     pct = F.col("diff_percentage")
     order = [
         F.when(F.col("name") == "Retention", 0).otherwise(1),
@@ -146,12 +137,10 @@ def describe_quiet_metrics(changes: DataFrame, anomalies: DataFrame, cfg: Report
     ranked = one_per_name.withColumn("note_rank", F.row_number().over(Window.partitionBy(*GROUP).orderBy(*order)))
     area = F.when(F.col("market").isin(*COMPOSITES), F.lit("General")).otherwise(F.col("market"))
     stable = pct.isNotNull() & (F.abs(pct) < F.lit(cfg.stability_below_pct))
-    parts = T.with_sentence_parts(
-        ranked.withColumn("_stable", stable), F.col("metric"), area, F.col("value"), F.col("previous"), F.col("diff_absolute"), pct
-    )
-    text = F.when(F.col("_stable"), T.stability_sentence()).otherwise(T.trend_sentence())
-    title = F.concat(F.col("name"), F.when(F.col("_stable"), F.lit(" stability")).otherwise(F.lit(" trend")))
-    return parts.select(*GROUP, "note_rank", F.col("name").alias("metric"), title.alias("title"), text.alias("text"))
+    worded = T.with_wording(ranked.withColumns({"area": area, "stable": stable}))
+    text = F.when(F.col("stable"), T.stability_note()).otherwise(T.trend_note())
+    title = F.concat(F.col("name"), F.when(F.col("stable"), F.lit(" stability")).otherwise(F.lit(" trend")))
+    return worded.select(*GROUP, "note_rank", F.col("name").alias("metric"), title.alias("title"), text.alias("text"))
 
 
 def insight_bullets(spark: SparkSession, changes: DataFrame, tenure_changes: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -178,9 +167,7 @@ def insight_bullets(spark: SparkSession, changes: DataFrame, tenure_changes: Dat
     return j.select(
         *GROUP,
         F.col("slot").cast("int"),
-        F.coalesce(F.col("metric"), F.lit(T.PADDING_METRIC)).alias("metric"),
-        F.coalesce(F.col("title"), F.lit(T.PADDING_TITLE)).alias("title"),
-        F.coalesce(F.col("text"), F.lit(T.PADDING_TEXT)).alias("text"),
+        *[F.coalesce(F.col(c), F.lit(words)).alias(c) for c, words in T.PADDING.items()],
     )
 
 

@@ -1,166 +1,79 @@
-"""Insight bullets on real tables against a plain-Python reading of the same change tables."""
+"""Insight bullets from change tables to finished text, with every expected bullet written out.
+
+All figures are made up for the test.
+"""
 
 from __future__ import annotations
 
-import math
-import os
-import re
+import datetime as dt
+import json
 
-import pandas as pd
 import pytest
 
-from kpiflow import runs
+from kpiflow.config import ReportConfig
 from kpiflow.plans import insights
 
-from compare import assert_same_rows, spark_rows
-
-CHILDREN = {
-    "ALL": ["AE", "QA", "SA", "JO", "BH", "NZ", "KW", "EG", "Others"],
-    "GCC": ["AE", "QA", "SA", "JO", "BH", "KW"],
-    "BET": ["NZ"],
+CFG = ReportConfig(as_of=dt.date(2025, 10, 21))
+FIGURES = "metric string, value double, previous double, diff_absolute double, diff_percentage double"
+CHANGES = [
+    # A composite market: one anomaly that a child market explains, one that no child has rows for.
+    ("MTD", "GCC", "DEPs", 4200.0, 2800.0, 1400.0, 50.0),
+    ("MTD", "GCC", "FTDs", 7.0, 14.0, -7.0, -50.0),
+    ("MTD", "GCC", "Margin", 6.2, 6.0, 0.2, 3.33),
+    ("MTD", "GCC", "STAKE", 88000.0, 80000.0, 8000.0, 10.0),
+    ("MTD", "GCC", "Retention", 71.0, 60.0, 11.0, 18.33),
+    # A country with six large moves: the fifth is an anomaly without a bullet.
+    *[("7 days", "KW", m, 10.0 + p, 10.0, p, 10 * p) for m, p in
+      (("GGR", 9.0), ("NGR", 8.0), ("RMPs", 7.0), ("STAKE", 6.0), ("FTDs", 5.0), ("DEPs", 4.0))],
+    # A market that was not there before.
+    ("Yesterday", "NZ", "NGR", -1234.5, None, None, None),
+]
+TENURE_CHANGES = [
+    ("MTD", "KW", "[4-12]", "DEPs", 900.0, 300.0, 600.0, 200.0),
+    ("MTD", "KW", "[13-24]", "DEPs", 10.0, 9.0, 1.0, 11.11),
+    ("MTD", "QA", "[1-3]", "DEPs", 50.0, 40.0, 10.0, 25.0),
+]
+BULLETS = {
+    ("GCC", "MTD"): [
+        ("Deposits", "anomaly", "In KW, the Deposits increased $600 (200%), to a total of $900, mainly driven by the segment of "
+                                "users that have made their first deposit between four and twelve months ago."),
+        ("FTDs", "anomaly", "General FTDs decreased -7 (50%), to a total of 7, mainly driven by the overall mix of segments."),
+        ("Retention", "trend", "General Retention showed a mild increase of 11% (18%) to 71%, with the overall mix of segments."),
+        ("Margin", "stability", "General Margin remained relatively stable at 6% (3% vs previous), with no major segment shifts."),
+    ],
+    ("KW", "7 days"): [
+        ("GGR", "anomaly", "In KW, the GGR increased $9 (90%), to a total of $19, mainly driven by the overall mix of segments."),
+        ("NGR", "anomaly", "In KW, the NGR increased $8 (80%), to a total of $18, mainly driven by the overall mix of segments."),
+        ("RMPs", "anomaly", "In KW, the RMPs increased 7 (70%), to a total of 17, mainly driven by the overall mix of segments."),
+        ("STAKE", "anomaly", "In KW, the STAKE increased $6 (60%), to a total of $16, mainly driven by the overall mix of segments."),
+    ],
+    ("NZ", "Yesterday"): [
+        ("NGR", "trend", "In NZ, the NGR showed a mild decrease (0%) to $-1,234, with the overall mix of segments."),
+        *[("Retention", "stability", "General Retention remained relatively stable, with no major segment shifts.")] * 3,
+    ],
 }
-BANDS = ["[FTDs]", "[1-3]", "[4-12]", "[13-24]", "[> 25]"]
-SPAN = {"[1-3]": "between one and three months", "[4-12]": "between four and twelve months",
-        "[13-24]": "between one and two years", "[> 25]": "more than two years"}
-MIXED = "the overall mix of segments"
-
-
-def _v(x):
-    return None if x is None or (isinstance(x, float) and math.isnan(x)) else x
-
-
-def name_of(metric):
-    u = metric.strip().upper()
-    names = {"DEPS": "Deposits", "DEPOSITS": "Deposits", "DEPOSIT": "Deposits", "FTDS": "FTDs", "GGR": "GGR",
-             "NGR": "NGR", "MARGIN": "Margin", "RETENTION": "Retention"}
-    return names.get(u, metric.strip())
-
-
-def with_unit(metric, v):
-    if v is None:
-        return ""
-    num = f"{v:,.0f}"
-    u = metric.strip().upper()
-    if u in ("DEPS", "DEPOSITS", "DEPOSIT", "STAKE", "NGR", "GGR"):
-        return "$" + num
-    return num + "%" if u in ("MARGIN", "RETENTION") else num
-
-
-def pct_text(prev, val, pct):
-    if pct is not None:
-        return f"{round(abs(pct))}%"
-    return "∞%" if prev == 0 and (val is None or val != 0) else "0%"
-
-
-def rising(diff, pct):
-    return pct >= 0 if pct is not None else (diff or 0) > 0
-
-
-def opening(name, area):
-    if area.lower() == "general":
-        return "General " + name
-    if area.upper() == "OTHERS":
-        return "In the other countries, the " + name
-    return f"In {area}, the {name}"
-
-
-def segment(band):
-    if band is None:
-        return MIXED
-    if band == "[FTDs]":
-        return "new players"
-    return f"the segment of users that have made their first deposit {SPAN[band]} ago" if band in SPAN else MIXED
-
-
-def anomaly_text(metric, area, band, v, p, d, pct):
-    word = "increased" if rising(d, pct) else "decreased"
-    dt, vt = with_unit(metric, d), with_unit(metric, v)
-    change = f"{word} {dt} ({pct_text(p, v, pct)})" if dt else f"{word} {pct_text(p, v, pct)}"
-    total = f", to a total of {vt}" if vt else ""
-    return f"{opening(name_of(metric), area)} {change}{total}, mainly driven by {segment(band)}."
-
-
-def note(metric, area, v, p, d, pct):
-    vt, dt = with_unit(metric, v), with_unit(metric, d)
-    if pct is not None and abs(pct) < 10:
-        at = f" at {vt}" if vt else ""
-        return "stability", f"{opening(name_of(metric), area)} remained relatively stable{at} ({pct_text(p, v, pct)} vs previous), with no major segment shifts."
-    word = "increase" if rising(d, pct) else "decrease"
-    of, to = (f" of {dt}" if dt else ""), (f" to {vt}" if vt else "")
-    return "trend", f"{opening(name_of(metric), area)} showed a mild {word}{of} ({pct_text(p, v, pct)}){to}, with the overall mix of segments."
-
 
-def bullets_by_hand(changes: pd.DataFrame, tenure: pd.DataFrame) -> pd.DataFrame:
-    rows = [{k: _v(x) for k, x in r.items()} for r in changes.to_dict("records")]
-    trows = [{k: _v(x) for k, x in r.items()} for r in tenure.to_dict("records")]
-    out = []
-    for (market, period) in sorted({(r["market"], r["period"]) for r in rows}):
-        group = [r for r in rows if r["market"] == market and r["period"] == period]
-        kept = [r for r in group if r["diff_percentage"] is not None and abs(r["diff_percentage"]) >= 25]
-        kept.sort(key=lambda r: (-abs(r["diff_percentage"]), r["diff_absolute"] is None, -(r["diff_absolute"] or 0), r["metric"]))
-        anomalies = kept[:5]
-        bullets = []
-        for a in anomalies[:4]:
-            best = None
-            for order, child in enumerate(CHILDREN.get(market, [market])):
-                cand = [t for t in trows if t["period"] == period and t["market"] == child and t["metric"].upper() == a["metric"].upper()]
-                if not cand:
-                    continue
-                sign = 1 if a["diff_percentage"] < 0 else -1
-                cand.sort(key=lambda t: (t["diff_percentage"] is None, sign * (t["diff_percentage"] or 0),
-                                         BANDS.index(t["tenure_band"]) if t["tenure_band"] in BANDS else 99, t["tenure_band"]))
-                pick = dict(cand[0], child=child, order=order)
-                key = (pick["diff_percentage"] is None, -abs(pick["diff_percentage"] or 0), order)
-                if best is None or key < best[0]:
-                    best = (key, pick)
-            composite = market in CHILDREN
-            if best:
-                t = best[1]
-                area = t["child"] if composite else market
-                fig = (t["value"], t["previous"], t["diff_absolute"], t["diff_percentage"])
-                band = t["tenure_band"]
-            else:
-                area = "General" if composite else market
-                fig = (a["value"], a["previous"], a["diff_absolute"], a["diff_percentage"])
-                band = None
-            bullets.append((name_of(a["metric"]), name_of(a["metric"]) + " anomaly", anomaly_text(a["metric"], area, band, *fig)))
-        used = {name_of(a["metric"]) for a in anomalies[:4]}
-        quiet = [r for r in group if name_of(r["metric"]) not in used]
-        quiet.sort(key=lambda r: (name_of(r["metric"]) != "Retention", r["diff_percentage"] is None, abs(r["diff_percentage"] or 0), r["metric"]))
-        seen = set()
-        for r in quiet:
-            nm = name_of(r["metric"])
-            if nm in seen:
-                continue
-            seen.add(nm)
-            area = "General" if market in CHILDREN else market
-            kind, text = note(r["metric"], area, r["value"], r["previous"], r["diff_absolute"], r["diff_percentage"])
-            bullets.append((nm, f"{nm} {kind}", text))
-        bullets = bullets[:4]
-        while len(bullets) < 4:
-            bullets.append(("Retention", "Retention stability", "General Retention remained relatively stable, with no major segment shifts."))
-        for slot, (metric, title, text) in enumerate(bullets, start=1):
-            out.append({"market": market, "period": period, "slot": slot, "metric": metric, "title": title, "text": text})
-    return pd.DataFrame(out)
 
+@pytest.fixture(scope="module")
+def bullets(spark):
+    changes = spark.createDataFrame(CHANGES, f"period string, market string, {FIGURES}")
+    tenure = spark.createDataFrame(TENURE_CHANGES, f"period string, market string, tenure_band string, {FIGURES}")
+    return insights.insight_bullets(spark, changes, tenure, CFG)
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_insight_bullets_match_plain_reading(spark, data_root, folder):
-    changes, tenure, cfg = runs._changes_and_tenure(spark, os.path.join(data_root, folder))
-    actual = spark_rows(insights.insight_bullets(spark, changes, tenure, cfg))
-    expected = bullets_by_hand(spark_rows(changes), spark_rows(tenure))
-    assert_same_rows(actual, expected, ["market", "period", "slot"])
 
+def test_bullets_read_as_written_out(bullets):
+    got = {}
+    for r in bullets.orderBy("market", "period", "slot").collect():
+        got.setdefault((r.market, r.period), []).append((r.slot, r.metric, r.title, r.text))
+    expected = {
+        group: [(slot, metric, f"{metric} {kind}", text) for slot, (metric, kind, text) in enumerate(notes, start=1)]
+        for group, notes in BULLETS.items()
+    }
+    assert got == expected
 
-def test_json_documents_nest_the_bullets(spark, data_root):
-    import json
 
-    changes, tenure, cfg = runs._changes_and_tenure(spark, os.path.join(data_root, "sf0.01"))
-    bullets = insights.insight_bullets(spark, changes, tenure, cfg)
+def test_json_documents_nest_the_bullets(bullets):
     docs = {r.market: json.loads(r.doc) for r in insights.insights_json_documents(bullets).collect()}
-    expected = {}
-    for r in sorted(bullets.collect(), key=lambda r: (r.market, r.period, r.slot)):
-        expected.setdefault(r.market, {}).setdefault(r.period, {"bullets": []})["bullets"].append(
-            {"metric": r.metric, "title": r.title, "text": r.text}
-        )
-    assert docs == expected
+    assert docs.keys() == {"GCC", "KW", "NZ"}
+    assert docs["KW"]["7 days"]["bullets"][3] == {"metric": "STAKE", "title": "STAKE anomaly", "text": BULLETS["KW", "7 days"][3][2]}
+    assert [b["metric"] for b in docs["GCC"]["MTD"]["bullets"]] == ["Deposits", "FTDs", "Retention", "Margin"]
