@@ -1,8 +1,7 @@
 """Report jobs: compute a report family and publish it for a run date.
 
-Each job writes its tables with dynamic partition overwrite (see
-:mod:`kpiflow.sources.sinks`), so a re-run of the same run date replaces its
-partitions and never duplicates rows, and returns the summary table it wrote,
+Each job replaces all that an earlier run wrote for the same run date (see
+:mod:`kpiflow.sources.sinks`), so a repeated run leaves no old or doubled rows, and returns the summary table it wrote,
 read back from storage. Reading back also cuts the lineage: later stages of a
 nightly run start from written tables, not from the whole plan again.
 """
@@ -47,6 +46,18 @@ def _series(daily: DataFrame, rollups: DataFrame, keys: list[str]) -> DataFrame:
     return day.unionByName(rollups.select("grain", "date", *keys, "metric", "value"))
 
 
+def publish_targets(targets: DataFrame, cfg: ReportConfig, root: str) -> DataFrame:
+    """Write the period figures against their targets; returns ``targets``, which later runs leave valid."""
+    _write(targets, root, "summary-targets", cfg.as_of, csv=cfg.csv_exports)
+    return targets
+
+
+def publish_rollups(rollups: DataFrame, cfg: ReportConfig, root: str) -> DataFrame:
+    """Write the weekly, monthly and month-to-date series; returns ``rollups``."""
+    _write(rollups, root, "kpi-rollups", cfg.as_of, SERIES_PARTITIONS, cfg.csv_exports)
+    return rollups
+
+
 def main_report_job(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, root: str) -> DataFrame:
     """Headline report: targets, daily/weekly/monthly/MTD series and the changes table."""
     run = cfg.as_of

@@ -98,21 +98,31 @@ def market_target_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return headline.market_target_shares(spark, a, p, cfg)
 
 
-def summary_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _targets(spark, tables_dir):
     a, p, cfg = _headline_inputs(spark, tables_dir)
     return headline.summary_targets(spark, a, p, cfg)
 
 
+def summary_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Period figures against their targets, published as the run date's ``summary-targets`` table."""
+    return jobs.publish_targets(_targets(spark, tables_dir), resolve_config(spark, tables_dir), _root(spark))
+
+
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     a, p, cfg = _headline_inputs(spark, tables_dir)
     return headline.daily_kpis(a, p, cfg)
 
 
-def kpi_rollup_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _rollups(spark, tables_dir):
     a, p, cfg = _headline_inputs(spark, tables_dir)
     return headline.kpi_rollup_series(headline.daily_kpis_wide(a, p, cfg, cfg.series_start, cfg.as_of), cfg)
 
 
+def kpi_rollup_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly, monthly and month-to-date series, published as the run date's ``kpi-rollups`` table."""
+    return jobs.publish_rollups(_rollups(spark, tables_dir), resolve_config(spark, tables_dir), _root(spark))
+
+
 def kpi_period_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     a, p, cfg = _headline_inputs(spark, tables_dir)
     return headline.kpi_period_changes(spark, headline.daily_kpis_wide(a, p, cfg, *headline.comparison_window(cfg)), cfg)
@@ -351,7 +361,10 @@ def insight_bullets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def insights_json_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.insights_json_documents(insight_bullets(spark, tables_dir))
+    """Each market's insights as JSON; one file of the run date holds them all."""
+    bullets = materialize(insight_bullets(spark, tables_dir))
+    jobs.write_insights_document(bullets, _root(spark), resolve_config(spark, tables_dir).as_of)
+    return insights.insights_json_documents(bullets)
 
 
 # ---- sources -------------------------------------------------------------
@@ -512,7 +525,7 @@ def chart_last_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chart_downsampled_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     cfg = resolve_config(spark, tables_dir)
-    weekly = kpi_rollup_series(spark, tables_dir).where("grain = 'week'").select("date", "market", "metric", "value")
+    weekly = _rollups(spark, tables_dir).where("grain = 'week'").select("date", "market", "metric", "value")
     return serving.chart_downsampled_dates(weekly, cfg.chart_points)
 
 
@@ -522,11 +535,11 @@ def market_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.target_attainment(summary_targets(spark, tables_dir))
+    return serving.target_attainment(_targets(spark, tables_dir))
 
 
 def synthesized_total_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.synthesized_total_targets(summary_targets(spark, tables_dir))
+    return serving.synthesized_total_targets(_targets(spark, tables_dir))
 
 
 def scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 
 import pytest
@@ -152,3 +153,16 @@ def test_csv_export_of_report_families(spark, sf0001, fresh_root):
     assert headers == {"period,metric,value,previous,diff_absolute,diff_percentage"}
     assert len(lines) - len(files) == changes.where("market = 'ALL'").count()
     assert glob.glob(os.path.join(fresh_root, "csv", "main-series", "run_date=2025-10-21", "grain=week", "metric=DEPs", "market=ALL", "*.csv"))
+
+
+def test_single_reports_publish_what_they_return(spark, sf0001, fresh_root):
+    root, day = fresh_root, runs.HISTORY_END
+    for report, family in ((runs.summary_targets, "summary-targets"), (runs.kpi_rollup_series, "kpi-rollups")):
+        rows = report(spark, sf0001)
+        again = report(spark, sf0001)
+        stored = read_family(spark, root, family, day).select(rows.columns)
+        assert rows.count() > 0 and again.count() == stored.count()
+        assert stored.exceptAll(again).isEmpty()
+    docs = {r.market: json.loads(r.doc) for r in runs.insights_json_documents(spark, sf0001).collect()}
+    files = spark.read.text(f"{root}/insights/run_date={day}").collect()
+    assert len(files) == 1 and json.loads(files[0].value) == docs
