@@ -50,7 +50,7 @@ def unescaped(text: Column) -> Column:
 def _breaks(template: Template) -> Column:
     """Index of the first turn that the state machine doesn't allow, else null."""
     moves = F.create_map(*(F.lit(x) for state, roles in template.follows.items() for role in roles for x in (f"{state}>{role}", True)))
-    step = lambda at, turn: F.struct(
+    step = lambda at, turn: F.struct(
         turn["role"].alias("state"),
         (at["n"] + 1).alias("n"),
         F.coalesce(at["broken"], F.when(F.try_element_at(moves, F.concat(at["state"], F.lit(">"), turn["role"])).isNull(), at["n"])).alias("broken"),
@@ -61,7 +61,7 @@ def _breaks(template: Template) -> Column:
 
 def format_conversations(
     turns: DataFrame,
-    template: Template = Template(),  # noqa: B008
+    template: Template = Template(),
     conv_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
@@ -76,9 +76,9 @@ def format_conversations(
     conversation. A conversation becomes one training text, so its turns meet
     in one row.
     """
-    blank = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    blank = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     turn = F.struct(F.col(turn_col).alias("turn"), blank(role_col).alias("role"), blank(text_col).alias("text"))
-    segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
+    segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
     segments = F.flatten(
         F.transform(
             "turns",
@@ -97,7 +97,7 @@ def format_conversations(
     )
 
 
-def read_turns(formatted: Column, template: Template = Template()) -> Column:  # noqa: B008
+def read_turns(formatted: Column, template: Template = Template()) -> Column:
     """The turns of a formatted text as an array of ``role`` and ``text``."""
     turns = F.split(formatted, rf"\Q{template.end}\E")
 
@@ -114,7 +114,7 @@ def learned_text(segments: Column) -> Column:
     return F.array_join(F.transform(F.filter(segments, lambda s: s["loss"]), lambda s: unescaped(s["text"])), "")
 
 
-def digest(formatted: DataFrame, conv_col: str = "conv_id", template: Template = Template()) -> DataFrame:  # noqa: B008
+def digest(formatted: DataFrame, conv_col: str = "conv_id", template: Template = Template()) -> DataFrame:
     """Sizes and SHA-256 sums of what the formatted conversations hold, read back from them."""
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return (

@@ -100,7 +100,7 @@ def mix(sizes: DataFrame, weights: Sequence[int], repeats: int = 3, share: float
         .join(parts, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
         .withColumn("served", F.col("before") + F.col("within"))
     )
-    finish = lambda copy: F.coalesce(F.try_divide(F.col("served") + copy * F.col("source_size"), F.col("target")), F.lit(0.0))
+    finish = lambda copy: F.coalesce(F.try_divide(F.col("served") + copy * F.col("source_size"), F.col("target")), F.lit(0.0))
     timed = served.select("id", "source", "size", "source_size", "target", finish(F.lit(0)).alias("finish_time"))
     timed = stored(timed.repartitionByRange("finish_time", "id").sortWithinPartitions("finish_time", "id"), "mixing-order")
     end = _end_of_budget(timed, budget, repeats)

@@ -51,8 +51,8 @@ def _window_hashes(words: Column) -> Column:
 def _repeated_starts(hashes: Column) -> Column:
     """Places of the windows that occur twice or more, in order."""
     ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    same = lambda o, x, i: F.coalesce(F.get(o, i)["h"] == x["h"], F.lit(False))
-    twice = lambda o: F.filter(o, lambda x, i: same(o, x, i + F.lit(1)) | same(o, x, i - F.lit(1)))
+    same = lambda o, x, i: F.coalesce(F.get(o, i)["h"] == x["h"], F.lit(False))
+    twice = lambda o: F.filter(o, lambda x, i: same(o, x, i + F.lit(1)) | same(o, x, i - F.lit(1)))
     return F.sort_array(F.transform(_bound(ordered, twice), lambda x: x["i"]))
 
 
@@ -63,7 +63,7 @@ def _covered_words(starts: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    any_twice = lambda h: F.size(F.array_distinct(h)) < F.size(h)
+    any_twice = lambda h: F.size(F.array_distinct(h)) < F.size(h)
     return _bound(_window_hashes(words), lambda h: F.when(any_twice(h), _bound(_repeated_starts(h), _covered_words)).otherwise(0))
 
 
@@ -76,7 +76,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """
     text = text_or_empty(F.col(text_col))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    count = lambda pattern: F.regexp_count(text, F.lit(pattern))
+    count = lambda pattern: F.regexp_count(text, F.lit(pattern))
     of_words = _bound(words_of(text), lambda w: F.struct(F.size(w).alias("n_words"), _repeat_words(w).alias("n_repeat_words")))
     of_lines = _bound(lines, lambda x: F.struct(F.size(x).alias("n_text_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     measured = docs.select(

@@ -44,8 +44,8 @@ def path_of(url: Column) -> Column:
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The longest rule that fits, as a struct of ``rule`` and ``verdict``, else null."""
     ordered = sorted(rules, key=lambda r: (-len(r.host + r.path), r.host))
-    fits = lambda r: ((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path)
-    told = lambda r: F.struct(F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict"))
+    fits = lambda r: ((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path)
+    told = lambda r: F.struct(F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict"))
     return F.coalesce(*(F.when(fits(r), told(r)) for r in ordered)) if ordered else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
@@ -74,8 +74,8 @@ def host_reputation(outcomes: DataFrame, prior_weight: float = 20.0, deviations:
         .withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}),
         "host-outcomes",
     )
-    shrunk = lambda bad, n, prior: (bad + prior_weight * prior) / (n + prior_weight)
-    sums = lambda level: hosts.groupBy(level).agg(F.sum("n").alias(f"{level}_n"), F.sum("bad").alias(f"{level}_bad"))
+    shrunk = lambda bad, n, prior: (bad + prior_weight * prior) / (n + prior_weight)
+    sums = lambda level: hosts.groupBy(level).agg(F.sum("n").alias(f"{level}_n"), F.sum("bad").alias(f"{level}_bad"))
     overall = hosts.agg(F.try_divide(F.sum("bad"), F.sum("n"))).scalar()
     rated = (
         hosts.join(sums("suffix"), "suffix")

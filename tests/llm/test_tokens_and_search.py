@@ -165,7 +165,7 @@ def test_long_chains_are_one_component(spark):
 
 
 def best(vectors, query, k=10):
-    whole = lambda v: [int(np.floor(1024 * float(x))) for x in v]
+    whole = lambda v: [int(np.floor(1024 * float(x))) for x in v]
     q = whole(vectors[query])
     scored = sorted((-sum(a * b for a, b in zip(q, whole(v), strict=False)), i) for i, v in vectors.items() if i != query)
     return [(i, -s) for s, i in scored[:k]]
