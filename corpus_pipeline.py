@@ -23,8 +23,11 @@ def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take lines that ten documents or more share out of all of them; every document stays."""
-    done = line_dedup.drop_common_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Take lines that ten documents or more share out of all but the first; every document stays.
+
+    So a text with many copies is still whole in one of them.
+    """
+    done = line_dedup.drop_common_lines(docs, keep_first=True).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return done.select(docs.columns)
 
 
