@@ -4,8 +4,9 @@ Labelled pages say how often a host's pages were bad. Few hosts have many
 labels, so each host's rate is shrunk towards its registered domain's, that one
 towards its suffix's, and the suffix's towards the rate of all pages: at each
 level a beta prior with the parent's mean and a fixed weight, updated with the
-level's own counts. A host is blocked when even the lower bound of its
-posterior bad rate is above a threshold.
+level's own counts. A host without labels so has the rate of the nearest level
+with some. A host is blocked when even the lower bound of its posterior bad rate
+is above a threshold.
 """
 
 from __future__ import annotations
@@ -59,23 +60,26 @@ def domain_of(host: Column) -> Column:
     return F.when(two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
 
 
-def host_reputation(outcomes: DataFrame, prior_weight: float = 20.0, deviations: float = 2.0) -> DataFrame:
+def host_reputation(outcomes: DataFrame, prior_weight: float = 20.0, deviations: float = 2.0, unlabelled: bool = False) -> DataFrame:
     """Posterior bad rate of every labelled host, and its lower bound.
 
-    ``outcomes`` has ``host`` and ``bad`` (0 or 1; null counts nowhere). Counts
+    ``outcomes`` has ``host`` and ``bad`` (0 or 1; null counts nowhere). With
+    ``unlabelled``, hosts that have only nulls are rated too, from no counts of
+    their own; without any label at all, rates are null. Counts
     are summed per host first, so a host with very many pages is one row before
     the levels above are summed. The bound lies ``deviations`` standard
     deviations of the posterior below its mean.
     """
     hosts = stored(
-        outcomes.where("bad is not null")
+        outcomes.where(F.lit(unlabelled) | F.col("bad").isNotNull())
         .groupBy("host")
-        .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
+        .agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"))
         .withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}),
         "host-outcomes",
     )
     shrunk = lambda bad, n, prior: (bad + prior_weight * prior) / (n + prior_weight)
-    sums = lambda level: hosts.groupBy(level).agg(F.sum("n").alias(f"{level}_n"), F.sum("bad").alias(f"{level}_bad"))
+    # Stored, so that Spark can split the joins at a domain or suffix with very many hosts.
+    sums = lambda level: stored(hosts.groupBy(level).agg(F.sum("n").alias(f"{level}_n"), F.sum("bad").alias(f"{level}_bad")), f"{level}-outcomes")
     overall = hosts.agg(F.try_divide(F.sum("bad"), F.sum("n"))).scalar()
     rated = (
         hosts.join(sums("suffix"), "suffix")
@@ -100,12 +104,13 @@ def judge_urls(
 
     ``outcomes`` has a page id in ``id`` and ``bad``. The longest fitting rule
     decides; else the page is blocked if its host's lower bound is above
-    ``max_bad_rate``. Hosts without labels, and urls without a host, are allowed.
+    ``max_bad_rate``. Hosts without labels are judged by their domain's, suffix's
+    or the overall rate. Urls without a host are allowed.
     A null url or one without ``://`` has an empty host and path.
     """
     urls = pages.select(F.col(id_col).alias("page"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
-    labelled = urls.join(outcomes.select("id", "bad"), F.col("page") == F.col("id")).where("host != ''").select("host", "bad")
-    reputation = host_reputation(labelled).select(F.col("host").alias("rated"), "bad_rate", "bad_rate_low")
+    known = urls.where("host != ''").join(outcomes.select("id", "bad"), F.col("page") == F.col("id"), "left").select("host", "bad")
+    reputation = host_reputation(known, unlabelled=True).select(F.col("host").alias("rated"), "bad_rate", "bad_rate_low")
     ruled = matching_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("bad_rate_low") > max_bad_rate, "block").otherwise("allow")
     return (

@@ -97,3 +97,16 @@ def test_reputation_shrinks_to_the_domain(spark):
     assert got["spam.bad.org"]["bad_rate_low"] > 0.8
     assert got["new.bad.org"]["bad_rate"] > 0.7 > 0.3 > got["one.fine.com"]["bad_rate"]
     assert url_filter.host_reputation(outcomes.where(F.lit(False))).count() == 0
+
+
+def test_hosts_without_labels_are_judged_by_their_domain(spark):
+    """Else by their suffix, else by all pages; the urls and labels are made up for the test."""
+    labelled = [("spam.bad.org", 1)] * 60 + [("junk.worst", 1)] * 60 + [("fine.com", 0)] * 200
+    new = {"new.bad.org": "block", "new.worst": "block", "new.fine.com": "allow", "new.net": "allow", "": "allow"}
+    hosts = [*(h for h, _ in labelled), *new]
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, bad) for i, (_, bad) in enumerate(labelled)], "id long, bad int")
+    rows = {r["host"]: r for r in url_filter.judge_urls(pages, outcomes).collect()}
+    assert {h: rows[h]["verdict"] for h in new} == new
+    assert rows["new.net"]["bad_rate"] == pytest.approx(120 / 320)
+    assert rows[""]["bad_rate"] is None
