@@ -63,11 +63,13 @@ def plan(counts: Mapping[int, int], capacity: int) -> list[Slots]:
     while large:
         a = large[-1]
         at = bisect_left(large, capacity - a + 1) - 1
+        if at >= 0 and large[at] == a and left[a] == 1:
+            at -= 1  # the last of its length goes with a shorter one
         b = large[at] if at >= 0 else None
         if b is None:
             n, used = left[a], a
         elif b == a:
-            n, used = max(1, left[a] // 2), 2 * a if left[a] > 1 else a
+            n, used = left[a] // 2, 2 * a
         else:
             n, used = min(left[a], left[b]), a + b
         put(a, n, sequences, 0)

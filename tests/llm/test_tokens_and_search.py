@@ -93,6 +93,11 @@ def test_plan_places_every_piece_once():
             assert sum(n for _, n in parts) <= capacity
 
 
+def test_last_piece_of_a_length_goes_with_a_shorter_one():
+    for counts, wanted in [({1000: 1, 900: 1}, 1), ({1000: 3, 900: 1}, 2), ({1000: 1, 900: 2, 800: 1}, 2), ({1000: 1}, 1)]:
+        assert max(s.sequence + s.n for s in packing.plan(counts, 2048)) == wanted
+
+
 def test_token_files_of_whole_table(spark, sf001):
     tokenizer, start = reference_tokenizer("word_bpe_49k.json"), 0
     got = {r["doc_id"]: r for r in token_file_contents(spark, sf001).collect()}
