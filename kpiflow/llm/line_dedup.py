@@ -4,12 +4,15 @@ Two Bloom filters find the candidates: each task notes the hashes of its lines
 in a "seen" filter and, on a second sight, in a "seen again" filter. Merged over
 all tasks, the second filter covers every line that stands in two documents or
 more. Only lines found in it are shuffled, to be counted exactly; the filters
-can let a few more lines through to that count but never lose one.
+can let a few more lines through to that count but never lose one. Their size
+follows the number of different lines. Where that would pass a bound, the lines
+are dealt by hash into several parts, each filtered in a pass of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,6 +27,9 @@ from .common import stored, unused_name
 BLANKS = b" \t\n\x0b\x0c\r"
 #: A filter travels in slices of this many bytes.
 SLICE = 1 << 16
+#: Bits of filter for each different line. At most one line in six that stands alone is then let through,
+#: (1 - exp(-2 / 4)) ** 2 of them; with more bits, added passes would cost more than they save.
+BITS_PER_LINE = 4
 
 
 def line_keys(text: str | None) -> list[bytes]:
@@ -35,9 +41,22 @@ def _long_enough(key: bytes, min_chars: int) -> bool:
     return len(key) >= min_chars and (min_chars <= 1 or len(key.decode()) >= min_chars)
 
 
-def _places(keys: list[bytes], filter_bits: int) -> np.ndarray:
-    """Two places in a filter for each key."""
-    h = np.fromiter((xxhash.xxh3_64_intdigest(k) for k in keys), np.uint64, len(keys))
+def filter_size(n_lines: int, max_bits: int) -> tuple[int, int]:
+    """Bits of a filter, a power of two, and the number of parts for so many different lines.
+
+    The number is odd, so that the part of a hash says nothing about its places.
+    """
+    wanted = max(BITS_PER_LINE * n_lines, 8 * SLICE)
+    bits = min(1 << (wanted - 1).bit_length(), max_bits)
+    return bits, -(-wanted // bits) | 1
+
+
+def _hashes(keys: list[bytes]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh3_64_intdigest(k) for k in keys), np.uint64, len(keys))
+
+
+def _places(h: np.ndarray, filter_bits: int) -> np.ndarray:
+    """Two places in a filter for each hash."""
     return np.stack([h & np.uint64(filter_bits - 1), (h >> np.uint64(32)) & np.uint64(filter_bits - 1)])
 
 
@@ -49,8 +68,8 @@ def _mark(seen: np.ndarray, again: np.ndarray, places: np.ndarray) -> None:
     np.bitwise_or.at(seen, byte, bit)
 
 
-def repeated_lines_filter(texts: DataFrame, filter_bits: int, min_chars: int) -> bytes:
-    """The "seen again" filter of a one-column table of texts.
+def repeated_lines_filter(texts: DataFrame, filter_bits: int, min_chars: int, part: int = 0, parts: int = 1) -> bytes:
+    """The "seen again" filter of a one-column table of texts, for the lines of one part.
 
     A task sends only the slices in which it set a bit. Slices are merged in
     parallel, one pair of arrays each, and come to the driver at the filter's
@@ -62,11 +81,12 @@ def repeated_lines_filter(texts: DataFrame, filter_bits: int, min_chars: int) ->
         for batch in batches:
             for text in batch.iloc[:, 0]:
                 if keys := [k for k in set(line_keys(text)) if _long_enough(k, min_chars)]:
-                    _mark(seen, again, _places(keys, filter_bits))
+                    h = _hashes(keys)
+                    _mark(seen, again, _places(h[h % np.uint64(parts) == part], filter_bits))
         used = np.flatnonzero(seen.reshape(-1, SLICE).any(axis=1))
         for n in used:
-            part = slice(n * SLICE, (n + 1) * SLICE)
-            yield pd.DataFrame({"n": [n], "seen": [seen[part].tobytes()], "again": [again[part].tobytes()]})
+            at = slice(n * SLICE, (n + 1) * SLICE)
+            yield pd.DataFrame({"n": [n], "seen": [seen[at].tobytes()], "again": [again[at].tobytes()]})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         merged: dict[int, list[np.ndarray]] = {}
@@ -88,12 +108,40 @@ def repeated_lines_filter(texts: DataFrame, filter_bits: int, min_chars: int) ->
     return whole.tobytes()
 
 
+def suspected_lines(docs: DataFrame, filter_bits: int, min_chars: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc``, ``line`` and first ``place`` of all lines that several documents share, and of a few others."""
+    lines = docs.select(F.explode(F.split(docs[text_col].cast("string"), "\n")).alias("line"))
+    bits, parts = filter_size(lines.agg(F.approx_count_distinct("line")).first()[0], filter_bits)
+    return reduce(DataFrame.unionAll, [_suspected_part(docs, bits, min_chars, id_col, text_col, part, parts) for part in range(parts)])
+
+
+def _suspected_part(docs: DataFrame, filter_bits: int, min_chars: int, id_col: str, text_col: str, part: int, parts: int) -> DataFrame:
+    again = docs.sparkSession.sparkContext.broadcast(repeated_lines_filter(docs.select(text_col), filter_bits, min_chars, part, parts))
+
+    def suspects(texts: pd.Series) -> pd.DataFrame:
+        bits, found = np.frombuffer(again.value, np.uint8), []
+        for text in texts:
+            first = {k: n for n, k in reversed(list(enumerate(line_keys(text)))) if _long_enough(k, min_chars)}
+            h = _hashes(list(first))
+            places = _places(h, filter_bits)
+            hit = (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).all(axis=0) & (h % np.uint64(parts) == part)
+            lines = [k for k, suspected in zip(first, hit, strict=True) if suspected]
+            found.append((lines, [first[k] for k in lines]))
+        return pd.DataFrame(found, columns=["line", "place"])
+
+    suspected = F.pandas_udf(suspects, "line array<binary>, place array<int>")(F.col(text_col).cast("string"))
+    found = docs.select(F.col(id_col).alias("doc"), suspected.alias("found"))
+    seen = stored(found.select("doc", F.inline(F.arrays_zip("found.line", "found.place"))), "suspected-lines")
+    again.unpersist()
+    return seen
+
+
 def drop_common_lines(
     docs: DataFrame,
     min_docs: int = 10,
     keep_first: bool = False,
     min_chars: int = 1,
-    filter_bits: int = 1 << 26,
+    filter_bits: int = 1 << 29,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -106,26 +154,11 @@ def drop_common_lines(
     row counts again; rows that share an id lose the same lines. A null or empty
     text is one empty line and comes back empty.
 
-    ``filter_bits`` (a power of two) bounds the filter that executors hold. Past
-    about that many different lines in the corpus it lets more lines through to the
-    exact count, which costs shuffle but changes no result.
+    ``filter_bits`` (a power of two) bounds a filter: 64 MB unless told otherwise,
+    of which a task holds two. That is enough for 134 million different lines;
+    more take several passes over the texts.
     """
-    spark = docs.sparkSession
-    again = spark.sparkContext.broadcast(repeated_lines_filter(docs.select(text_col), filter_bits, min_chars))
-
-    def suspects(texts: pd.Series) -> pd.DataFrame:
-        bits, found = np.frombuffer(again.value, np.uint8), []
-        for text in texts:
-            first = {k: n for n, k in reversed(list(enumerate(line_keys(text)))) if _long_enough(k, min_chars)}
-            places = _places(list(first), filter_bits)
-            hit = (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).all(axis=0)
-            lines = [k for k, suspected in zip(first, hit, strict=True) if suspected]
-            found.append((lines, [first[k] for k in lines]))
-        return pd.DataFrame(found, columns=["line", "place"])
-
-    suspected = F.pandas_udf(suspects, "line array<binary>, place array<int>")(F.col(text_col).cast("string"))
-    found = docs.select(F.col(id_col).alias("doc"), suspected.alias("found"))
-    seen = stored(found.select("doc", F.inline(F.arrays_zip("found.line", "found.place"))), "suspected-lines")
+    seen = suspected_lines(docs, filter_bits, min_chars, id_col, text_col)
     common = seen.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first")).where(F.col("n") >= min_docs)
     common = stored(common.select("line", "first"), "common-lines")  # so that Spark can split the join at a very common line
     stays = F.when(F.lit(keep_first) & F.col("first").eqNullSafe(F.struct("doc", "place")), F.col("place"))

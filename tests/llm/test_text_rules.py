@@ -46,6 +46,17 @@ def test_first_line_of_each_kind_can_stay(documents):
     assert [r["text"] for r in got] == ["a\nb", "c", ""]
 
 
+def test_few_single_lines_are_suspected_however_many_there_are(documents):
+    """With three times the lines that one filter of the allowed size is good for."""
+    texts = ["\n".join(["shared", *(f"{doc} {n}" for n in range(5000))]) for doc in range(80)]
+    docs = documents(texts).repartition(8)
+    found = [bytes(r["line"]) for r in line_dedup.suspected_lines(docs, filter_bits=1 << 19, min_chars=1).collect()]
+    assert found.count(b"shared") == 80
+    assert len(found) - 80 < 80 * 5000 / 6
+    got = sorted(line_dedup.drop_common_lines(docs, filter_bits=1 << 19).collect())
+    assert [(r["text"], r["n_lines"], r["n_dropped"]) for r in got] == without_common(texts, 10)
+
+
 def test_line_dedup_keeps_other_columns(documents):
     docs = documents([(None, "p\nq", None), (None, "p\nr", "s"), (1, "p", "s"), (1, "p", "s")]).withColumnRenamed("lang", "rewritten")
     got = line_dedup.drop_common_lines(docs, min_docs=4, filter_bits=1 << 20)
