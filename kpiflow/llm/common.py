@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,3 +65,10 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def text_blocks(batch: pd.DataFrame, text_col: str = "text", size: int = 1 << 21) -> Iterator[pd.DataFrame]:
+    """Rows of a batch in blocks of about ``size`` bytes of text; a longer text is a block of its own."""
+    ends = np.cumsum(batch[text_col].str.len().to_numpy(np.int64))
+    for _, rows in batch.groupby(ends // size, sort=False):
+        yield rows

@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import line_dedup, mixing, packing, quality_classifier, quality_rules, simhash, token_files, url_filter, vector_search
+from . import (
+    line_dedup,
+    mixing,
+    packing,
+    passage_dedup,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    source_audit,
+    target_resampling,
+    token_files,
+    url_filter,
+    vector_search,
+)
 from .common import read_table, stored
 from .tokens import tokenizer_json
 
@@ -74,3 +87,22 @@ def quality_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, exactly."""
     return vector_search.nearest(read_table(spark, tables_dir, "embeddings"), F.col("id") % 100 == 0)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's wording is from the others of its language, and the terms that set it apart."""
+    return source_audit.divergence(read_table(spark, tables_dir, "documents"), min_docs=3, top_terms=200)
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words before and removed, and a digest of what is left, without passages of 13 words from earlier documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    done = passage_dedup.drop_repeated_passages(docs, window=13)
+    return done.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the ``benchmark`` table's."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    drawn = target_resampling.resample(docs, target, percent=10, longest_run=1, buckets=10_000, min_words=20, seed=2024)
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
