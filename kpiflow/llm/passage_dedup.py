@@ -13,6 +13,9 @@ Only symbols are first exchanged between tasks, about one for three words;
 passages none of whose symbols stands in one document alone are then compared
 by themselves. Those few in which no symbol fits are compared in any case, so
 none is missed.
+
+The last symbol of all stands for a whole text. Copies of a text are found by it
+first and take no part in the rest, since all they hold is in the first of them.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ ENDLESS = 1 << 40
 #: Places are numbers below this; the bits above it tell texts under one id apart.
 PLACE_BITS = 40
 #: A row names documents that hold something: its hash, if other tasks must still be asked, and its places.
-FINDING = "open boolean, key long, check int, doc long, shared boolean, places binary"
+FINDING = "open boolean, shared boolean, key long, check int, doc long, places binary"
 
 
 def named(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -136,9 +139,9 @@ def _findings(key: np.ndarray, check: np.ndarray, doc: np.ndarray, place: np.nda
         heads, size = rows[starts], len(starts)
         ends = (8 * np.append(starts, len(rows))).astype(np.int32)
         places = pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(ends), pa.py_buffer(place[rows].astype("<i8"))])
-        columns = [pa.array(np.full(size, opens)), pa.array(key[heads].view(np.int64) if opens else doc[heads]), pa.array(check[heads])]
-        columns += [pa.array(doc[heads]), pa.array(shared[group[starts]] if opens else np.full(size, True)), places]
-        yield pa.RecordBatch.from_arrays(columns, ["open", "key", "check", "doc", "shared", "places"])
+        columns = [np.full(size, opens), shared[group[starts]] if opens else np.full(size, True)]
+        columns += [key[heads].view(np.int64) if opens else doc[heads], check[heads], doc[heads]]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), places], ["open", "shared", "key", "check", "doc", "places"])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
@@ -162,7 +165,7 @@ def _shared_symbols(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_passages(texts: DataFrame, window: int) -> DataFrame:
-    """``doc`` and ``found``: where passages begin that a document with a smaller id holds too.
+    """``doc`` and ``spans``: ranges of words that stand in passages of documents with smaller ids.
 
     ``texts`` has the places of shared symbols in ``found``.
     """
@@ -187,7 +190,20 @@ def _repeated_passages(texts: DataFrame, window: int) -> DataFrame:
 
     same = Window.partitionBy("open", "key", "check")
     asked = texts.mapInArrow(find, FINDING).withColumn("earlier", ~F.col("open") | (F.min("doc").over(same) < F.col("doc")))
-    return asked.where("earlier").groupBy("doc").agg(F.collect_list("places").alias("found"))
+    found = asked.where("earlier").groupBy("doc").agg(F.collect_list("places").alias("found"))
+
+    def spans(found: pd.Series) -> pd.Series:
+        return pd.Series([_spans(_places(f), window).tobytes() for f in found], dtype=object)
+
+    return found.select("doc", F.pandas_udf(spans, "binary")("found").alias("spans"))
+
+
+def _spans(places: np.ndarray, window: int) -> np.ndarray:
+    """First places and lengths of the ranges that passages of ``window`` words at these places cover."""
+    places = np.unique(places)
+    first = np.flatnonzero(np.append(True, np.diff(places) > window))
+    last = np.append(first[1:], len(places)) - 1
+    return np.stack([places[first], places[last] - places[first] + window], axis=1).astype("<i8")
 
 
 def _places(found: list[bytes] | None) -> np.ndarray:
@@ -212,25 +228,29 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
     text = F.coalesce(docs[text_col].cast("binary"), F.lit(b""))
     doc = F.coalesce(docs[id_col].cast("long"), F.shiftrightunsigned(F.xxhash64(text), 2).bitwiseOR(F.lit(1 << 62)))
     texts = docs.select(doc.alias("doc"), text.alias("text"))
-    symbols = stored(_shared_symbols(texts, window), "shared-symbols")
-    passages = stored(_repeated_passages(texts.join(symbols, "doc", "left"), window), "repeated-passages")
+    firsts = texts.groupBy(F.md5("text").alias("whole")).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last")
+    firsts = stored(firsts.select("whole", "first"), "first-copies")
+    several = texts.join(firsts, F.md5("text") == F.col("whole"), "left").where("first is null or first = doc").select("doc", "text")
+    symbols = stored(_shared_symbols(several, window), "shared-symbols")
+    passages = stored(_repeated_passages(several.join(symbols, "doc", "left"), window), "repeated-passages")
 
-    def rewrite(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+    def rewrite(texts: pd.Series, is_copy: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, places in zip(texts, found, strict=True):
-            text = bytes(text)
-            words, places = WORDS.findall(text), _places(places)
-            begins = places[places >> PLACE_BITS == _mark(text) >> PLACE_BITS] & ((1 << PLACE_BITS) - 1)
-            inside = np.zeros(len(words) + 1, np.int64)
-            np.add.at(inside, begins, 1)
-            np.add.at(inside, begins + window, -1)
-            kept = [words[n] for n in np.flatnonzero(np.cumsum(inside)[:-1] == 0)]
-            rows.append((b" ".join(kept).decode(), len(words), len(words) - len(kept)))
+        for text, copy, found in zip(texts, is_copy, spans, strict=True):
+            words = WORDS.findall(text)
+            kept = np.full(len(words), not copy or len(words) < window)
+            for first, n in np.frombuffer(found or b"", "<i8").reshape(-1, 2).tolist():
+                if first >> PLACE_BITS == _mark(text) >> PLACE_BITS:
+                    first &= (1 << PLACE_BITS) - 1
+                    kept[first : first + n] = False
+            rows.append((b" ".join(words[n] for n in np.flatnonzero(kept)).decode(), len(words), len(words) - int(kept.sum())))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
     result = T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    done, key = unused_name(docs, "rewritten"), unused_name(docs, "document")
-    joined = docs.withColumn(key, doc).join(passages.withColumnRenamed("doc", key), key, "left")
-    joined = joined.select(*(docs[c] for c in docs.columns), F.pandas_udf(rewrite, result)(text, passages["found"]).alias(done))
+    done, key, whole = (unused_name(docs, name) for name in ("rewritten", "document", "whole_text"))
+    joined = docs.withColumns({key: doc, whole: F.md5(text)}).join(firsts.withColumnRenamed("whole", whole), whole, "left")
+    joined = joined.join(passages.withColumnRenamed("doc", key), key, "left")
+    is_copy = F.coalesce(firsts["first"] < F.col(key), F.lit(False))
+    joined = joined.select(*(docs[c] for c in docs.columns), F.pandas_udf(rewrite, result)(text, is_copy, passages["spans"]).alias(done))
     kept = [F.col(f"{done}.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
     return joined.select(*kept, F.col(f"{done}.n_words").alias("n_words"), F.col(f"{done}.n_removed").alias("n_removed"))
