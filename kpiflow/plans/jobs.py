@@ -17,7 +17,7 @@ from kpiflow.config import ReportConfig
 from kpiflow.plans import campaigns, headline, insights, lifecycle, products, serving, tenure
 from kpiflow.sources.insight_documents import insight_slots
 from kpiflow.sources.report_files import CONFORMED_COLUMNS, conform_report_files, latest_report_snapshot, skipped_report_files
-from kpiflow.sources.sinks import family_path, read_family, write_family
+from kpiflow.sources.sinks import export_csv, family_path, read_family, write_family
 
 SERIES_PARTITIONS = ("grain", "metric", "market")
 CHANGE_COLUMNS = ["period", "market", "metric", "value", "previous", "diff_absolute", "diff_percentage"]
@@ -30,7 +30,7 @@ def _write(df: DataFrame, root: str, family: str, run_date: dt.date, partitions=
     """Write a report family; with ``csv`` also export it as CSV files with a header."""
     write_family(df, root, family, run_date, partitions)
     if csv:
-        write_family(df, f"{root.rstrip('/')}/{CSV_EXPORT_DIR}", family, run_date, partitions, fmt="csv")
+        export_csv(df, f"{root.rstrip('/')}/{CSV_EXPORT_DIR}", family, run_date, partitions)
 
 
 def _publish(

@@ -1,10 +1,12 @@
 """Report tables on shared storage.
 
 Every report family is a table partitioned by ``run_date`` (plus ``grain``,
-``metric`` and ``market`` where the family is a series). Writing a run date
-replaces all that an earlier run wrote for it and leaves other dates alone: a
-failed or repeated run never leaves duplicates. Tables are read back by later stages, which also cuts the lineage
-between stages of a long nightly run.
+``metric`` and ``market`` where the family is a series). Each write goes to a
+folder of its own. Once it is complete, one small file in the family's ``_current``
+folder names it as the current one for its run dates. So a write replaces all
+that earlier ones had for these dates, leaves other dates alone, and changes
+nothing for readers if it fails halfway. Replaced folders stay until the
+deployment's own retention removes them.
 
 The root folder comes from the session: ``spark.kpiflow.outputDir`` if set,
 else ``<spark.checkpoint.dir>/kpiflow``, else the SQL warehouse folder. None of
@@ -14,11 +16,21 @@ these is a machine-local temporary folder on a cluster.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 OUTPUT_DIR_KEY = "spark.kpiflow.outputDir"
+#: Folder of a family's list of writes, and the name that the folder of each write begins with.
+CURRENT, WRITE = "_current", "write"
+CURRENT_SCHEMA = f"run_date date, {WRITE} string, written_at long, columns string"
+#: Keys that rows are sorted by, in this order, as far as a family has them.
+SERIES_KEYS = ("period", "metric", "tenure_band", "game_category", "campaign_id", "device", "date")
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -48,33 +60,62 @@ def write_family(
     family: str,
     run_date: dt.date,
     partition_cols: tuple[str, ...] = ("market",),
-    fmt: str = "parquet",
 ) -> str:
-    """Write ``df`` as report family ``family`` for ``run_date``.
+    """Publish ``df`` as report family ``family`` for ``run_date``."""
+    return write_run_dates(df.withColumn("run_date", F.lit(run_date)), root, family, [run_date], partition_cols)
 
-    Replaces everything an earlier run wrote for this run date, so that markets
-    which are gone leave no rows behind. Rows are sorted within each file by the
-    partition keys, then by date where the family is a series. CSV output carries
-    a header, as report consumers expect.
+
+def write_run_dates(df: DataFrame, root: str, family: str, run_dates: list[dt.date], partition_cols: tuple[str, ...] = ("market",)) -> str:
+    """Publish ``df``, which has a column ``run_date``, for all of ``run_dates`` at once.
+
+    A run date without rows becomes empty. Rows are sorted within each file by the
+    partition keys, then by the other keys, then by date where the family is a series.
     """
-    path = family_path(root, family)
-    order = [*partition_cols, *(c for c in ("date", "period", "metric") if c in df.columns and c not in partition_cols)]
-    out = df.repartition(*partition_cols) if partition_cols else df
-    writer = (out.sortWithinPartitions(*order) if order else out).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer = writer.partitionBy(*partition_cols) if partition_cols else writer
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.format(fmt).save(f"{path}/run_date={run_date.isoformat()}")
+    path, write = family_path(root, family), uuid.uuid4().hex
+    partitions = ("run_date", *partition_cols)
+    _sorted(df, partitions).write.partitionBy(*partitions).parquet(f"{path}/{WRITE}={write}")
+    named = df.sparkSession.createDataFrame([(d, write, time.time_ns(), df.schema.json()) for d in run_dates], CURRENT_SCHEMA)
+    named.coalesce(1).write.mode("append").parquet(f"{path}/{CURRENT}")
     return path
 
 
-def read_family(spark: SparkSession, root: str, family: str, run_date: dt.date | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read a written family back; a literal ``run_date`` prunes to that run's partitions."""
-    reader = spark.read.option("basePath", family_path(root, family))
-    df = reader.option("header", True).csv(family_path(root, family)) if fmt == "csv" else reader.format(fmt).load(family_path(root, family))
-    if run_date is not None:
-        df = df.where(F.col("run_date") == F.lit(run_date))
-    return df
+def export_csv(df: DataFrame, root: str, family: str, run_date: dt.date, partition_cols: tuple[str, ...] = ("market",)) -> None:
+    """Export ``df`` as CSV files with a header, always in the same folder, for consumers that read files."""
+    writer = _sorted(df, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static").option("header", True)
+    writer.partitionBy(*partition_cols).csv(f"{family_path(root, family)}/run_date={run_date.isoformat()}")
+
+
+def _sorted(df: DataFrame, partition_cols: tuple[str, ...]) -> DataFrame:
+    keys = [c for c in SERIES_KEYS if c in df.columns and c not in partition_cols]
+    return df.repartition(*partition_cols).sortWithinPartitions(*partition_cols, *keys)
+
+
+def read_family(spark: SparkSession, root: str, family: str, run_date: dt.date | None = None) -> DataFrame:
+    """The current rows of a family, of one run date or of all.
+
+    For one run date, only its folder is opened. A run date never written has no
+    rows. A folder without a list of writes is read as a plain partitioned table.
+    """
+    path = family_path(root, family)
+    try:
+        named = spark.read.schema(CURRENT_SCHEMA).parquet(f"{path}/{CURRENT}")
+    except AnalysisException:
+        rows = spark.read.parquet(path)
+        return rows if run_date is None else rows.where(F.col("run_date") == F.lit(run_date))
+    current = named.groupBy("run_date").agg(F.max_by(F.struct(WRITE, "columns"), "written_at").alias("last"), F.max("written_at").alias("written_at"))
+    found = {r["run_date"]: r["last"] for r in current.orderBy("written_at").collect()}  # a row for each run date
+    schema = T.StructType.fromJson(json.loads(found.get(run_date, list(found.values())[-1])["columns"]))
+    if run_date is None:
+        folders = [f"{last[WRITE]}/{day}" for day, last in found.items()]
+        rows = spark.read.schema(schema.add(WRITE, "string")).option("basePath", path).parquet(path)
+        return rows.where(F.concat_ws("/", WRITE, F.col("run_date").cast("string")).isin(folders)).drop(WRITE)
+    if run_date in found:
+        folder = f"{path}/{WRITE}={found[run_date][WRITE]}"
+        try:
+            return spark.read.schema(schema).option("basePath", folder).parquet(f"{folder}/run_date={run_date}")
+        except AnalysisException:  # written without rows, so there is no folder
+            pass
+    return spark.createDataFrame([], schema)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def test_report_jobs_replace_their_run_date(spark, sf0001, fresh_root, job, summ
     second = getattr(runs, job)(spark, sf0001).count()
     assert first == second == read_family(spark, fresh_root, summary, run).count()
     assert read_family(spark, fresh_root, series, run).count() == series_rows > 0
-    folder = os.path.join(fresh_root, series, "run_date=2025-10-21")
+    folder = glob.glob(os.path.join(fresh_root, series, "write=*", "run_date=2025-10-21"))[0]
     first_level = {name.split("=")[0] for name in os.listdir(folder) if "=" in name}
     assert first_level <= series_keys and first_level
 

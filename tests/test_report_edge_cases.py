@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from kpiflow import runs
 from kpiflow.config import ReportConfig
@@ -35,6 +36,27 @@ def test_rerun_leaves_no_rows_of_markets_that_are_gone(spark, tmp_path):
         write_family(part, str(tmp_path), "family", date)
     assert [r["market"] for r in read_family(spark, str(tmp_path), "family", day).collect()] == ["AE"]
     assert read_family(spark, str(tmp_path), "family", other).count() == 2
+    assert sorted((str(r["run_date"]), r["market"]) for r in read_family(spark, str(tmp_path), "family").collect()) == [
+        ("2025-01-01", "AE"), ("2025-01-01", "BH"), ("2025-01-02", "AE")
+    ]
+
+
+def test_failed_write_leaves_the_last_report_readable(spark, tmp_path):
+    day, rows = dt.date(2025, 1, 2), spark.createDataFrame([("AE", 1), ("BH", 0)], "market string, value int")
+    write_family(rows, str(tmp_path), "family", day)
+    breaks_halfway = rows.withColumn("value", F.when(F.col("value") == 0, F.raise_error("made to fail")).otherwise(7).cast("int"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_family(breaks_halfway, str(tmp_path), "family", day)
+    assert {r["market"]: r["value"] for r in read_family(spark, str(tmp_path), "family", day).collect()} == {"AE": 1, "BH": 0}
+
+
+def test_a_run_date_may_have_no_rows(spark, tmp_path):
+    day, rows = dt.date(2025, 1, 2), spark.createDataFrame([("AE", 1)], "market string, value int")
+    write_family(rows, str(tmp_path), "family", day)
+    write_family(rows.limit(0), str(tmp_path), "family", day)
+    empty = read_family(spark, str(tmp_path), "family", day)
+    assert empty.count() == 0 and empty.columns == ["market", "value", "run_date"]
+    assert read_family(spark, str(tmp_path), "family").count() == 0
 
 
 def test_cards_keep_the_markets_own_change_row(spark):
