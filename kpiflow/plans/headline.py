@@ -93,45 +93,52 @@ def period_totals(spark: SparkSession, activity: DataFrame, players: DataFrame,
 def period_kpis(
     spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, compat: bool = False, totals: DataFrame | None = None
 ) -> DataFrame:
+    t = totals if totals is not None else period_totals(spark, activity, players, cfg)
+    return kpis_of(t, ["period", "market"], compat)
+
+
+def kpis_of(t: DataFrame, keys: list[str], compat: bool = False) -> DataFrame:
     """DEPs, STAKE, GGR, NGR (unrounded) and Margin per period and market.
 
     ``compat=True`` reproduces the historical report, where NGR of every market
     but ``ALL`` summed GGR in all periods except MTD.
     """
-    t = totals if totals is not None else period_totals(spark, activity, players, cfg)
     ngr = F.col("ngr")
     if compat:
         ngr = F.when((F.col("market") != "ALL") & (F.col("period") != "MTD"), F.col("ggr")).otherwise(ngr)
     wide = t.select(
-        "period",
-        "market",
+        *keys,
         "deposits",
         "stake",
         "ggr",
         ngr.alias("ngr"),
         margin(F.col("ggr"), F.col("stake"), 1).alias("margin"),
     )
-    return to_long(wide, ["period", "market"], KPI_LABELS)
+    return to_long(wide, keys, KPI_LABELS)
 
 
 def period_retention(
     spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, compat: bool = False, totals: DataFrame | None = None
 ) -> DataFrame:
+    t = totals if totals is not None else period_totals(spark, activity, players, cfg)
+    return retention_of(t, ["period", "market"], cfg.countries if compat else ())
+
+
+def retention_of(t: DataFrame, keys: list[str], by_rows: tuple[str, ...] = ()) -> DataFrame:
     """Distinct RMPs and FTDs per period and market, and Retention.
 
     Retention = (RMPs - FTDs) / previous span's RMPs x 100, rounded half away
-    from zero to 2 digits, 0 without previous players. ``compat=True`` counts
-    flagged rows instead of players for the report countries, as the
-    historical report did.
+    from zero to 2 digits, 0 without previous players. Markets in ``by_rows`` count
+    flagged rows instead of players, as the historical report did for its countries.
     """
-    t = totals if totals is not None else period_totals(spark, activity, players, cfg)
-    rows_based = F.col("market").isin(*cfg.countries) if compat else F.lit(False)
-    rmps = F.when(rows_based, F.col("rmp_rows")).otherwise(F.col("rmps")).cast("double")
-    ftds = F.when(rows_based, F.col("ftd_rows")).otherwise(F.col("ftds")).cast("double")
-    prev = F.when(rows_based, F.col("prev_rmp_rows")).otherwise(F.col("prev_rmps")).cast("double")
+    def counted(players: str, rows: str):
+        n = F.when(F.col("market").isin(*by_rows), F.col(rows)).otherwise(F.col(players)) if by_rows else F.col(players)
+        return n.cast("double")
+
+    rmps, ftds, prev = counted("rmps", "rmp_rows"), counted("ftds", "ftd_rows"), counted("prev_rmps", "prev_rmp_rows")
     retention = F.coalesce(round_half_up(F.try_divide(rmps - ftds, prev) * 100.0, 2), F.lit(0.0))
-    wide = t.select("period", "market", rmps.alias("rmps"), ftds.alias("ftds"), retention.alias("retention"))
-    return to_long(wide, ["period", "market"], {"rmps": "RMPs", "ftds": "FTDs", "retention": "Retention"})
+    wide = t.select(*keys, rmps.alias("rmps"), ftds.alias("ftds"), retention.alias("retention"))
+    return to_long(wide, keys, {"rmps": "RMPs", "ftds": "FTDs", "retention": "Retention"})
 
 
 def market_target_shares(
@@ -174,14 +181,21 @@ def summary_targets(
     return materialize(with_targets(kpis.unionByName(retention), shares, cfg))
 
 
-def with_targets(rows: DataFrame, shares: DataFrame, cfg: ReportConfig) -> DataFrame:
+def with_targets(rows: DataFrame, shares: DataFrame, cfg: ReportConfig, as_of: str | None = None) -> DataFrame:
+    """Rows with their target and the variance to it.
+
+    With ``as_of``, rows and shares have a column of that name with their report
+    date, instead of that of ``cfg``. Shares are few: one for each date and market.
+    """
+    own = [as_of] if as_of else []
+    month_days = F.day(as_of).cast("double") if as_of else F.lit(float(cfg.as_of.day))
     days = (
         F.when(F.col("period") == "Yesterday", 1.0)
         .when(F.col("period") == "7 days", 7.0)
         .when(F.col("period") == "30 days", 30.0)
-        .when(F.col("period") == "MTD", float(cfg.as_of.day))
+        .when(F.col("period") == "MTD", month_days)
     )
-    j = rows.join(F.broadcast(shares), "market", "left")
+    j = rows.join(F.broadcast(shares), [*own, "market"], "left")
     def share_for(col: str):
         return F.when(F.col("market") == "ALL", F.lit(1.0)).otherwise(F.col(col))
     target = F.lit(0.0)
@@ -193,7 +207,7 @@ def with_targets(rows: DataFrame, shares: DataFrame, cfg: ReportConfig) -> DataF
     for metric, fixed in cfg.fixed_targets.items():
         expr = expr.when(F.col("metric") == metric, F.lit(fixed))
     target = expr.otherwise(target)
-    out = j.select("period", "market", "metric", "value", target.cast("double").alias("target"))
+    out = j.select(*own, "period", "market", "metric", "value", target.cast("double").alias("target"))
     return out.select("*", *diff_columns(F.col("value"), F.col("target")))
 
 

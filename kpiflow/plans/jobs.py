@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiflow.config import ReportConfig
-from kpiflow.plans import campaigns, headline, insights, lifecycle, products, serving, tenure
+from kpiflow.plans import backfill, campaigns, headline, insights, lapse, lifecycle, payback, products, serving, tenure
 from kpiflow.sources.insight_documents import insight_slots
 from kpiflow.sources.report_files import CONFORMED_COLUMNS, conform_report_files, latest_report_snapshot, skipped_report_files
-from kpiflow.sources.sinks import export_csv, family_path, read_family, write_family
+from kpiflow.sources.sinks import export_csv, family_path, materialize, read_family, write_family, write_run_dates
 
 SERIES_PARTITIONS = ("grain", "metric", "market")
 CHANGE_COLUMNS = ["period", "market", "metric", "value", "previous", "diff_absolute", "diff_percentage"]
@@ -71,6 +71,28 @@ def main_report_job(spark: SparkSession, activity: DataFrame, players: DataFrame
     return _publish(spark, changes, root, "summary-differences", run, ("market",), CHANGE_COLUMNS, cfg.csv_exports)
 
 
+def report_backfill_job(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, start: dt.date, end: dt.date, root: str) -> DataFrame:
+    """Publish the period figures against their targets for every day from ``start`` to ``end`` anew."""
+    rows = materialize(backfill.targets_by_day(spark, activity, players, cfg, start, end))
+    days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
+    write_run_dates(rows.withColumnRenamed("as_of", "run_date"), root, "summary-targets", days)
+    return rows
+
+
+def acquisition_payback_job(
+    spark: SparkSession, players: DataFrame, activity: DataFrame, costs: DataFrame, cfg: ReportConfig, first_month: dt.date, root: str
+) -> DataFrame:
+    """Publish the payback of acquisition costs per cohort, market and age."""
+    rows = payback.acquisition_payback(players, activity, costs, cfg, first_month)
+    return _publish(spark, rows, root, "acquisition-payback", cfg.as_of, ("market",), rows.columns)
+
+
+def lapse_risk_job(spark: SparkSession, activity: DataFrame, tenure_rows: DataFrame, as_of: dt.date, root: str) -> DataFrame:
+    """Publish each active player's risk to stop playing, as of one day."""
+    rows = lapse.lapse_risk(spark, activity, tenure_rows, as_of)
+    return _publish(spark, rows, root, "lapse-risk", as_of, (), rows.columns)
+
+
 def tenure_report_job(spark: SparkSession, activity: DataFrame, players: DataFrame, tenure_rows: DataFrame, cfg: ReportConfig, root: str) -> DataFrame:
     """Tenure report: band series (with retention) and the summary-groups table."""
     run = cfg.as_of

@@ -447,6 +447,32 @@ def main_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.main_report_job(spark, a, p, cfg, _root(spark))
 
 
+def report_backfill_job(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2024, 10, 1), end: dt.date = HISTORY_END) -> DataFrame:
+    """Rebuild the period figures against their targets for every day from ``start`` to ``end``.
+
+    For use after corrections, or to follow the rolling figures over time. Each
+    day's run is published as if it had run that day on today's data.
+    """
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    return jobs.report_backfill_job(spark, a, p, cfg, start, end, _root(spark))
+
+
+def acquisition_payback_job(spark: SparkSession, tables_dir: str, first_month: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """How fast each month's new players pay back their acquisition cost, per market."""
+    players = read_table(spark, tables_dir, "players", ["party_id", "country", "brand_id", "reg_date"])
+    activity = read_table(spark, tables_dir, "player_activity", ["activity_date", "party_id", "total_ngr"])
+    costs = read_table(spark, tables_dir, "acquisition_costs")
+    return jobs.acquisition_payback_job(spark, players, activity, costs, resolve_config(spark, tables_dir), first_month, _root(spark))
+
+
+def lapse_risk_job(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 9, 21)) -> DataFrame:
+    """Score active players by their risk to stop playing, for retention campaigns.
+
+    The real outcome stands beside the score once 30 more days are on file.
+    """
+    return jobs.lapse_risk_job(spark, load_activity(spark, tables_dir), load_tenure(spark, tables_dir), as_of, _root(spark))
+
+
 def tenure_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     a, p, cfg = _headline_inputs(spark, tables_dir)
     return jobs.tenure_report_job(spark, a, p, load_tenure(spark, tables_dir), cfg, _root(spark))
