@@ -49,12 +49,14 @@ FIXED_TARGETS = {"Retention": 80.0, "Margin": 5.0}
 class ReportConfig:
     """Parameters of one report run.
 
-    ``as_of`` is the report anchor ("yesterday"); ``None`` means the latest
-    activity date found in the data. ``series_start`` bounds the daily series,
+    ``as_of`` is the report anchor ("yesterday"); left open, a run takes it from
+    the session or the end of the history. Unless it is ``as_of_given``, comparisons
+    of tenure bands, products and lifecycle counts end at the latest date they have. ``series_start`` bounds the daily series,
     ``lifecycle_start`` the monthly lifecycle counts.
     """
 
     as_of: dt.date | None = None
+    as_of_given: bool = True
     series_start: dt.date = dt.date(2024, 10, 1)
     lifecycle_start: dt.date = dt.date(2025, 1, 1)
     countries: tuple[str, ...] = REPORT_COUNTRIES

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kpiflow.config import ReportConfig
+
 SIDES = ("current", "previous", "before")
 
 CALENDAR_SCHEMA = T.StructType(
@@ -88,6 +90,11 @@ def span_bounds(spans, sides=SIDES) -> tuple[dt.date, dt.date]:
     return min(s[2] for s in chosen), max(s[3] for s in chosen)
 
 
+def anchor_date(series: DataFrame, cfg: ReportConfig) -> dt.date:
+    """The day at which a comparison of ``series`` ends: the latest it has, unless the report date was given."""
+    return cfg.as_of if cfg.as_of_given else series.agg(F.max("date")).first()[0] or cfg.as_of
+
+
 def join_periods(
     df: DataFrame,
     spark: SparkSession,
@@ -109,10 +116,3 @@ def join_periods(
         F.broadcast(cal), (d >= F.col("span_start")) & (d <= F.col("span_end")), "inner"
     )
     return joined.drop("span_start", "span_end")
-
-
-def period_spine(spark: SparkSession, markets: tuple[str, ...]) -> DataFrame:
-    """Every (period, market) pair for the given markets: the rows that must exist."""
-    from kpiflow.config import PERIODS
-
-    return spark.createDataFrame([(p, m) for p in PERIODS for m in markets], "period string, market string")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kpiflow.config import ReportConfig
 from kpiflow.plans import backfill, campaigns, headline, insights, lapse, lifecycle, payback, products, serving, tenure
 from kpiflow.sources.insight_documents import insight_slots
-from kpiflow.sources.report_files import CONFORMED_COLUMNS, conform_report_files, latest_report_snapshot, skipped_report_files
+from kpiflow.sources.report_files import CONFORMED_COLUMNS, conform_report_files, latest_report_snapshot, report_file_facts, skipped_report_files
 from kpiflow.sources.sinks import export_csv, family_path, materialize, read_family, write_family, write_run_dates
 
 SERIES_PARTITIONS = ("grain", "metric", "market")
@@ -177,8 +177,9 @@ def insights_job(spark: SparkSession, report_lines: DataFrame, cfg: ReportConfig
     ``skipped-report-files`` table of the run.
     """
     run = cfg.as_of
-    write_family(skipped_report_files(report_lines), root, "skipped-report-files", run, ())
-    write_family(latest_report_snapshot(conform_report_files(report_lines), run).select(*CONFORMED_COLUMNS), root, "report-snapshot", run, ("family",))
+    files = report_file_facts(report_lines)
+    write_family(skipped_report_files(report_lines, files), root, "skipped-report-files", run, ())
+    write_family(latest_report_snapshot(report_lines, run, files).select(*CONFORMED_COLUMNS), root, "report-snapshot", run, ("family",))
     latest = read_family(spark, root, "report-snapshot", run)
     changes = latest.where(F.col("family") == "summary-differences").select(*CHANGE_COLUMNS)
     tenure_changes = latest.where(F.col("family") == "summary-groups").select(
@@ -191,8 +192,11 @@ def insights_job(spark: SparkSession, report_lines: DataFrame, cfg: ReportConfig
     return back.select("market", "period", F.col("slot").cast("int"), "metric", "title", "text")
 
 
-def conformed_report_rows(report_lines: DataFrame) -> DataFrame:
-    return conform_report_files(report_lines).select(*CONFORMED_COLUMNS)
+def conformed_report_rows(report_lines: DataFrame, run_date: dt.date, root: str) -> DataFrame:
+    """The typed rows of all report files; files without any are listed in ``skipped-report-files``."""
+    files = report_file_facts(report_lines)
+    write_family(skipped_report_files(report_lines, files), root, "skipped-report-files", run_date, ())
+    return conform_report_files(report_lines, files).select(*CONFORMED_COLUMNS)
 
 
 def dashboard_tables_job(

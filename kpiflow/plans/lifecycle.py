@@ -16,7 +16,7 @@ from kpiflow.config import ReportConfig
 from kpiflow.operators.compare import compare_periods
 from kpiflow.operators.markets import with_markets
 from kpiflow.operators.measures import flag_set
-from kpiflow.operators.periods import month_lag_spans, period_spans
+from kpiflow.operators.periods import anchor_date, month_lag_spans, period_spans
 from kpiflow.sources.tables import scan_activity_window
 
 LIFECYCLE_METRICS = {"has_ftd": "FTDs", "has_retained": "RETAINED", "has_reactivated": "REACTIVATED"}
@@ -51,9 +51,9 @@ def lifecycle_monthly(
     return counts.unpivot(["date", "market"], list(LIFECYCLE_METRICS.values()), "metric", "value")
 
 
-def latest_month(cfg: ReportConfig) -> dt.date:
-    """Month start of the anchor: the latest month of the monthly table."""
-    return cfg.as_of.replace(day=1)
+def latest_month(monthly: DataFrame, cfg: ReportConfig) -> dt.date:
+    """The latest month of the monthly table, or that of a given report date."""
+    return anchor_date(monthly, cfg).replace(day=1)
 
 
 def lifecycle_period_changes(spark: SparkSession, monthly: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -62,7 +62,7 @@ def lifecycle_period_changes(spark: SparkSession, monthly: DataFrame, cfg: Repor
     This keeps the historical report's reading: ``Yesterday`` and ``7 days``
     rarely have a previous value and ``MTD`` equals month over month.
     """
-    spans = period_spans(latest_month(cfg))
+    spans = period_spans(latest_month(monthly, cfg))
     out = compare_periods(monthly, spark, spans, ["market"], how="full")
     return out.select("period", "market", "metric", "value", "previous", "diff_absolute", "diff_percentage")
 
@@ -70,6 +70,6 @@ def lifecycle_period_changes(spark: SparkSession, monthly: DataFrame, cfg: Repor
 def lifecycle_month_over_month(spark: SparkSession, monthly: DataFrame, cfg: ReportConfig, lags=None) -> DataFrame:
     """The latest month (even if partial) against 1 and 3 calendar months earlier."""
     lags = lags or {"MoM": 1, "3MoM": 3}
-    spans = month_lag_spans(latest_month(cfg), lags)
+    spans = month_lag_spans(latest_month(monthly, cfg), lags)
     out = compare_periods(monthly, spark, spans, ["market"], how="full")
     return out.select("period", "market", "metric", "value", "previous", "diff_absolute", "diff_percentage")

@@ -37,10 +37,15 @@ class Sources:
 
 
 def source_state(src: Sources) -> str:
-    """Changes when the activity table is another one or has got new rows."""
+    """Changes when one of the source tables is another one or has other rows.
+
+    The activity table only grows, so its row count and latest load stand for its rows.
+    """
     files = src.activity.select(F.input_file_name().alias("f"), "loaded_at")
-    row = files.agg(F.min("f"), F.max("f"), F.count("*"), F.max("loaded_at")).first()
-    return "|".join(map(str, row))
+    found = [*files.agg(F.min("f"), F.max("f"), F.count("*"), F.max("loaded_at")).first()]
+    for table in (src.players, src.tenure, src.links, src.campaigns, src.costs):
+        found += table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+    return "|".join(map(str, found))
 
 
 def open_attempt(spark: SparkSession, root: str, run_date: dt.date, state: str) -> tuple[int, set[str]]:

@@ -17,7 +17,7 @@ from kpiflow.functions.numeric import margin, round_half_even
 from kpiflow.operators.compare import compare_periods
 from kpiflow.operators.markets import with_markets
 from kpiflow.operators.measures import market_totals, player_days
-from kpiflow.operators.periods import period_spans
+from kpiflow.operators.periods import anchor_date, period_spans
 from kpiflow.operators.reshape import to_long
 from kpiflow.operators.rollup import rollup_sums
 from kpiflow.sources.sinks import materialize
@@ -63,5 +63,5 @@ def product_rollup_series(daily_wide: DataFrame, cfg: ReportConfig) -> DataFrame
 def product_period_changes(spark: SparkSession, daily_wide: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Period comparison of GGR and RMPs per market and category."""
     series = to_long(daily_wide, ["date", *PRODUCT_KEYS], {"GGR": "GGR", "RMPs": "RMPs"})
-    out = compare_periods(series, spark, period_spans(cfg.as_of), PRODUCT_KEYS, how="full")
+    out = compare_periods(series, spark, period_spans(anchor_date(daily_wide, cfg)), PRODUCT_KEYS, how="full")
     return out.select("period", "market", "metric", "game_category", "value", "previous", "diff_absolute", "diff_percentage")

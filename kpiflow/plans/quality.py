@@ -64,7 +64,7 @@ def activity_load_checks(activity: DataFrame, players: DataFrame) -> DataFrame:
 
 def known_at(activity: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Activity rows a run could see at ``cutoff`` (loaded at or before it)."""
-    return activity.where(F.col("loaded_at") <= F.lit(cutoff))
+    return activity.where(F.col("loaded_at") <= F.lit(str(cutoff)).cast("timestamp_ntz"))  # loaded_at has no time zone
 
 
 def kpis_as_known_at(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, cutoff: dt.datetime | None = None) -> DataFrame:

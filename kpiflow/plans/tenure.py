@@ -18,7 +18,7 @@ from kpiflow.functions.numeric import margin, round_half_even
 from kpiflow.operators.compare import compare_periods
 from kpiflow.operators.markets import with_markets
 from kpiflow.operators.measures import MONEY_COLUMNS, market_totals, player_days
-from kpiflow.operators.periods import period_spans
+from kpiflow.operators.periods import anchor_date, period_spans
 from kpiflow.operators.reshape import to_long
 from kpiflow.operators.rollup import rollup_sums, with_buckets
 from kpiflow.operators.tenure import tenure_multiplicity
@@ -134,6 +134,6 @@ def tenure_period_changes(spark: SparkSession, daily_wide: DataFrame, cfg: Repor
     """Period comparison of band KPIs and daily retention (Margin and Retention are summed)."""
     kpis = to_long(daily_wide, ["date", *BAND_KEYS], {m: m for m in ("DEPs", "RMPs", "NGR", "STAKE", "Margin")})
     series = kpis.unionByName(tenure_daily_retention(daily_wide))
-    spans = period_spans(cfg.as_of)
+    spans = period_spans(anchor_date(daily_wide, cfg))
     out = compare_periods(series, spark, spans, BAND_KEYS, how="full")
     return out.select("period", "market", "tenure_band", "metric", "value", "previous", "diff_absolute", "diff_percentage")

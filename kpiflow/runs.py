@@ -64,7 +64,7 @@ def resolve_config(spark: SparkSession, tables_dir: str, cfg: ReportConfig | Non
         cfg = replace(ReportConfig(), csv_exports=csv)
     if cfg.as_of is None:
         named = spark.conf.get(AS_OF_KEY, None)
-        cfg = cfg.with_as_of(dt.date.fromisoformat(named) if named else HISTORY_END)
+        cfg = replace(cfg, as_of=dt.date.fromisoformat(named) if named else HISTORY_END, as_of_given=bool(named))
     return cfg
 
 
@@ -214,12 +214,12 @@ def lifecycle_monthly_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lifecycle_period_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     a, p, cfg = _headline_inputs(spark, tables_dir)
-    return lifecycle.lifecycle_period_changes(spark, lifecycle.lifecycle_monthly(a, p, cfg), cfg)
+    return lifecycle.lifecycle_period_changes(spark, materialize(lifecycle.lifecycle_monthly(a, p, cfg)), cfg)
 
 
 def lifecycle_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     a, p, cfg = _headline_inputs(spark, tables_dir)
-    return lifecycle.lifecycle_month_over_month(spark, lifecycle.lifecycle_monthly(a, p, cfg), cfg)
+    return lifecycle.lifecycle_month_over_month(spark, materialize(lifecycle.lifecycle_monthly(a, p, cfg)), cfg)
 
 
 # ---- campaign report -----------------------------------------------------
@@ -387,14 +387,13 @@ def market_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.conformed_report_rows(read_table(spark, tables_dir, "report_lines"))
+    return jobs.conformed_report_rows(read_table(spark, tables_dir, "report_lines"), resolve_config(spark, tables_dir).as_of, _root(spark))
 
 
 def latest_report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from kpiflow.sources.report_files import CONFORMED_COLUMNS, conform_report_files as conform
-    from kpiflow.sources.report_files import latest_report_snapshot as latest
+    from kpiflow.sources.report_files import CONFORMED_COLUMNS, latest_report_snapshot as latest
 
-    return latest(conform(read_table(spark, tables_dir, "report_lines"))).select(*CONFORMED_COLUMNS)
+    return latest(read_table(spark, tables_dir, "report_lines")).select(*CONFORMED_COLUMNS)
 
 
 def report_file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ header. Files differ in encoding (UTF-8 or Latin-1), header spelling, column
 order and labels, so each file is decoded and aligned on its own header, all
 in one distributed plan:
 
-1. per file, decide the encoding (UTF-8 when every line is valid UTF-8);
-2. join every data line to its file's header (an equi-join on the path);
+1. per file, find the encoding (UTF-8 when every line is valid UTF-8) and the header;
+2. join every data line to its file's facts (an equi-join on the path);
 3. locate each canonical column through its header aliases and type it.
 
 Nothing is read file by file on the driver.
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiflow.functions.numeric import as_double
+from kpiflow.sources.sinks import materialize
 
 # Header aliases of each canonical column, matched after trimming and lower-casing.
 HEADER_ALIASES = {
@@ -42,7 +43,7 @@ HEADER_ALIASES = {
     ),
 }
 NUMERIC_COLUMNS = ("value", "previous", "target", "diff_absolute", "diff_percentage")
-TEXT_COLUMNS = ("market", "period", "metric", "tenure_band")
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # One field of a CSV line after its comma: quoted (with doubled quotes inside) or plain.
 FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 # File names look like <run date>_<family>-<market>-<n>.csv.
@@ -85,7 +86,12 @@ def canonical_market(c: Column) -> Column:
 def canonical_metric(c: Column) -> Column:
     t = F.trim(c)
     low = F.lower(t)
-    return F.when(low.isin("deposits", "deps", "deposit"), F.lit("DEPs")).when(low == "stake", F.lit("STAKE")).otherwise(t)
+    return F.when(low.isin("deposits", "deps"), F.lit("DEPs")).when(low == "stake", F.lit("STAKE")).otherwise(t)
+
+
+def _number(text: Column) -> Column:
+    """The number that a text is, else null. A cast alone would also take a type letter, as in ``1d``."""
+    return F.when(text.rlike(NUMBER_PATTERN), as_double(text.try_cast("double")))
 
 
 def _blank_to_null(c: Column) -> Column:
@@ -93,12 +99,26 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(t != "", t)
 
 
-def decoded_lines(lines: DataFrame) -> DataFrame:
-    """``file_path, modified_at, line_no, line``: text decoded per file (UTF-8, else Latin-1)."""
-    enc = lines.groupBy("file_path").agg(F.min(F.is_valid_utf8(F.col("raw")).cast("int")).alias("_utf8"))
-    j = lines.join(enc, "file_path")
-    text = F.when(F.col("_utf8") == 1, F.decode(F.col("raw"), "UTF-8")).otherwise(F.decode(F.col("raw"), "ISO-8859-1"))
-    return j.select("file_path", "modified_at", "line_no", F.regexp_replace(text, "[\r\n]+$", "").alias("line"))
+def _decoded(raw: Column, is_utf8: Column) -> Column:
+    """A line's text, in Latin-1 unless its file is UTF-8, without its end of line."""
+    text = F.when(is_utf8, F.decode(raw, "UTF-8")).otherwise(F.decode(raw, "ISO-8859-1"))
+    return F.regexp_replace(text, "[\r\n]+$", "")
+
+
+def report_file_facts(lines: DataFrame) -> DataFrame:
+    """A row for each file: whether it is UTF-8, its header line, and how many lines with data it has.
+
+    Found in one pass over the lines and stored, so that parsing the rows and
+    listing skipped files don't read the lines again for it.
+    """
+    has_data = (F.col("line_no") > 0) & (F.trim(_decoded(F.col("raw"), F.lit(False))) != "")
+    facts = lines.groupBy("file_path").agg(
+        F.max("modified_at").alias("modified_at"),
+        F.bool_and(F.is_valid_utf8("raw")).alias("is_utf8"),
+        F.max(F.when(F.col("line_no") == 0, F.col("raw"))).alias("header"),
+        F.count(F.when(has_data, 1)).alias("data_lines"),
+    )
+    return materialize(facts.withColumn("header", _decoded(F.col("header"), F.col("is_utf8"))))
 
 
 def file_name_parts(path: Column) -> list[Column]:
@@ -126,32 +146,32 @@ def _fields(df: DataFrame, line: str, out: str) -> DataFrame:
     return df.withColumn(out, plain)
 
 
-def header_positions(decoded: DataFrame) -> DataFrame:
+def header_positions(files: DataFrame) -> DataFrame:
     """``file_path`` and ``pos_<column>``: 1-based field of each canonical column, null if absent.
 
     Computed once per file from its header line, so data lines only index
     into their fields.
     """
-    headers = _fields(decoded.where(F.col("line_no") == 0), "line", "_h").select(
-        "file_path", F.transform("_h", lambda h: F.lower(F.trim(h))).alias("header")
+    headers = _fields(files.where("header is not null"), "header", "_h").select(
+        "file_path", "is_utf8", F.transform("_h", lambda h: F.lower(F.trim(h))).alias("header")
     )
     cols = []
     for col, aliases in HEADER_ALIASES.items():
         pos = F.coalesce(*[F.when(F.array_position("header", a) > 0, F.array_position("header", a)) for a in aliases])
         cols.append(pos.cast("int").alias(f"pos_{col}"))
-    return headers.select("file_path", *cols)
+    return headers.select("file_path", "is_utf8", *cols)
 
 
-def conform_report_files(lines: DataFrame) -> DataFrame:
+def conform_report_files(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """One typed row per data line of every non-empty report file.
 
     Files whose name doesn't tell a run date and family are left to
-    :func:`skipped_report_files`.
+    :func:`skipped_report_files`. ``files`` may bring their :func:`report_file_facts`.
     """
-    decoded = decoded_lines(lines)
-    positions = header_positions(decoded)
-    data = decoded.where((F.col("line_no") > 0) & (F.trim(F.col("line")) != "") & usable_name(F.col("file_path")))
-    j = _fields(data.join(positions, "file_path", "inner"), "line", "fields")
+    positions = header_positions(files if files is not None else report_file_facts(lines))
+    data = lines.where((F.col("line_no") > 0) & usable_name(F.col("file_path"))).join(positions, "file_path")
+    data = data.withColumn("line", _decoded(F.col("raw"), F.col("is_utf8"))).where(F.trim("line") != "")
+    j = _fields(data, "line", "fields")
     picked = {col: F.get("fields", F.col(f"pos_{col}") - 1) for col in HEADER_ALIASES}
     out = j.select("file_path", "line_no", "modified_at", *file_name_parts(F.col("file_path")), *[v.alias(k) for k, v in picked.items()])
     return out.select(
@@ -163,36 +183,33 @@ def conform_report_files(lines: DataFrame) -> DataFrame:
         F.coalesce(canonical_period(_blank_to_null(F.col("period"))), F.lit("Yesterday")).alias("period"),
         canonical_metric(_blank_to_null(F.col("metric"))).alias("metric"),
         _blank_to_null(F.col("tenure_band")).alias("tenure_band"),
-        *[as_double(F.expr(f"try_cast(trim({c}) as double)")).alias(c) for c in NUMERIC_COLUMNS],
+        *[_number(F.trim(c)).alias(c) for c in NUMERIC_COLUMNS],
         "modified_at",
         "file_market",
     )
 
 
-def skipped_report_files(lines: DataFrame) -> DataFrame:
+def skipped_report_files(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Files that yield no rows, with the reason: ``empty``, ``header only`` or ``file name``."""
-    decoded = decoded_lines(lines)
-    per_file = decoded.groupBy("file_path").agg(
-        F.count(F.when((F.col("line_no") > 0) & (F.trim(F.col("line")) != ""), 1)).alias("data_lines"),
-        F.max(F.when(F.col("line_no") == 0, F.trim(F.col("line")))).alias("header"),
-    )
-    reason = F.when(F.coalesce(F.col("header"), F.lit("")) == "", F.lit("empty")).when(F.col("data_lines") == 0, F.lit("header only")).otherwise(F.lit("file name"))
+    per_file = files if files is not None else report_file_facts(lines)
+    reason = F.when(F.coalesce(F.trim("header"), F.lit("")) == "", F.lit("empty")).when(F.col("data_lines") == 0, F.lit("header only")).otherwise(F.lit("file name"))
     return per_file.where((F.col("data_lines") == 0) | ~usable_name(F.col("file_path"))).select("file_path", reason.alias("reason"))
 
 
-def latest_report_snapshot(conformed: DataFrame, run_date: dt.date | None = None) -> DataFrame:
+def latest_report_snapshot(lines: DataFrame, run_date: dt.date | None = None, files: DataFrame | None = None) -> DataFrame:
     """Rows of the newest file per family and file-name market.
 
     Newest means the greatest run date (up to ``run_date`` when given), then
     the latest modification time, then the greatest path. Older snapshots and
-    re-runs are dropped as whole files.
+    re-runs are dropped as whole files, before their rows are parsed.
     """
-    rows = conformed if run_date is None else conformed.where(F.col("run_date") <= F.lit(run_date))
-    files = rows.select("file_path", "family", "file_market", "run_date", "modified_at").distinct()
-    newest = files.groupBy("family", "file_market").agg(
-        F.max(F.struct("run_date", "modified_at", "file_path")).alias("n")
-    ).select(F.col("n.file_path").alias("file_path"))
-    return rows.join(newest, "file_path", "left_semi")
+    files = files if files is not None else report_file_facts(lines)
+    usable = files.where((F.col("data_lines") > 0) & F.col("header").isNotNull() & usable_name(F.col("file_path")))
+    named = usable.select("file_path", "modified_at", *file_name_parts(F.col("file_path")))
+    if run_date is not None:
+        named = named.where(F.col("run_date") <= F.lit(run_date))
+    newest = named.groupBy("family", "file_market").agg(F.max(F.struct("run_date", "modified_at", "file_path")).alias("n"))
+    return conform_report_files(lines.join(newest.select(F.col("n.file_path").alias("file_path")), "file_path", "left_semi"), files)
 
 
 # Families that the report jobs store as files, as their file names spell them.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kpiflow import runs
 from kpiflow.config import ReportConfig
-from kpiflow.plans import insights, serving
+from kpiflow.plans import headline, insights, products, quality, serving
 from kpiflow.sources.insight_documents import insight_slots
 from kpiflow.sources.report_files import conform_report_files, skipped_report_files
 from kpiflow.sources.sinks import read_family, write_family
@@ -92,3 +92,42 @@ def test_job_follows_its_source_folder(spark, sf0001, sf001, tmp_path):
         assert runs.campaign_report_job(spark, sf0001).count() == alone
     finally:
         spark.conf.set("spark.kpiflow.outputDir", before)
+
+
+def test_report_numbers_and_labels_are_read_strictly(spark):
+    """Cells made up for the test: type letters and near misses of known labels."""
+    cells = ["1d,Deposit", "2f,deps", " -1.5e2 ,Deposits", "NaN,stake", ".5,GGR", "1 000,NGR", "Infinity,x"]
+    lines = report_lines(spark, {"daily/2025-01-02_summary-groups-AE-1.csv": ["value,kpi", *cells]})
+    rows = sorted(conform_report_files(lines).collect(), key=lambda r: r["line_no"])
+    assert [r["value"] for r in rows] == [None, None, -150.0, None, 0.5, None, None]
+    assert [r["metric"] for r in rows] == ["Deposit", "DEPs", "DEPs", "STAKE", "GGR", "NGR", "x"]
+
+
+def test_comparisons_end_at_the_latest_date_unless_one_is_given(spark):
+    daily = spark.createDataFrame(
+        [("AE", "Slots", dt.date(2025, 1, 4), 8.0, 2.0), ("AE", "Slots", dt.date(2025, 1, 5), 10.0, 3.0)],
+        "market string, game_category string, date date, GGR double, RMPs double",
+    )
+    for given, expected in ((False, (10.0, 8.0)), (True, None)):
+        cfg = ReportConfig(as_of=dt.date(2025, 1, 7), as_of_given=given)
+        rows = products.product_period_changes(spark, daily, cfg).where("period = 'Yesterday' and metric = 'GGR'").collect()
+        assert [(r["value"], r["previous"]) for r in rows] == ([expected] if expected else [])
+
+
+def test_no_previous_retention_without_previous_rows(spark):
+    """Players three days ago but none two days ago: nothing was measured, so there is nothing to compare with."""
+    retention = spark.createDataFrame([("Yesterday", "AE", "Retention", 50.0)], "period string, market string, metric string, value double")
+    daily = spark.createDataFrame([("AE", dt.date(2025, 1, 5), 4.0, 1.0)], "market string, date date, RMPs double, FTDs double")
+    row = headline.retention_period_changes(spark, retention, daily, ReportConfig(as_of=dt.date(2025, 1, 7))).first()
+    assert (row["value"], row["previous"], row["diff_percentage"]) == (50.0, None, None)
+
+
+def test_load_cutoff_does_not_move_with_the_session_time_zone(spark):
+    rows = spark.createDataFrame([(dt.datetime(2025, 1, 2, h),) for h in (5, 6, 7)], "loaded_at timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert quality.known_at(rows, dt.datetime(2025, 1, 2, 6)).count() == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
