@@ -1,6 +1,7 @@
 """Token ids in compact files, by canonical Huffman coding.
 
-Ids that are common in the corpus get short codes, none longer than 16 bits. A
+Ids that are common in the corpus get short codes, none longer than 16 bits
+unless there are too many different ids for that. A
 code table holds only each id's code length, from which the codes follow. A
 file is a series of blocks that decode on their own. Each block lists its
 documents and the bit offset of every 128th id, so that a reader decodes a
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from .common import new_folder, stored
 from .tokens import encoder
 
+#: Limit of a code's bits, as long as there are codes enough.
 LONGEST = 16
 #: Stands for a null document id; the smallest there is, so null ids come first.
 NO_ID = -(1 << 63)
@@ -33,9 +35,9 @@ BLOCK = "part int, block int, start_in_part long, doc_ids array<long>, n_tokens
 
 
 def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Huffman code lengths, at most ``LONGEST`` bits; 0 for ids that don't occur.
+    """Huffman code lengths; 0 for ids that don't occur.
 
-    Lengths over the limit are cut to it. The codes that this takes too many
+    None is over ``LONGEST`` bits, or as many as it takes to number all ids. Lengths over the limit are cut to it. The codes that this takes too many
     are won back by lengthening the rarest of the shorter ones.
     """
     used = np.flatnonzero(counts)
@@ -55,12 +57,13 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
     depth = {new - 1: 0}
     for node in range(new - 2, -1, -1):
         depth[node] = depth[parent[node]] + 1
-    own = np.minimum([depth[n] for n in range(len(used))], LONGEST)
-    room = (1 << LONGEST) - int((1 << (LONGEST - own)).sum())
+    longest = max(LONGEST, (len(used) - 1).bit_length())
+    own = np.minimum([depth[n] for n in range(len(used))], longest)
+    room = (1 << longest) - int((1 << (longest - own)).sum())
     for n in np.argsort(counts[used], kind="stable"):
-        while room < 0 and own[n] < LONGEST:
+        while room < 0 and own[n] < longest:
             own[n] += 1
-            room += 1 << (LONGEST - own[n])
+            room += 1 << (longest - own[n])
     lengths[used] = own
     return lengths
 
@@ -70,15 +73,18 @@ class Codec:
 
     def __init__(self, lengths: np.ndarray) -> None:
         self.lengths = lengths.astype(np.int64)
+        self.longest = max(LONGEST, int(self.lengths.max(initial=0)))
+        #: Bytes that hold any code, wherever in a byte it begins.
+        self.reach = (self.longest + 14) // 8
         order = np.lexsort((np.arange(len(lengths)), self.lengths))
         order = order[self.lengths[order] > 0]
-        spans = 1 << (LONGEST - self.lengths[order])
+        spans = 1 << (self.longest - self.lengths[order])
         starts = np.cumsum(spans) - spans
         self.codes = np.zeros(len(lengths), np.int64)
-        self.codes[order] = starts >> (LONGEST - self.lengths[order])
-        self.ids = np.zeros(1 << LONGEST, np.int64)
+        self.codes[order] = starts >> (self.longest - self.lengths[order])
+        self.ids = np.zeros(1 << self.longest, np.int64)
         self.ids[: spans.sum()] = np.repeat(order, spans)
-        self.steps = np.ones(1 << LONGEST, np.int64)
+        self.steps = np.ones(1 << self.longest, np.int64)
         self.steps[: spans.sum()] = np.repeat(self.lengths[order], spans)
 
     def encode(self, ids: np.ndarray) -> bytes:
@@ -86,11 +92,11 @@ class Codec:
         lengths = self.lengths[ids]
         ends = np.cumsum(lengths)
         at = ends - lengths
-        out = np.zeros((int(ends[-1]) + 7) // 8 + 2, np.uint8)
-        window = self.codes[ids] << (24 - lengths - (at & 7))
-        for n, shift in enumerate((16, 8, 0)):
-            np.bitwise_or.at(out, (at >> 3) + n, (window >> shift).astype(np.uint8))
-        return out[:-2].tobytes()
+        out = np.zeros((int(ends[-1]) + 7) // 8 + self.reach - 1, np.uint8)
+        window = self.codes[ids] << (8 * self.reach - lengths - (at & 7))
+        for n in range(self.reach):
+            np.bitwise_or.at(out, (at >> 3) + n, (window >> 8 * (self.reach - 1 - n)).astype(np.uint8))
+        return out[: 1 - self.reach].tobytes()
 
     def offsets(self, ids: np.ndarray) -> np.ndarray:
         """Bit offset of every ``STRETCH``-th id."""
@@ -98,13 +104,14 @@ class Codec:
 
     def decode(self, bits: bytes, offsets: np.ndarray) -> np.ndarray:
         """``STRETCH`` ids from each offset on, a row each; past its end a stretch has no meaning."""
-        data = np.frombuffer(bits + bytes(4), np.uint8).astype(np.int64)
-        wide = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
+        data = np.frombuffer(bits + bytes(self.reach + 1), np.uint8).astype(np.int64)
+        wide = sum(data[n : len(data) - self.reach + 1 + n] << 8 * (self.reach - 1 - n) for n in range(self.reach))
+        unread, mask = 8 * self.reach - self.longest, (1 << self.longest) - 1
         at, last = offsets.astype(np.int64), (len(wide) - 1) * 8
         out = np.empty((STRETCH, len(at)), np.int64)
         for n in range(STRETCH):
             at = np.minimum(at, last)
-            code = (wide[at >> 3] >> (8 - (at & 7))) & 0xFFFF
+            code = (wide[at >> 3] >> (unread - (at & 7))) & mask
             out[n] = self.ids[code]
             at = at + self.steps[code]
         return out.T
@@ -148,7 +155,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str,
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     borders = sorted(set(encoded.approxQuantile("id", [n / tasks for n in range(1, tasks)], 0.1 / tasks))) if tasks > 1 else []
-    part = F.coalesce(sum((F.when(F.col("id") > int(b), 1).otherwise(0) for b in borders), F.lit(0)), F.lit(0))
+    part = F.size(F.filter(F.lit([int(b) for b in borders]), lambda b: F.col("id") > b)) if borders else F.lit(0)
     codes = spark.sparkContext.broadcast(codec)
 
     def shorten(stored_ids: pd.Series, wide: pd.Series) -> pd.DataFrame:

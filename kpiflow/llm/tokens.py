@@ -3,7 +3,7 @@
 A tokenizer looks at one piece of text at a time, and no piece spans the border
 between a visible character and a space after it. Cut there, a text's ids are
 those of its parts in a row; since most parts recur, each worker encodes a part
-once and remembers its ids. Texts with rare kinds of white space or with a
+once and remembers its ids for as long as it keeps coming up. Texts with rare kinds of white space or with a
 special token's string are encoded as a whole.
 """
 
@@ -19,7 +19,8 @@ import numpy as np
 
 #: A space whose neighbours may belong to one run of white space.
 OPEN_SPACE = re.compile(r" (?:\s|\Z)")
-REMEMBERED = 200_000
+#: Parts remembered before those not met lately are forgotten; at most twice as many are held.
+REMEMBERED = 400_000
 
 
 def tokenizer_json(name_or_path: str, folder: str | None = None) -> str:
@@ -39,11 +40,14 @@ class Encoder:
         special = [t["content"] for t in json.loads(tokenizer).get("added_tokens", [])]
         self.whole = re.compile("|".join(["\0", *map(re.escape, special)]))
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, parts: set[str]) -> None:
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in parts if p not in self.known]
+            self.older, self.known = self.known, {}
+        unmet = [p for p in parts if p not in self.known]
+        self.known.update((p, self.older[p]) for p in unmet if p in self.older)
+        new = [p for p in unmet if p not in self.known]
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[part] = np.array(found.ids, "<u4").tobytes()
 

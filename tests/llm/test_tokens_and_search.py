@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from kpiflow.llm import packing, quality_classifier, simhash, token_files, vector_search
+from kpiflow.llm import packing, quality_classifier, simhash, token_files, tokens, vector_search
 from kpiflow.llm.common import read_table
 from kpiflow.llm.components import connected_components
 from kpiflow.llm.queries import near_duplicate_groups, nearest_vectors, packed_documents, quality_selection, token_file_contents
@@ -127,6 +127,33 @@ def test_codes_have_a_limit_and_round_trip():
     assert back.tolist() == ids.tolist()
 
 
+@pytest.mark.parametrize("n_ids", [1, 2, 1 << 16, 100_000, 300_000])
+def test_codes_for_any_number_of_ids(n_ids):
+    codec = token_files.Codec(token_files.code_lengths(np.ones(n_ids, np.int64)))
+    ids = np.random.default_rng(0).permutation(n_ids)[:5000]
+    assert codec.decode(codec.encode(ids), codec.offsets(ids)).reshape(-1)[: len(ids)].tolist() == ids.tolist()
+
+
+def test_token_files_in_many_partitions(spark, documents):
+    docs, before = documents([f"text {n}" for n in range(50)]), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    try:
+        got = token_files.token_file_round_trip(docs, tokenizer_json("word_bpe_49k.json"), 2)
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        assert [r["doc_id"] for r in got.orderBy("start").collect()] == list(range(50))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    own = Encoder(tokenizer_json("word_bpe_49k.json"))
+    monkeypatch.setattr(tokens, "REMEMBERED", 5)
+    for n in range(30):
+        text = f"some words of text {n} and {n % 7}"
+        assert own.encode(text).tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(own.known) < 30
+
+
 def brute_fingerprint(text, n=3):
     low = (text or "").translate({c: c + 32 for c in range(65, 91)})
     words = [w for w in low.translate({c: 32 for c in range(9, 14)}).split(" ") if w]
