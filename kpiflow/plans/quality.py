@@ -1,8 +1,7 @@
-"""Load checks, point-in-time KPIs and approximate player counts.
+"""Load checks and point-in-time KPIs.
 
-These jobs look at the nightly load itself: how dirty each load day was, what
-a past run could have known, and how to count players cheaply on very long
-histories.
+These jobs look at the nightly load itself: how dirty each load day was, and what
+a past run could have known.
 """
 
 from __future__ import annotations
@@ -13,53 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiflow.config import ReportConfig
-from kpiflow.operators.markets import with_markets
-from kpiflow.operators.measures import player_days
-from kpiflow.operators.periods import join_periods, period_spans, span_bounds
 from kpiflow.plans import headline
-from kpiflow.sources.tables import SOURCE_SCHEMAS, scan_activity_window
+from kpiflow.sources.tables import SOURCE_SCHEMAS
 
 AMOUNTS = ("deposit_amount", "withdrawal_amount", "total_stake", "total_ggr", "total_ngr")
 FLAGS = ("rmp", "ftd", "retained", "reactivated")
-# Groups whose estimate is at most this many players are recounted exactly.
-EXACT_RECOUNT_BELOW = 2000
 
 
 def activity_load_checks(activity: DataFrame, players: DataFrame) -> DataFrame:
     """Per load day: rows, exact repeats, late rows, unknown players and null fields.
 
-    Rows are first reduced per load day and player (so the house account is one
-    row per day before the player lookup); repeats are counted by grouping on
-    the full row.
+    Equal rows are first counted together, which tells the repeats, and then
+    summed up per player, so the house account is one row per day before the
+    player lookup. The fact is read once.
     """
-    load_date = F.to_date("loaded_at")
+    columns = SOURCE_SCHEMAS["player_activity"].fieldNames()
+    load_date, copies = F.to_date("loaded_at"), F.col("count")
     any_null_amount = F.greatest(*[F.col(c).isNull().cast("int") for c in AMOUNTS])
     any_null_flag = F.greatest(*[F.col(c).isNull().cast("int") for c in FLAGS])
     late = (F.datediff(load_date, F.col("activity_date")) > 1).cast("int")
-    per_player = activity.groupBy(load_date.alias("load_date"), "party_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(late).alias("late"),
-        F.sum(any_null_amount).alias("null_amount"),
-        F.sum(any_null_flag).alias("null_flag"),
+    per_player = activity.groupBy(*columns).count().groupBy(load_date.alias("load_date"), "party_id").agg(
+        F.sum(copies).alias("rows"),
+        F.sum(copies - 1).alias("repeated"),
+        F.sum(late * copies).alias("late"),
+        F.sum(any_null_amount * copies).alias("null_amount"),
+        F.sum(any_null_flag * copies).alias("null_flag"),
     )
-    known = players.select("party_id", F.lit(1).alias("_known"))
-    counted = per_player.join(known, "party_id", "left").groupBy("load_date").agg(
-        F.sum("rows").cast("long").alias("rows"),
-        F.sum("late").cast("long").alias("late"),
-        F.sum(F.when(F.col("_known").isNull(), F.col("rows")).otherwise(0)).cast("long").alias("unknown_player"),
-        F.sum("null_amount").cast("long").alias("null_amount"),
-        F.sum("null_flag").cast("long").alias("null_flag"),
-    )
-    cols = SOURCE_SCHEMAS["player_activity"].fieldNames()
-    repeats = (
-        activity.groupBy(*cols)
-        .count()
-        .where(F.col("count") > 1)
-        .groupBy(load_date.alias("load_date"))
-        .agg(F.sum(F.col("count") - 1).cast("long").alias("repeated"))
-    )
-    out = counted.join(repeats, "load_date", "left").fillna({"repeated": 0})
-    return out.select("load_date", "rows", "repeated", "late", "unknown_player", "null_amount", "null_flag")
+    known = players.select("party_id", F.lit(True).alias("is_known"))
+    unknown = F.when(F.col("is_known").isNull(), F.col("rows")).otherwise(0)
+    counts = {c: F.col(c) for c in ("rows", "repeated", "late")} | {"unknown_player": unknown, "null_amount": F.col("null_amount"), "null_flag": F.col("null_flag")}
+    return per_player.join(known, "party_id", "left").groupBy("load_date").agg(*(F.sum(c).cast("long").alias(name) for name, c in counts.items()))
 
 
 def known_at(activity: DataFrame, cutoff: dt.datetime) -> DataFrame:
@@ -71,31 +53,3 @@ def kpis_as_known_at(spark: SparkSession, activity: DataFrame, players: DataFram
     """Period KPIs from the rows loaded by ``cutoff`` (default: anchor + the usual load lag)."""
     cutoff = cutoff or dt.datetime.combine(cfg.as_of, dt.time()) + cfg.known_at_lag
     return headline.period_kpis(spark, known_at(activity, cutoff), players, cfg)
-
-
-def approx_period_players(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, rsd: float = 0.01) -> DataFrame:
-    """Distinct real-money players per period and market, estimated with HyperLogLog++.
-
-    Sketches are merged map-side, so the hottest market costs no more than any
-    other. Groups whose estimate is small are recounted exactly, so small
-    markets get exact figures.
-    """
-    spans = [s for s in period_spans(cfg.as_of) if s[1] == "current"]
-    lo, hi = span_bounds(spans, ("current",))
-    mpd = with_markets(player_days(scan_activity_window(activity, lo, hi)), players, cfg)
-    labelled = join_periods(mpd, spark, spans, sides=("current",))
-    rmp_player = F.when(F.col("has_rmp") == 1, F.col("party_id"))
-    approx = labelled.groupBy("period", "market").agg(F.approx_count_distinct(rmp_player, rsd).alias("approx"))
-    small = approx.where(F.col("approx") <= EXACT_RECOUNT_BELOW).select("period", "market")
-    exact = (
-        labelled.where(F.col("has_rmp") == 1)
-        .join(small, ["period", "market"], "left_semi")
-        .groupBy("period", "market", "party_id")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("period", "market")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    out = approx.join(exact, ["period", "market"], "left")
-    small_groups = F.col("approx") <= EXACT_RECOUNT_BELOW
-    rmps = F.when(small_groups, F.coalesce(F.col("exact"), F.lit(0))).otherwise(F.col("approx"))
-    return out.select("period", "market", rmps.cast("long").alias("rmps"))

@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiflow.config import ReportConfig
-from kpiflow.plans import campaigns, headline, insights, jobs, lifecycle, movements, products, quality, serving, tenure
+from kpiflow.plans import campaigns, headline, insights, jobs, lifecycle, movements, products, quality, reach, serving, tenure
 from kpiflow.sources.sinks import materialize
 from kpiflow.sources.tables import read_table, table_path
 
@@ -422,8 +422,19 @@ def kpis_as_known_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_period_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    a, p, cfg = _headline_inputs(spark, tables_dir)
-    return quality.approx_period_players(spark, a, p, cfg)
+    """Estimated real-money players per period and market, from the stored daily summaries."""
+    return reach.period_players(spark, _audience(spark, tables_dir), resolve_config(spark, tables_dir))
+
+
+def _audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    activity = read_table(spark, tables_dir, "player_activity", ["activity_date", "party_id", "game_category", "rmp", "loaded_at"])
+    cfg, source = resolve_config(spark, tables_dir), table_path(tables_dir, "player_activity")
+    return reach.refreshed_summaries(spark, activity, load_players(spark, tables_dir), cfg, _root(spark), source)
+
+
+def audience_reach_job(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2024, 10, 1), end: dt.date = HISTORY_END) -> DataFrame:
+    """How many different players each market and category reached over the last week, month, quarter and year, day by day."""
+    return reach.audience_reach(spark, _audience(spark, tables_dir), start, end)
 
 
 def streaming_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
