@@ -10,12 +10,13 @@ tables write them under :func:`kpiflow.sources.sinks.output_root`.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiflow.config import ReportConfig
-from kpiflow.plans import campaigns, headline, insights, jobs, lifecycle, movements, products, quality, reach, serving, tenure
+from kpiflow.plans import campaigns, headline, insights, jobs, lifecycle, movements, products, quality, reach, refresh, serving, tenure
 from kpiflow.sources.sinks import materialize
 from kpiflow.sources.tables import read_table, table_path
 
@@ -475,6 +476,24 @@ def acquisition_payback_job(spark: SparkSession, tables_dir: str, first_month: d
     return jobs.acquisition_payback_job(spark, players, activity, costs, resolve_config(spark, tables_dir), first_month, _root(spark))
 
 
+def kpi_refresh_job(
+    spark: SparkSession,
+    tables_dir: str,
+    last_as_of: dt.date = dt.date(2025, 10, 20),
+    last_cutoff: dt.datetime = dt.datetime(2025, 10, 21, 6),
+    as_of: dt.date = HISTORY_END,
+    cutoff: dt.datetime = dt.datetime(2025, 10, 22, 6),
+) -> DataFrame:
+    """Update last night's KPI series with tonight's load, and show what changed.
+
+    Last night's series are built first, so that both nights are known.
+    """
+    activity, players = load_activity(spark, tables_dir, extra=("loaded_at",)), load_players(spark, tables_dir)
+    cfg, store = resolve_config(spark, tables_dir), "kpi-series-" + hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
+    refresh.refresh_series(spark, activity, players, cfg.with_as_of(last_as_of), last_cutoff, _root(spark), store, rebuild=True)
+    return refresh.refresh_series(spark, activity, players, cfg.with_as_of(as_of), cutoff, _root(spark), store)
+
+
 def lapse_risk_job(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 9, 21)) -> DataFrame:
     """Score active players by their risk to stop playing, for retention campaigns.
 

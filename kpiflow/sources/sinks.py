@@ -71,12 +71,21 @@ def write_run_dates(df: DataFrame, root: str, family: str, run_dates: list[dt.da
     A run date without rows becomes empty. Rows are sorted within each file by the
     partition keys, then by the other keys, then by date where the family is a series.
     """
-    path, write = family_path(root, family), uuid.uuid4().hex
-    partitions = ("run_date", *partition_cols)
-    _sorted(df, partitions).write.partitionBy(*partitions).parquet(f"{path}/{WRITE}={write}")
-    named = df.sparkSession.createDataFrame([(d, write, time.time_ns(), df.schema.json()) for d in run_dates], CURRENT_SCHEMA)
-    named.coalesce(1).write.mode("append").parquet(f"{path}/{CURRENT}")
-    return path
+    name_current(df.sparkSession, root, family, run_dates, stage_run_dates(df, root, family, partition_cols), df.schema)
+    return family_path(root, family)
+
+
+def stage_run_dates(df: DataFrame, root: str, family: str, partition_cols: tuple[str, ...]) -> str:
+    """Write ``df`` to a folder of its own, which no reader opens yet; returns its name."""
+    write, partitions = uuid.uuid4().hex, ("run_date", *partition_cols)
+    _sorted(df, partitions).write.partitionBy(*partitions).parquet(f"{family_path(root, family)}/{WRITE}={write}")
+    return write
+
+
+def name_current(spark: SparkSession, root: str, family: str, run_dates: list[dt.date], write: str, schema: T.StructType) -> None:
+    """Make a staged folder the current one for its run dates."""
+    named = spark.createDataFrame([(d, write, time.time_ns(), schema.json()) for d in run_dates], CURRENT_SCHEMA)
+    named.coalesce(1).write.mode("append").parquet(f"{family_path(root, family)}/{CURRENT}")
 
 
 def export_csv(df: DataFrame, root: str, family: str, run_date: dt.date, partition_cols: tuple[str, ...] = ("market",)) -> None:
