@@ -148,7 +148,7 @@ def drop_common_lines(
     """``docs`` without the lines that stand in ``min_docs`` documents or more.
 
     Returns the columns of ``docs`` with the new text, then ``n_lines`` and
-    ``n_dropped``. With ``keep_first``, the first line of each kind stays, by id
+    ``n_dropped`` (with an underscore added where ``docs`` has such a column). With ``keep_first``, the first line of each kind stays, by id
     and place. Lines are compared by ``line_keys``; those shorter than
     ``min_chars`` code points stay. Every row counts as a document, so a repeated
     row counts again; rows that share an id lose the same lines. A null or empty
@@ -173,7 +173,7 @@ def drop_common_lines(
     others = [docs[c] for c in docs.columns]
     joined = joined.select(*others, _rewritten(docs[text_col].cast("string"), lines, places).alias(done))
     kept = [F.col(f"{done}.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*kept, F.col(f"{done}.n_lines").alias("n_lines"), F.col(f"{done}.n_dropped").alias("n_dropped"))
+    return joined.select(*kept, *(F.col(f"{done}.{c}").alias(unused_name(docs, c)) for c in ("n_lines", "n_dropped")))
 
 
 @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]))

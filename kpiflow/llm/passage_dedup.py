@@ -221,7 +221,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
     A passage is ``window`` words in a row. All of them are judged on the texts as
     given, so what is removed in one document has no effect on another. Returns
     the columns of ``docs`` with the words left, joined by a space, as text, then
-    ``n_words`` (before) and ``n_removed``. Null texts are empty. Ids are whole
+    ``n_words`` (before) and ``n_removed``, with an underscore added where ``docs``
+    has such a column. Null texts are empty. Ids are whole
     numbers below 2 ** 62. Rows that share an id count as one document. Rows without
     an id come after all others, in the order of a hash of their texts.
     """
@@ -253,4 +254,4 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
     is_copy = F.coalesce(firsts["first"] < F.col(key), F.lit(False))
     joined = joined.select(*(docs[c] for c in docs.columns), F.pandas_udf(rewrite, result)(text, is_copy, passages["spans"]).alias(done))
     kept = [F.col(f"{done}.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*kept, F.col(f"{done}.n_words").alias("n_words"), F.col(f"{done}.n_removed").alias("n_removed"))
+    return joined.select(*kept, *(F.col(f"{done}.{c}").alias(unused_name(docs, c)) for c in ("n_words", "n_removed")))
