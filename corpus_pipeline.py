@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiflow.llm import line_dedup, mixing, packing, quality_classifier, simhash
-from kpiflow.llm.common import read_table, stored
+from kpiflow.llm.common import read_table, stored, unused_name
 from kpiflow.llm.tokens import tokenizer_json
 
 
@@ -27,7 +27,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     So a text with many copies is still whole in one of them.
     """
-    done = line_dedup.drop_common_lines(docs, keep_first=True).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    done = line_dedup.drop_common_lines(docs, keep_first=True)
+    if "n_chars" in docs.columns:
+        done = done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return done.select(docs.columns)
 
 
@@ -41,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     mixed = mixing.mix(mixing.document_sizes(docs), weights=(1, 2, 3)).where("copies > 0")
     taken = mixed.groupBy("id").agg(F.max("copies").alias("copies"))
     rows = docs.join(taken, docs["doc_id"].eqNullSafe(taken["id"]))
-    return rows.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return rows.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), taken["copies"])).alias(unused_name(docs, "copy"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
