@@ -134,9 +134,10 @@ def materialize(df: DataFrame) -> DataFrame:
     change tables) whose size is bounded by dates x markets x segments, not by
     the fact. The reliable checkpoint goes to the cluster's shared checkpoint
     folder, so later stages that read it neither recompute it from the raw scan
-    nor lose it with an executor. Without a checkpoint folder the table is
-    returned as it is.
+    nor lose it with an executor. A session that names none gets one beside
+    the report tables.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark) or f"{output_root(spark)}/_checkpoints")
     return df.checkpoint(eager=True)
