@@ -9,14 +9,16 @@ nightly run start from written tables, not from the whole plan again.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiflow.config import ReportConfig
-from kpiflow.plans import backfill, campaigns, headline, insights, lapse, lifecycle, payback, products, serving, tenure
+from kpiflow.plans import backfill, campaigns, headline, insights, lapse, lifecycle, outlook, payback, products, serving, spend, tenure
 from kpiflow.sources.insight_documents import insight_slots
 from kpiflow.sources.report_files import CONFORMED_COLUMNS, conform_report_files, latest_report_snapshot, report_file_facts, skipped_report_files
+from kpiflow.sources.report_folder import read_report_folder, write_report_files
 from kpiflow.sources.sinks import export_csv, family_path, materialize, read_family, write_family, write_run_dates
 
 SERIES_PARTITIONS = ("grain", "metric", "market")
@@ -93,6 +95,59 @@ def lapse_risk_job(spark: SparkSession, activity: DataFrame, tenure_rows: DataFr
     return _publish(spark, rows, root, "lapse-risk", as_of, (), rows.columns)
 
 
+def campaign_spend_job(spark: SparkSession, bookings: DataFrame, campaign_dim: DataFrame, activity: DataFrame, cfg: ReportConfig, root: str) -> DataFrame:
+    """Publish the ledger of booked spend and credited revenue; returns the rows it wrote."""
+    rows = materialize(spend.campaign_spend(bookings, campaign_dim, activity, cfg))
+    write_family(rows, root, "campaign-spend", cfg.as_of)
+    return rows
+
+
+def month_end_outlook_job(activity: DataFrame, players: DataFrame, cfg: ReportConfig, start: dt.date, end: dt.date, root: str) -> DataFrame:
+    """Publish the outlook that each day from ``start`` to ``end`` gives for its month."""
+    rows = materialize(outlook.month_end_outlook(activity, players, cfg, start, end))
+    days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
+    write_run_dates(rows.withColumnRenamed("as_of", "run_date"), root, "month-end-outlook", days, ())
+    return rows
+
+
+#: Families of the series files by grain.
+SERIES_FILES = {"day": "main-daily", "week": "main-weekly", "month": "main-monthly", "mtd": "main-MTD"}
+
+
+def write_report_folder(summaries: dict[str, DataFrame], series: DataFrame, run_date: dt.date, folder: str) -> None:
+    """Write the summary tables (by family) and the headline series as CSV files into ``folder``."""
+    for family, rows in summaries.items():
+        write_report_files(rows, folder, F.concat(F.lit(f"{run_date}_ai-{family}_"), "market", F.lit(".csv")))
+    family = F.lit(None).cast("string")
+    for grain, name in SERIES_FILES.items():
+        family = F.when(F.col("grain") == grain, F.lit(name)).otherwise(family)
+    write_report_files(series, folder, F.concat(F.lit(f"{run_date}_ai-"), family, F.lit("_"), "metric", F.lit("_"), "market", F.lit(".csv")))
+
+
+def report_csv_job(
+    spark: SparkSession, activity: DataFrame, players: DataFrame, tenure_rows: DataFrame, cfg: ReportConfig, root: str, folder: str | None = None
+) -> DataFrame:
+    """Publish a run's reports as a folder of CSV files; returns the folder as read back.
+
+    Without a ``folder``, each run gets a new one. The table ``report-folders`` names
+    the latest folder of a run date, ``skipped-folder-files`` its files without rows.
+    """
+    folder = folder or f"{family_path(root, 'report-files')}/{cfg.as_of}/{uuid.uuid4().hex}"
+    totals = headline.period_totals(spark, activity, players, cfg)
+    daily = headline.daily_kpis_wide(activity, players, cfg, cfg.series_start, cfg.as_of)
+    summaries = {
+        "summary-targets": headline.summary_targets(spark, activity, players, cfg, totals=totals),
+        "summary-differences": headline.changes_table(spark, activity, players, cfg, totals=totals, daily=daily),
+        "summary-groups": tenure.tenure_period_changes(spark, tenure.tenure_daily_wide(activity, players, tenure_rows, cfg), cfg),
+    }
+    series = _series(headline.daily_kpis(activity, players, cfg, wide=daily), headline.kpi_rollup_series(daily, cfg), ["market"])
+    write_report_folder(summaries, series, cfg.as_of, folder)
+    rows, skipped = read_report_folder(spark, folder)
+    write_family(skipped, root, "skipped-folder-files", cfg.as_of, ())
+    write_family(spark.createDataFrame([(folder,)], "folder string"), root, "report-folders", cfg.as_of, ())
+    return rows
+
+
 def tenure_report_job(spark: SparkSession, activity: DataFrame, players: DataFrame, tenure_rows: DataFrame, cfg: ReportConfig, root: str) -> DataFrame:
     """Tenure report: band series (with retention) and the summary-groups table."""
     run = cfg.as_of

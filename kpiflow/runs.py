@@ -16,7 +16,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiflow.config import ReportConfig
-from kpiflow.plans import campaigns, headline, insights, jobs, lifecycle, movements, products, quality, reach, refresh, serving, tenure
+from kpiflow.plans import campaigns, causes, headline, insights, jobs, lifecycle, movements, products, quality, reach, refresh, serving, tenure
 from kpiflow.sources.sinks import materialize
 from kpiflow.sources.tables import read_table, table_path
 
@@ -309,6 +309,12 @@ def change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movements.change_drivers(spark, activity, load_players(spark, tables_dir), cfg)
 
 
+def move_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The narrowest segments over country, brand, tenure band and game category that explain a move."""
+    activity = load_activity(spark, tables_dir, extra=("game_category",))
+    return causes.move_causes(spark, activity, load_players(spark, tables_dir), load_tenure(spark, tables_dir), resolve_config(spark, tables_dir))
+
+
 def player_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players kept, lost, returned and new per period and market."""
     a, p, cfg = _headline_inputs(spark, tables_dir)
@@ -502,6 +508,26 @@ def lapse_risk_job(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.dat
     return jobs.lapse_risk_job(spark, load_activity(spark, tables_dir), load_tenure(spark, tables_dir), as_of, _root(spark))
 
 
+def campaign_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each campaign's spend on the day it was booked, against the NGR of players it last paid for."""
+    bookings = read_table(spark, tables_dir, "spend_bookings")
+    dim = read_table(spark, tables_dir, "campaigns", ["campaign_id", "active", "country_omega", "device_omega"])
+    activity = read_table(spark, tables_dir, "player_activity", ["activity_date", "party_id", "total_ngr"])
+    return jobs.campaign_spend_job(spark, bookings, dim, activity, resolve_config(spark, tables_dir), _root(spark))
+
+
+def month_end_outlook_job(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2025, 3, 1), end: dt.date = HISTORY_END) -> DataFrame:
+    """Whether each market will reach its monthly targets, as forecast on every day from ``start`` to ``end``."""
+    activity = read_table(spark, tables_dir, "player_activity", ["activity_date", "party_id", "deposit_amount", "total_ngr"])
+    return jobs.month_end_outlook_job(activity, load_players(spark, tables_dir), resolve_config(spark, tables_dir), start, end, _root(spark))
+
+
+def report_csv_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the run's reports as a folder of CSV files, by default a new one, and read it back."""
+    a, p, cfg = _headline_inputs(spark, tables_dir)
+    return jobs.report_csv_job(spark, a, p, load_tenure(spark, tables_dir), cfg, _root(spark), folder)
+
+
 def tenure_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     a, p, cfg = _headline_inputs(spark, tables_dir)
     return jobs.tenure_report_job(spark, a, p, load_tenure(spark, tables_dir), cfg, _root(spark))

@@ -89,7 +89,7 @@ def canonical_metric(c: Column) -> Column:
     return F.when(low.isin("deposits", "deps"), F.lit("DEPs")).when(low == "stake", F.lit("STAKE")).otherwise(t)
 
 
-def _number(text: Column) -> Column:
+def number(text: Column) -> Column:
     """The number that a text is, else null. A cast alone would also take a type letter, as in ``1d``."""
     return F.when(text.rlike(NUMBER_PATTERN), as_double(text.try_cast("double")))
 
@@ -99,7 +99,7 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(t != "", t)
 
 
-def _decoded(raw: Column, is_utf8: Column) -> Column:
+def decoded(raw: Column, is_utf8: Column) -> Column:
     """A line's text, in Latin-1 unless its file is UTF-8, without its end of line."""
     text = F.when(is_utf8, F.decode(raw, "UTF-8")).otherwise(F.decode(raw, "ISO-8859-1"))
     return F.regexp_replace(text, "[\r\n]+$", "")
@@ -111,14 +111,14 @@ def report_file_facts(lines: DataFrame) -> DataFrame:
     Found in one pass over the lines and stored, so that parsing the rows and
     listing skipped files don't read the lines again for it.
     """
-    has_data = (F.col("line_no") > 0) & (F.trim(_decoded(F.col("raw"), F.lit(False))) != "")
+    has_data = (F.col("line_no") > 0) & (F.trim(decoded(F.col("raw"), F.lit(False))) != "")
     facts = lines.groupBy("file_path").agg(
         F.max("modified_at").alias("modified_at"),
         F.bool_and(F.is_valid_utf8("raw")).alias("is_utf8"),
         F.max(F.when(F.col("line_no") == 0, F.col("raw"))).alias("header"),
         F.count(F.when(has_data, 1)).alias("data_lines"),
     )
-    return materialize(facts.withColumn("header", _decoded(F.col("header"), F.col("is_utf8"))))
+    return materialize(facts.withColumn("header", decoded(F.col("header"), F.col("is_utf8"))))
 
 
 def file_name_parts(path: Column) -> list[Column]:
@@ -136,7 +136,7 @@ def usable_name(path: Column) -> Column:
     return file_name_parts(path)[0].isNotNull()
 
 
-def _fields(df: DataFrame, line: str, out: str) -> DataFrame:
+def fields(df: DataFrame, line: str, out: str) -> DataFrame:
     """Add ``out``: the CSV fields of ``line`` as an array of strings.
 
     A line may have any number of fields.
@@ -146,17 +146,17 @@ def _fields(df: DataFrame, line: str, out: str) -> DataFrame:
     return df.withColumn(out, plain)
 
 
-def header_positions(files: DataFrame) -> DataFrame:
+def header_positions(files: DataFrame, columns: dict[str, tuple[str, ...]] = HEADER_ALIASES) -> DataFrame:
     """``file_path`` and ``pos_<column>``: 1-based field of each canonical column, null if absent.
 
     Computed once per file from its header line, so data lines only index
     into their fields.
     """
-    headers = _fields(files.where("header is not null"), "header", "_h").select(
+    headers = fields(files.where("header is not null"), "header", "_h").select(
         "file_path", "is_utf8", F.transform("_h", lambda h: F.lower(F.trim(h))).alias("header")
     )
     cols = []
-    for col, aliases in HEADER_ALIASES.items():
+    for col, aliases in columns.items():
         pos = F.coalesce(*[F.when(F.array_position("header", a) > 0, F.array_position("header", a)) for a in aliases])
         cols.append(pos.cast("int").alias(f"pos_{col}"))
     return headers.select("file_path", "is_utf8", *cols)
@@ -170,8 +170,8 @@ def conform_report_files(lines: DataFrame, files: DataFrame | None = None) -> Da
     """
     positions = header_positions(files if files is not None else report_file_facts(lines))
     data = lines.where((F.col("line_no") > 0) & usable_name(F.col("file_path"))).join(positions, "file_path")
-    data = data.withColumn("line", _decoded(F.col("raw"), F.col("is_utf8"))).where(F.trim("line") != "")
-    j = _fields(data, "line", "fields")
+    data = data.withColumn("line", decoded(F.col("raw"), F.col("is_utf8"))).where(F.trim("line") != "")
+    j = fields(data, "line", "fields")
     picked = {col: F.get("fields", F.col(f"pos_{col}") - 1) for col in HEADER_ALIASES}
     out = j.select("file_path", "line_no", "modified_at", *file_name_parts(F.col("file_path")), *[v.alias(k) for k, v in picked.items()])
     return out.select(
@@ -183,7 +183,7 @@ def conform_report_files(lines: DataFrame, files: DataFrame | None = None) -> Da
         F.coalesce(canonical_period(_blank_to_null(F.col("period"))), F.lit("Yesterday")).alias("period"),
         canonical_metric(_blank_to_null(F.col("metric"))).alias("metric"),
         _blank_to_null(F.col("tenure_band")).alias("tenure_band"),
-        *[_number(F.trim(c)).alias(c) for c in NUMERIC_COLUMNS],
+        *[number(F.trim(c)).alias(c) for c in NUMERIC_COLUMNS],
         "modified_at",
         "file_market",
     )

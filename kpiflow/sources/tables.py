@@ -64,6 +64,15 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "acquisition_costs": T.StructType(
         [T.StructField("party_id", T.LongType()), T.StructField("cpa", MONEY)]
     ),
+    "spend_bookings": T.StructType(
+        [
+            T.StructField("booking_id", T.LongType()),
+            T.StructField("booked_at", T.TimestampNTZType()),
+            T.StructField("party_id", T.LongType()),
+            T.StructField("campaign_id", T.LongType()),
+            T.StructField("amount", MONEY),
+        ]
+    ),
     "report_lines": T.StructType(
         [
             T.StructField("file_path", T.StringType()),

@@ -16,6 +16,7 @@ SOURCE_TABLES = (
     "campaigns",
     "campaign_links",
     "acquisition_costs",
+    "spend_bookings",
     "report_lines",
     "insight_files",
 )
