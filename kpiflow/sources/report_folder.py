@@ -101,7 +101,15 @@ def read_report_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     rows = fields(data, "line", "fields").select(
         name.alias("file_name"), F.regexp_extract(name, FILE_NAME, 1).alias("family"), *(typed.get(c, told[c]).alias(c) for c in HEADERS)
     )
-    listed = _files(spark, folder).select(F.col("path").alias("file_path")).join(facts, "file_path", "left")
-    reason = F.when(F.col("data_lines").isNull(), "unreadable").when(F.col("data_lines") == 0, "empty").when(~name.rlike(FILE_NAME), "file name")
-    skipped = listed.select(name.alias("file_name"), reason.alias("reason")).where("reason is not null")
+    # Spark's list of the folder also names files of no length, which it never opens.
+    files = _files(spark, folder)
+    names = [unquote(path.rsplit("/", 1)[1]) for path in files.inputFiles()]
+    opened = files.select(F.col("path").alias("file_path")).join(facts, "file_path", "left").select(name.alias("file_name"), F.coalesce("data_lines", F.lit(-1)).alias("data_lines"))
+    listed = spark.createDataFrame([(n,) for n in names if n.endswith(".csv")], "file_name string").join(opened, "file_name", "left")
+    reason = (
+        F.when(F.col("data_lines") == -1, "unreadable")
+        .when(F.coalesce("data_lines", F.lit(0)) == 0, "empty")
+        .when(~F.col("file_name").rlike(FILE_NAME), "file name")
+    )
+    skipped = listed.select("file_name", reason.alias("reason")).where("reason is not null")
     return rows, skipped
