@@ -110,3 +110,52 @@ def test_hosts_without_labels_are_judged_by_their_domain(spark):
     assert {h: rows[h]["verdict"] for h in new} == new
     assert rows["new.net"]["bad_rate"] == pytest.approx(120 / 320)
     assert rows[""]["bad_rate"] is None
+
+
+def weight_of(members):
+    """Weight of a prior by the method of moments, from counts ``(n, bad, parent's n, parent's bad)``."""
+    over = under = 0.0
+    for n, bad, all_n, all_bad in members:
+        if 0 < n < all_n:
+            rate = all_bad / all_n
+            over += (bad - n * rate) ** 2 - n * rate * (1 - rate)
+            under += n * (n - 1) * rate * (1 - rate)
+    if not under:
+        return 20.0
+    return 1000.0 if over <= 0 else min(max(under / over - 1, 1.0), 1000.0)
+
+
+def test_learned_verdicts_of_whole_table(spark, sf001):
+    """Every verdict without a rule follows from plain sums over the labelled pages."""
+    labels = {r["doc_id"]: 1 - r["quality"] for r in read_table(spark, sf001, "labels").where("quality is not null").collect()}
+    rows = url_verdicts(spark, sf001).collect()
+    levels = [{}, {}, {}, {}]  # counts of all pages, suffixes, domains and hosts
+    path = lambda host: [(), host.rsplit(".", 1)[-1], ".".join(host.split(".")[-2:]), host]
+    for r in (r for r in rows if r["host"]):
+        for level, key in zip(levels, path(r["host"]), strict=True):
+            n, bad = level.get(key, (0, 0))
+            known = r["page_id"] in labels
+            level[key] = (n + known, bad + labels.get(r["page_id"], 0))
+    parents = [{path(h)[n]: path(h)[n - 1] for h in levels[3]} for n in (1, 2, 3)]
+    weights = [weight_of([(*c, *levels[n][parents[n][k]]) for k, c in levels[n + 1].items()]) for n in range(3)]
+    assert not any(path(h)[2] in url_filter.SUFFIXES for h in levels[3])
+    for r in (r for r in rows if r["host"]):
+        n, bad = levels[0][()]
+        rate = bad / n
+        for level, key, weight in zip(levels[1:], path(r["host"])[1:], weights, strict=True):
+            n, bad = level[key]
+            rate = (bad + weight * rate) / (n + weight)
+        low = rate - 2 * (rate * (1 - rate) / (n + weights[2] + 1)) ** 0.5
+        assert (r["bad_rate"], r["bad_rate_low"]) == (pytest.approx(rate), pytest.approx(low))
+        assert r["rule"] or r["verdict"] == ("block" if low > 0.5 else "allow")
+
+
+def test_owners_of_hosts(spark):
+    hosts = {
+        "a.b.example.co.uk": ("example.co.uk", "co.uk"), "example.com:8080": ("example.com", "com"), "me@x.example.com": ("example.com", "com"),
+        "10.0.0.1:80": ("10.0.0.1", ""), "[2001:db8::1]": ("[2001:db8::1]", ""), "localhost": ("localhost", "localhost"),
+        "a.my.site.k12.us": ("site.k12.us", "k12.us"), "x.a.b.c": ("x.a.b.c", "a.b.c"),
+    }
+    domain, suffix = url_filter.owner_of(F.col("host"), [*url_filter.SUFFIXES, "k12.us", "b.c", "a.b.c"])
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", domain.alias("domain"), suffix.alias("suffix")).collect()
+    assert {r["host"]: (r["domain"], r["suffix"]) for r in rows} == hosts
