@@ -85,8 +85,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id
     spread = codes.select("fingerprint").repartition(tasks, "fingerprint")  # each row becomes 65
     entries = spread.select("fingerprint", F.explode(_balls("fingerprint", max_distance)).alias("code"))
     heads = entries.groupBy("code").agg(F.min("fingerprint").alias("head"), F.max("fingerprint").alias("last")).where("head != last")
+    # Spark sizes the codes as it does the fingerprints that they come from, 65 times too small, and would broadcast them.
     links = (
-        entries.join(heads.select("code", "head"), "code")
+        entries.hint("merge").join(heads.select("code", "head"), "code")
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("head"))) <= max_distance)
         .select(F.col("fingerprint").alias("a"), F.col("head").alias("b"))
     )

@@ -188,6 +188,19 @@ def test_near_duplicates_of_odd_texts(spark, documents):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_need_no_broadcast_of_all_codes(spark, documents):
+    """A thousand fingerprints have 65,000 codes, more than the limit set here allows to broadcast."""
+    texts = [f"made up text{n} word{n * 7} end{n * 13}" for n in range(1000)]
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "1500k")
+    try:
+        found = {r["id"]: r["component_id"] for r in simhash.near_duplicates(documents([*texts, texts[5]])).collect()}
+    finally:
+        spark.conf.unset(limit)
+    assert len(found) == 1001
+    assert found[1000] == found[5]
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(links.union(spark.createDataFrame([(900, 901), (901, 902)], "a long, b long"))).collect()
