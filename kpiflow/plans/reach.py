@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiflow.config import ReportConfig
-from kpiflow.operators.markets import with_markets
+from kpiflow.operators.markets import per_market, with_market_arrays
 from kpiflow.operators.measures import flag_set
 from kpiflow.operators.periods import join_periods, period_spans
 from kpiflow.sources.sinks import read_family, write_run_dates
@@ -36,11 +36,13 @@ def daily_audience(activity: DataFrame, players: DataFrame, cfg: ReportConfig) -
     Rows without a category stand for all of a market's activity, whatever its category.
     """
     seen = activity.groupBy("party_id", "activity_date", "game_category").agg(F.max(flag_set("rmp")).alias("has_rmp"))
+    # With all rows of a day in one task, sketches are complete where they are made, and no partial ones are sent around.
+    by_day = with_market_arrays(seen, players, cfg).repartition("activity_date")
     is_product = F.col("game_category").isNotNull() & ~F.col("game_category").isin(*cfg.excluded_categories)
     whole = F.lit(None).cast("string")
     categories = F.when(is_product, F.array(whole, "game_category")).otherwise(F.array(whole))
     return (
-        with_markets(seen, players, cfg)
+        per_market(by_day)
         .select("activity_date", "market", "party_id", "has_rmp", F.explode(categories).alias("game_category"))
         .groupBy("activity_date", *GROUP)
         .agg(F.theta_sketch_agg(F.when(F.col("has_rmp") == 1, F.col("party_id")), SKETCH_SIZE).alias("players"))
@@ -88,8 +90,11 @@ def audience_reach(spark: SparkSession, summaries: DataFrame, start: dt.date, en
     near = summaries.where(F.col("date").between(F.lit(start - dt.timedelta(days=max(spans) - 1)), F.lit(end)))
     number = F.datediff("date", F.lit(FIRST_DAY))
     sizes = F.explode(F.sequence(F.lit(0), F.lit(max(spans).bit_length() - 1))).alias("size")
+    # All sketches of a market and category meet in one task once; blocks and spans are merged there.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # a given number, so that Spark keeps these small partitions apart: each grows when merged
     blocks = (
-        near.select(*GROUP, "players", number.alias("day"), sizes)
+        near.repartition(tasks, *GROUP)
+        .select(*GROUP, "players", number.alias("day"), sizes)
         .groupBy(*GROUP, "size", F.expr("shiftright(day, size)").alias("number"))
         .agg(F.theta_union_agg("players", SKETCH_SIZE).alias("players"))
     )

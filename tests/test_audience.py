@@ -54,3 +54,14 @@ def test_only_days_with_new_rows_are_summed_up_again(spark, tmp_path):
     assert counts == {(first, "ALL", None): 2, (first, "ALL", "Slots"): 2, (first, "AE", None): 1, (first, "AE", "Slots"): 1, (second, "ALL", None): 1, (second, "ALL", "Slots"): 0}
     folders = [sorted(p.name for p in w.glob("run_date=*")) for w in tmp_path.glob("audience-*/write=*")]
     assert sorted(folders) == [["run_date=2025-01-01"], ["run_date=2025-01-01", "run_date=2025-01-02"]]
+
+
+def test_spans_are_merged_where_the_sketches_of_a_group_meet(spark, capsys):
+    """Sketches are large, so each day's is sent to another task once, not once for each block and span that holds it."""
+    days = spark.range(40).selectExpr("date_add(date'2025-01-01', int(id)) date", "'ALL' market", "string(null) game_category", "id party")
+    summaries = days.groupBy("date", "market", "game_category").agg(F.theta_sketch_agg("party", 12).alias("players")).localCheckpoint()
+    found = reach.audience_reach(spark, summaries, dt.date(2025, 2, 8), dt.date(2025, 2, 9), spans=(7, 30))
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert {(r["as_of"].day, r["days"], r["players"]) for r in found.collect()} == {(8, 7, 7), (8, 30, 30), (9, 7, 7), (9, 30, 30)}
