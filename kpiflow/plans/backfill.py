@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from kpiflow.config import ReportConfig
 from kpiflow.functions.numeric import as_double
-from kpiflow.operators.markets import with_markets
+from kpiflow.operators.markets import per_market, with_market_arrays
 from kpiflow.operators.measures import player_days
 from kpiflow.plans.headline import ALWAYS_PRESENT_MARKETS, kpis_of, retention_of, with_targets
 from kpiflow.sources.sinks import materialize
@@ -73,16 +73,18 @@ def daily_changes(days: DataFrame, players: DataFrame, cfg: ReportConfig) -> Dat
     days = days.select("party_id", *MONEY, "rows", F.array_compact(F.concat(F.array(own), *changes)).alias("events"))
     names = [_column(flag, period) for flag in ("rmp", "ftd") for period in PERIOD_DAYS]
     is_own = F.col("event.name").isNull()
-    return (
-        with_markets(days, players, cfg)
-        .select("market", *MONEY, "rows", F.explode("events").alias("event"))
-        .groupBy("market", F.col("event.date").alias("date"))
+    # Players of the same markets are added up first, so only sums are repeated for each market.
+    sums = (
+        with_market_arrays(days, players, cfg)
+        .select("markets", *MONEY, "rows", F.explode("events").alias("event"))
+        .groupBy("markets", F.col("event.date").alias("date"))
         .agg(
             *(F.sum(F.when(is_own, F.col(c))).alias(c) for c in MONEY),
             F.sum(F.when(is_own, F.col("rows")).otherwise(0)).alias("rows"),
             *(F.sum(F.when(F.col("event.name") == n, F.col("event.change")).otherwise(0)).alias(n) for n in names),
         )
     )
+    return per_market(sums).groupBy("market", "date").agg(*(F.sum(c).alias(c) for c in (*MONEY, "rows", *names)))
 
 
 def rolling_totals(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, start: dt.date, end: dt.date) -> DataFrame:

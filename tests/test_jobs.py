@@ -166,3 +166,16 @@ def test_single_reports_publish_what_they_return(spark, sf0001, fresh_root):
     docs = {r.market: json.loads(r.doc) for r in runs.insights_json_documents(spark, sf0001).collect()}
     files = spark.read.text(f"{root}/insights/run_date={day}").collect()
     assert len(files) == 1 and json.loads(files[0].value) == docs
+
+
+def test_backfill_repeats_only_sums_for_each_market(spark, capsys):
+    """Players' rows are added up before their markets are listed, so the many rows are not repeated for each market."""
+    from kpiflow.operators.measures import player_days
+    from kpiflow.plans.backfill import daily_changes
+    from kpiflow.sources.tables import SOURCE_SCHEMAS
+
+    activity, players = (spark.createDataFrame([], SOURCE_SCHEMAS[name]) for name in ("player_activity", "players"))
+    daily_changes(player_days(activity), players, ReportConfig()).explain(True)
+    plan = capsys.readouterr().out.split("== Analyzed Logical Plan ==")[1].split("== Optimized Logical Plan ==")[0]
+    steps = [line for line in plan.splitlines() if "Generate explode(" in line]  # the last step comes first
+    assert ["markets" in steps[0], "events" in steps[1]] == [True, True]
