@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from kpiflow.config import ReportConfig
 from kpiflow.functions.numeric import ratio_pct, round_half_even
-from kpiflow.operators.markets import clean_country, market_array_expr, with_markets
-from kpiflow.operators.measures import market_totals, player_days
+from kpiflow.operators.markets import clean_country, market_array_expr, per_market, with_market_arrays, with_markets
+from kpiflow.operators.measures import flag_set, money_sum
 from kpiflow.operators.periods import join_periods, period_spans, span_bounds
 from kpiflow.operators.reshape import to_long
 from kpiflow.plans.headline import ADDITIVE_DAILY, published_daily
@@ -22,6 +22,7 @@ from kpiflow.sources.tables import scan_activity_window
 
 AMOUNT_LABELS = {"DEPs": "deposit_amount", "STAKE": "total_stake", "GGR": "total_ggr", "NGR": "total_ngr"}
 AMOUNT_TYPE = "decimal(38,4)"
+RESTATED_AMOUNTS = {"deposits": "deposit_amount", "stake": "total_stake", "ggr": "total_ggr", "ngr": "total_ngr"}
 #: A day is first reported on the next day at this time; later rows restate it.
 FIRST_REPORTED_AFTER = dt.timedelta(days=1, hours=6)
 
@@ -151,12 +152,25 @@ def kpi_restatements(activity: DataFrame, players: DataFrame, cfg: ReportConfig)
     """Each day's KPIs as they stand now and as first reported, before late and repeated rows came in.
 
     ``activity`` needs ``loaded_at``. A row that was there in time counts in
-    both versions of its day, so one read of the activity gives both.
+    both versions of its day. Amounts and players are reduced apart, in narrow
+    rows that no version doubles; the versions part once players of the same
+    markets are added up.
     """
     in_time = F.col("loaded_at") <= F.col("activity_date").cast("timestamp_ntz") + F.lit(FIRST_REPORTED_AFTER)
-    versions = F.when(in_time, F.array(F.lit("now"), F.lit("first"))).otherwise(F.array(F.lit("now")))
-    rows = scan_activity_window(activity, cfg.series_start, cfg.as_of).withColumn("version", F.explode(versions))
-    totals = market_totals(with_markets(player_days(rows, keys=("version",)), players, cfg), ["date", "market", "version"])
+    rows = scan_activity_window(activity, cfg.series_start, cfg.as_of).withColumns({"date": F.col("activity_date"), "in_time": in_time})
+    amounts = [F.sum(source).alias(c) for c, source in RESTATED_AMOUNTS.items()]
+    money = rows.groupBy("party_id", "date", "in_time").agg(*amounts, F.count(F.lit(1)).alias("rows"))
+    money = with_market_arrays(money, players, cfg).groupBy("markets", "date", "in_time").agg(*(F.sum(c).alias(c) for c in (*RESTATED_AMOUNTS, "rows")))
+    versions = F.when(F.col("in_time"), F.array(F.lit("now"), F.lit("first"))).otherwise(F.array(F.lit("now")))
+    money = money.withColumn("version", F.explode(versions)).drop("in_time")
+    flags = {"now_rmps": flag_set("rmp"), "now_ftds": flag_set("ftd")}
+    flags |= {c.replace("now", "first"): F.when(F.col("in_time"), flag).otherwise(0) for c, flag in flags.items()}
+    counts = rows.where("rmp = 1 or ftd = 1").groupBy("party_id", "date").agg(*(F.max(flag).alias(c) for c, flag in flags.items()))
+    counts = with_market_arrays(counts, players, cfg).groupBy("markets", "date").agg(*(F.sum(c).alias(c) for c in flags))
+    of_versions = [F.struct(F.lit(v).alias("version"), *(F.col(f"{v}_{c}").alias(c) for c in ("rmps", "ftds"))) for v in ("now", "first")]
+    counts = counts.select("markets", "date", F.inline(F.array(*of_versions)))
+    both = per_market(money.unionByName(counts, allowMissingColumns=True)).groupBy("date", "market", "version")
+    totals = both.agg(*(money_sum(c) for c in (*RESTATED_AMOUNTS, "rmps", "ftds", "rows"))).where("rows > 0")
     metrics = {m: m for m in [*ADDITIVE_DAILY, "Margin"]}
     long = to_long(published_daily(totals, ["date", "market", "version"]), ["date", "market", "version"], metrics)
 
