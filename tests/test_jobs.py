@@ -17,7 +17,7 @@ from kpiflow.plans import headline
 from kpiflow.sources.report_files import conform_report_files, skipped_report_files
 from kpiflow.sources.sinks import read_family
 from kpiflow.sources.tables import SchemaMismatch, conform_source, read_table
-from kpiflow.streaming.daily_kpis import run_daily_kpi_stream
+from kpiflow.streaming.daily_kpis import run_daily_kpi_stream, stream_state_dirs
 
 
 @pytest.fixture()
@@ -88,6 +88,20 @@ def test_stream_restart_counts_each_row_once(spark, sf0001, tmp_path, fresh_root
     assert diff == 0
 
 
+def test_stream_writes_few_files_for_each_date(spark, sf0001, tmp_path, fresh_root):
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(os.path.join(sf0001, "player_activity.parquet")).write.parquet(landing)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")  # as with more rows, when the player-days stay in many parts
+    try:
+        run_daily_kpi_stream(spark, landing, read_table(spark, sf0001, "players", ["party_id", "country", "brand_id"]), ReportConfig())
+    finally:
+        spark.conf.unset(key)
+    deltas = stream_state_dirs(spark, landing)["deltas"]
+    folders = glob.glob(os.path.join(deltas, "date=*", "batch_id=*"))
+    assert folders and all(len(glob.glob(os.path.join(f, "*.parquet"))) == 1 for f in folders)
+
+
 def test_scorecards_have_eight_ordered_cards(spark, sf0001):
     cards = runs.scorecards(spark, sf0001)
     per_group = cards.groupBy("market", "period").agg(F.sort_array(F.collect_list("card_order")).alias("o"))

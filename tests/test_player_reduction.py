@@ -8,6 +8,8 @@ from decimal import Decimal
 import pytest
 
 from kpiflow.config import ReportConfig
+from kpiflow.operators.markets import with_markets
+from kpiflow.operators.measures import market_totals, player_days, totals_by_market
 from kpiflow.plans.movements import kpi_restatements
 
 ACTIVITY = (
@@ -50,3 +52,12 @@ def test_restated_days_do_not_double_the_activity(activity, players):
     assert values["ALL", "DEPs"] == (4.0, 1.0)
     assert values["ALL", "RMPs"] == (2.0, 1.0)  # player 1 counts once, though both rows have the flag
     assert values["EG", "RMPs"] == (1.0, None)
+
+
+def test_players_of_the_same_markets_are_added_up_first(activity, players):
+    days = player_days(activity)
+    found = totals_by_market(days, players, ReportConfig(), ["date"])
+    repeated = below(found, "Generate explode")
+    assert repeated and all("Aggregate [markets" in part for part in repeated)
+    plain = market_totals(with_markets(days, players, ReportConfig()), ["date", "market"])
+    assert sorted(found.collect()) == sorted(plain.select(found.columns).collect())
