@@ -29,13 +29,11 @@ def tenure_bands(tenure: DataFrame) -> DataFrame:
     return banded.where(F.col("tenure_band").isNotNull()).distinct()
 
 
-def tenure_multiplicity(tenure: DataFrame) -> DataFrame:
-    """``(party_id, date, ftd_since_months, tenure_band, copies)`` of banded tenure rows.
+def tenure_multiplicity(tenure: DataFrame, keys: list[str]) -> DataFrame:
+    """``(party_id, date, *keys, copies)`` of banded tenure rows; keys are ``tenure_band`` and ``ftd_since_months``.
 
     Every tenure row joins the activity, repeats included (the report's rule),
     so the number of copies is kept and multiplies the money of the joined day.
     """
-    banded = tenure.where(F.col("ftd_since_months") >= 0)
-    return banded.groupBy("party_id", F.col("activity_date").alias("date"), "ftd_since_months").agg(
-        F.count(F.lit(1)).alias("copies")
-    ).withColumn("tenure_band", band_expr(F.col("ftd_since_months")))
+    banded = tenure.where(F.col("ftd_since_months") >= 0).withColumn("tenure_band", band_expr(F.col("ftd_since_months")))
+    return banded.groupBy("party_id", F.col("activity_date").alias("date"), *keys).agg(F.count(F.lit(1)).alias("copies"))

@@ -1,10 +1,10 @@
 """Headline report: period KPIs, retention, targets, daily series and changes.
 
-All jobs start from the same reduction: raw activity -> player-days (one
-aggregation keyed by player and day) -> markets attached by a join with the
-player table. Period figures then come from one range join with the broadcast
-calendar and one aggregation keyed by ``(period, side, market, party_id)``,
-whose output is a handful of rows per market.
+All jobs start from the same reduction: raw activity -> one row per player (one
+aggregation keyed by player and day, or by player and period) -> markets attached
+by a join with the player table. Players of the same markets are added up before
+their rows are repeated for each market. Period figures label the activity with its
+periods first, by a range join with the broadcast calendar.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from kpiflow.config import ReportConfig
 from kpiflow.functions.numeric import diff_columns, margin, round_half_even, round_half_up
-from kpiflow.operators.markets import with_markets
-from kpiflow.operators.measures import MONEY_COLUMNS, market_totals, player_days
+from kpiflow.operators.markets import per_market
+from kpiflow.operators.measures import MONEY_COLUMNS, market_totals, per_player, player_days, totals_by_market
 from kpiflow.operators.periods import join_periods, period_spans, span_bounds
 from kpiflow.operators.reshape import to_long, to_long_multi
 from kpiflow.operators.rollup import rollup_sums
@@ -39,36 +39,17 @@ ADDITIVE_DAILY = ["DEPs", "STAKE", "GGR", "NGR", "RMPs", "FTDs"]
 ALWAYS_PRESENT_MARKETS = ("ALL", "Others")
 
 
-def market_player_days(
-    activity: DataFrame, players: DataFrame, cfg: ReportConfig, start: dt.date | None, end: dt.date | None
-) -> DataFrame:
-    """Player-days within ``[start, end]`` with one row per market of the player."""
-    window = scan_activity_window(activity, start, end)
-    return with_markets(player_days(window), players, cfg)
-
-
 def period_totals(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Per ``(period, market)`` of the current span: money sums, distinct counts,
     flagged-row counts and the previous span's real-money players.
 
-    Each player-day of the last two spans is labelled with every span it falls
+    Each row of the last two spans is labelled with every span it falls
     in (the spans overlap, so a day lands in about two of them on average),
     players are collapsed per span (``party_id`` in the key spreads the ``ALL``
     market), then counted per market.
     """
-    spans = period_spans(cfg.as_of)
-    lo, hi = span_bounds(spans, ("current", "previous"))
-    mpd = market_player_days(activity, players, cfg, lo, hi)
-    labelled = join_periods(mpd, spark, spans, sides=("current", "previous"))
-    per_player = labelled.groupBy("period", "side", "market", "party_id").agg(
-        *[F.sum(c).alias(c) for c in MONEY_COLUMNS.values()],
-        F.max("has_rmp").alias("has_rmp"),
-        F.max("has_ftd").alias("has_ftd"),
-        F.sum("rmp_rows").alias("rmp_rows"),
-        F.sum("ftd_rows").alias("ftd_rows"),
-        F.sum("rows").alias("rows"),
-    )
-    totals = market_totals(per_player, ["period", "side", "market"])
+    labelled = join_periods(activity, spark, period_spans(cfg.as_of), "activity_date", sides=("current", "previous"))
+    totals = totals_by_market(per_player(labelled, "period", "side"), players, cfg, ["period", "side"])
     # Each group has one row per side, so taking them side by side needs no second read of the fact.
     def on(side: str, c: str):
         return F.max(F.when(F.col("side") == side, F.col(c)))
@@ -211,14 +192,20 @@ def with_targets(rows: DataFrame, shares: DataFrame, cfg: ReportConfig, as_of: s
     return out.select("*", *diff_columns(F.col("value"), F.col("target")))
 
 
-def daily_kpis_wide(activity: DataFrame, players: DataFrame, cfg: ReportConfig, start: dt.date, end: dt.date) -> DataFrame:
+def daily_kpis_wide(
+    activity: DataFrame, players: DataFrame, cfg: ReportConfig, start: dt.date, end: dt.date, sums: DataFrame | None = None
+) -> DataFrame:
     """Daily KPIs per market, one column per metric, rounded as published.
 
     Margin uses the unrounded sums (1 digit); the other metrics are then
-    rounded half to even to whole units.
+    rounded half to even to whole units. ``sums`` reuses the computed
+    :func:`kpiflow.plans.tenure.daily_sums` of the same days.
     """
-    mpd = market_player_days(activity, players, cfg, start, end)
-    return materialize(published_daily(market_totals(mpd, ["date", "market"]), ["date", "market"]))
+    if sums is None:
+        totals = totals_by_market(player_days(scan_activity_window(activity, start, end)), players, cfg, ["date"])
+    else:
+        totals = market_totals(per_market(sums), ["date", "market"])
+    return materialize(published_daily(totals, ["date", "market"]))
 
 
 def published_daily(totals: DataFrame, keys: list[str]) -> DataFrame:

@@ -60,13 +60,18 @@ def publish_rollups(rollups: DataFrame, cfg: ReportConfig, root: str) -> DataFra
     return rollups
 
 
-def main_report_job(spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, root: str) -> DataFrame:
-    """Headline report: targets, daily/weekly/monthly/MTD series and the changes table."""
+def main_report_job(
+    spark: SparkSession, activity: DataFrame, players: DataFrame, cfg: ReportConfig, root: str, sums: DataFrame | None = None
+) -> DataFrame:
+    """Headline report: targets, daily/weekly/monthly/MTD series and the changes table.
+
+    ``sums`` reuses the run's :func:`kpiflow.plans.tenure.daily_sums`, here and in the tenure report.
+    """
     run = cfg.as_of
     totals = headline.period_totals(spark, activity, players, cfg)
     targets = headline.summary_targets(spark, activity, players, cfg, totals=totals)
     _write(targets, root, "summary-targets", run, csv=cfg.csv_exports)
-    daily_wide = headline.daily_kpis_wide(activity, players, cfg, cfg.series_start, cfg.as_of)
+    daily_wide = headline.daily_kpis_wide(activity, players, cfg, cfg.series_start, cfg.as_of, sums)
     daily = headline.to_long(daily_wide, ["date", "market"], {m: m for m in headline.ADDITIVE_DAILY + ["Margin"]})
     _write(_series(daily, headline.kpi_rollup_series(daily_wide, cfg), ["market"]), root, "main-series", run, SERIES_PARTITIONS, cfg.csv_exports)
     changes = headline.changes_table(spark, activity, players, cfg, totals=totals, daily=daily_wide)
@@ -148,10 +153,12 @@ def report_csv_job(
     return rows
 
 
-def tenure_report_job(spark: SparkSession, activity: DataFrame, players: DataFrame, tenure_rows: DataFrame, cfg: ReportConfig, root: str) -> DataFrame:
+def tenure_report_job(
+    spark: SparkSession, activity: DataFrame, players: DataFrame, tenure_rows: DataFrame, cfg: ReportConfig, root: str, sums: DataFrame | None = None
+) -> DataFrame:
     """Tenure report: band series (with retention) and the summary-groups table."""
     run = cfg.as_of
-    wide = tenure.tenure_daily_wide(activity, players, tenure_rows, cfg)
+    wide = tenure.tenure_daily_wide(activity, players, tenure_rows, cfg, sums=sums)
     keys = ["market", "tenure_band"]
     daily = tenure.tenure_daily_kpis(wide).unionByName(tenure.tenure_daily_retention(wide))
     rollups = tenure.tenure_rollup_series(wide, cfg).unionByName(tenure.tenure_period_retention(wide, cfg))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kpiflow.config import ReportConfig
 from kpiflow.operators.compare import compare_periods
-from kpiflow.operators.markets import with_markets
+from kpiflow.operators.markets import per_market, with_market_arrays
 from kpiflow.operators.measures import flag_set
 from kpiflow.operators.periods import anchor_date, month_lag_spans, period_spans
 from kpiflow.sources.tables import scan_activity_window
@@ -42,7 +42,8 @@ def lifecycle_monthly(
         F.max(flag_set("retained")).alias("has_retained"),
         F.max(flag_set("reactivated")).alias("has_reactivated"),
     )
-    tagged = with_markets(months, players, cfg)
+    together = with_market_arrays(months, players, cfg).groupBy("markets", "date").agg(*[F.sum(c).alias(c) for c in LIFECYCLE_METRICS])
+    tagged = per_market(together)
     if compat:
         tagged = tagged.withColumn("market", F.when(F.col("market") == "Others", F.lit("ALL")).otherwise(F.col("market")))
     counts = tagged.groupBy("date", "market").agg(

@@ -10,6 +10,7 @@ replace any half-written output. A finished run starts afresh when repeated.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiflow.config import ReportConfig
-from kpiflow.plans import insights, jobs
+from kpiflow.plans import insights, jobs, tenure
 from kpiflow.sources.sinks import family_path, read_family
 
 STAGES = ("main", "tenure", "campaign", "product", "lifecycle", "insights", "dashboard")
@@ -41,8 +42,8 @@ def source_state(src: Sources) -> str:
 
     The activity table only grows, so its row count and latest load stand for its rows.
     """
-    files = src.activity.select(F.input_file_name().alias("f"), "loaded_at")
-    found = [*files.agg(F.min("f"), F.max("f"), F.count("*"), F.max("loaded_at")).first()]
+    files = src.activity.select(F.input_file_name().alias("f"), "loaded_at").groupBy("f").agg(F.count("*").alias("n"), F.max("loaded_at").alias("last"))
+    found = [*files.agg(F.min("f"), F.max("f"), F.coalesce(F.sum("n"), F.lit(0)), F.max("last")).first()]
     for table in (src.players, src.tenure, src.links, src.campaigns, src.costs):
         found += table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
     return "|".join(map(str, found))
@@ -82,8 +83,12 @@ def daily_report_run(spark: SparkSession, src: Sources, cfg: ReportConfig, root:
             fn()
             mark_finished(spark, root, run, attempt, state, name)
 
-    stage("main", lambda: jobs.main_report_job(spark, src.activity, src.players, cfg, root))
-    stage("tenure", lambda: jobs.tenure_report_job(spark, src.activity, src.players, src.tenure, cfg, root))
+    @functools.cache
+    def sums():
+        return tenure.daily_sums(src.activity, src.players, src.tenure, cfg)
+
+    stage("main", lambda: jobs.main_report_job(spark, src.activity, src.players, cfg, root, sums()))
+    stage("tenure", lambda: jobs.tenure_report_job(spark, src.activity, src.players, src.tenure, cfg, root, sums()))
     stage(
         "campaign",
         lambda: jobs.campaign_report_job(spark, src.activity, src.players, src.links, src.campaigns, src.costs, cfg, root),

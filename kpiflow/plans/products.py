@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from kpiflow.config import ReportConfig
 from kpiflow.functions.numeric import margin, round_half_even
 from kpiflow.operators.compare import compare_periods
-from kpiflow.operators.markets import with_markets
-from kpiflow.operators.measures import market_totals, player_days
+from kpiflow.operators.measures import player_days, totals_by_market
 from kpiflow.operators.periods import anchor_date, period_spans
 from kpiflow.operators.reshape import to_long
 from kpiflow.operators.rollup import rollup_sums
@@ -39,7 +38,7 @@ def product_daily_wide(
     start, end = start or cfg.series_start, end or cfg.as_of
     rows = product_activity(scan_activity_window(activity, start, end), cfg)
     pdays = player_days(rows, keys=("game_category",))
-    t = market_totals(with_markets(pdays, players, cfg), ["date", *PRODUCT_KEYS], money=("stake", "ggr"))
+    t = totals_by_market(pdays, players, cfg, ["date", "game_category"], money=("stake", "ggr"))
     return materialize(t.select(
         "date",
         *PRODUCT_KEYS,

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from kpiflow.config import ReportConfig
 from kpiflow.functions.numeric import margin, round_half_even
 from kpiflow.operators.compare import compare_periods
-from kpiflow.operators.markets import with_markets
-from kpiflow.operators.measures import MONEY_COLUMNS, market_totals, player_days
+from kpiflow.operators.markets import per_market, with_markets
+from kpiflow.operators.measures import MONEY_COLUMNS, market_totals, player_days, sums_by_markets, totals_by_market
 from kpiflow.operators.periods import anchor_date, period_spans
 from kpiflow.operators.reshape import to_long
 from kpiflow.operators.rollup import rollup_sums, with_buckets
@@ -30,17 +30,31 @@ TENURE_ADDITIVE = ["DEPs", "STAKE", "GGR", "NGR", "RMPs", "FTDs"]
 CHANGE_METRICS = ["DEPs", "RMPs", "NGR", "STAKE", "Retention", "Margin"]
 
 
-def banded_player_days(activity: DataFrame, tenure: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Player-days joined to their tenure rows: one row per player, day and months value."""
+def banded_player_days(activity: DataFrame, tenure: DataFrame, start: dt.date, end: dt.date, keys: list[str]) -> DataFrame:
+    """Player-days joined to their tenure rows: one row per player, day and ``keys`` of the tenure rows."""
     pdays = player_days(scan_activity_window(activity, start, end))
-    t = tenure_multiplicity(tenure.where(F.col("activity_date").between(F.lit(start), F.lit(end))))
+    t = tenure_multiplicity(tenure.where(F.col("activity_date").between(F.lit(start), F.lit(end))), keys)
     j = pdays.join(t, ["party_id", "date"], "inner")
     money = [(F.col(c) * F.col("copies")).alias(c) for c in MONEY_COLUMNS.values()]
     return j.select(
-        "party_id", "date", "ftd_since_months", "tenure_band", *money, "has_rmp", "has_ftd", "rmp_rows", "ftd_rows", "rows"
+        "party_id", "date", *keys, *money, "has_rmp", "has_ftd", "rmp_rows", "ftd_rows", "rows"
     )
 
 
+def daily_sums(activity: DataFrame, players: DataFrame, tenure: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Sums per day of the players with the same markets and the same tenure rows.
+
+    ``bands`` lists their tenure bands, each with its number of tenure rows; it is null without any. The
+    daily tables of the headline and the tenure report are both sums of these
+    rows, so a run that needs both reduces the activity once.
+    """
+    pdays = player_days(scan_activity_window(activity, cfg.series_start, cfg.as_of))
+    rows = tenure.where(F.col("activity_date").between(F.lit(cfg.series_start), F.lit(cfg.as_of)))
+    own = F.sort_array(F.collect_list(F.struct("tenure_band", "copies"))).alias("bands")
+    bands = tenure_multiplicity(rows, ["tenure_band"]).groupBy("party_id", "date").agg(own)
+    return materialize(sums_by_markets(pdays.join(bands, ["party_id", "date"], "left"), players, cfg, ["date", "bands"]))
+
+
 def tenure_daily_wide(
     activity: DataFrame,
     players: DataFrame,
@@ -49,25 +63,25 @@ def tenure_daily_wide(
     start: dt.date | None = None,
     end: dt.date | None = None,
     compat: bool = False,
+    sums: DataFrame | None = None,
 ) -> DataFrame:
     """Daily KPIs per market and tenure band, one column per metric, rounded.
 
     Margin is the band's GGR over its STAKE; with ``compat=True`` it is the sum
     of the per-month margins inside the band, as the historical report had it.
+    ``sums`` reuses the computed :func:`daily_sums` of the same days.
     """
     start, end = start or cfg.series_start, end or cfg.as_of
-    banded = banded_player_days(activity, tenure, start, end)
-    per_band = banded.groupBy("party_id", "date", "tenure_band").agg(
-        *[F.sum(c).alias(c) for c in MONEY_COLUMNS.values()],
-        F.max("has_rmp").alias("has_rmp"),
-        F.max("has_ftd").alias("has_ftd"),
-        F.sum("rmp_rows").alias("rmp_rows"),
-        F.sum("ftd_rows").alias("ftd_rows"),
-        F.sum("rows").alias("rows"),
-    )
-    t = market_totals(with_markets(per_band, players, cfg), ["date", *BAND_KEYS])
+    if sums is None:
+        per_band = banded_player_days(activity, tenure, start, end, ["tenure_band"])
+        t = totals_by_market(per_band, players, cfg, ["date", "tenure_band"])
+    else:
+        per_band = sums.select("*", F.inline("bands"))
+        money = {c: F.col(c) * F.col("copies") for c in MONEY_COLUMNS.values()}
+        t = market_totals(per_market(per_band.withColumns(money)), ["date", *BAND_KEYS])
     m = margin(F.col("ggr"), F.col("stake"), 1)
     if compat:
+        banded = banded_player_days(activity, tenure, start, end, ["tenure_band", "ftd_since_months"])
         per_month = with_markets(banded, players, cfg).groupBy("date", *BAND_KEYS, "ftd_since_months").agg(
             F.coalesce(F.sum("ggr"), F.lit(0)).alias("ggr_m"), F.coalesce(F.sum("stake"), F.lit(0)).alias("stake_m")
         )

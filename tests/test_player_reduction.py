@@ -10,6 +10,7 @@ import pytest
 from kpiflow.config import ReportConfig
 from kpiflow.operators.markets import with_markets
 from kpiflow.operators.measures import market_totals, player_days, totals_by_market
+from kpiflow.plans import headline, tenure
 from kpiflow.plans.movements import kpi_restatements
 
 ACTIVITY = (
@@ -61,3 +62,18 @@ def test_players_of_the_same_markets_are_added_up_first(activity, players):
     assert repeated and all("Aggregate [markets" in part for part in repeated)
     plain = market_totals(with_markets(days, players, ReportConfig()), ["date", "market"])
     assert sorted(found.collect()) == sorted(plain.select(found.columns).collect())
+
+
+def test_headline_and_tenure_share_one_reduction(spark, activity, players):
+    day = dt.date(2025, 3, 1)
+    # Made-up rows: player 1 is in two bands, in one of them with repeated rows; player 2 in none.
+    months = spark.createDataFrame([(1, day, 0), (1, day, 2), (1, day, 2), (1, day, 3), (2, day, -1)], "party_id long, activity_date date, ftd_since_months int")
+    cfg = ReportConfig(as_of=day)
+    sums = tenure.daily_sums(activity, players, months, cfg)
+    no_activity = activity.limit(0)
+    shared = headline.daily_kpis_wide(no_activity, players, cfg, day, day, sums)
+    assert {r["market"]: (r["DEPs"], r["RMPs"]) for r in shared.collect()}["ALL"] == (4.0, 2.0)
+    assert sorted(shared.collect()) == sorted(headline.daily_kpis_wide(activity, players, cfg, day, day).collect())
+    banded = tenure.tenure_daily_wide(no_activity, players, months, cfg, sums=sums)
+    assert {r["tenure_band"]: (r["DEPs"], r["RMPs"]) for r in banded.where("market = 'ALL'").collect()} == {"[FTDs]": (2.0, 1.0), "[1-3]": (6.0, 1.0)}
+    assert sorted(banded.collect()) == sorted(tenure.tenure_daily_wide(activity, players, months, cfg).collect())
