@@ -37,3 +37,16 @@ def tenure_multiplicity(tenure: DataFrame, keys: list[str]) -> DataFrame:
     """
     banded = tenure.where(F.col("ftd_since_months") >= 0).withColumn("tenure_band", band_expr(F.col("ftd_since_months")))
     return banded.groupBy("party_id", F.col("activity_date").alias("date"), *keys).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def rows_per_band(tenure: DataFrame) -> DataFrame:
+    """``(party_id, date, band_rows)``: each player-day's number of tenure rows in every band, in band order."""
+    band = band_expr(F.col("ftd_since_months"))
+    counts = F.array(*[F.count_if(band == label) for label, *_ in TENURE_BANDS])
+    banded = tenure.where(F.col("ftd_since_months") >= 0)
+    return banded.groupBy("party_id", F.col("activity_date").alias("date")).agg(counts.alias("band_rows"))
+
+
+def band_copies(band_rows: Column) -> Column:
+    """Array of ``(tenure_band, copies)`` from the counts of :func:`rows_per_band`."""
+    return F.array(*[F.struct(F.lit(b[0]).alias("tenure_band"), band_rows[n].alias("copies")) for n, b in enumerate(TENURE_BANDS)])

@@ -21,7 +21,7 @@ from kpiflow.operators.measures import MONEY_COLUMNS, market_totals, player_days
 from kpiflow.operators.periods import anchor_date, period_spans
 from kpiflow.operators.reshape import to_long
 from kpiflow.operators.rollup import rollup_sums, with_buckets
-from kpiflow.operators.tenure import tenure_multiplicity
+from kpiflow.operators.tenure import band_copies, rows_per_band, tenure_multiplicity
 from kpiflow.sources.sinks import materialize
 from kpiflow.sources.tables import scan_activity_window
 
@@ -44,15 +44,14 @@ def banded_player_days(activity: DataFrame, tenure: DataFrame, start: dt.date, e
 def daily_sums(activity: DataFrame, players: DataFrame, tenure: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Sums per day of the players with the same markets and the same tenure rows.
 
-    ``bands`` lists their tenure bands, each with its number of tenure rows; it is null without any. The
+    ``band_rows`` has their number of tenure rows in each band; it is null without any. The
     daily tables of the headline and the tenure report are both sums of these
     rows, so a run that needs both reduces the activity once.
     """
     pdays = player_days(scan_activity_window(activity, cfg.series_start, cfg.as_of))
     rows = tenure.where(F.col("activity_date").between(F.lit(cfg.series_start), F.lit(cfg.as_of)))
-    own = F.sort_array(F.collect_list(F.struct("tenure_band", "copies"))).alias("bands")
-    bands = tenure_multiplicity(rows, ["tenure_band"]).groupBy("party_id", "date").agg(own)
-    return materialize(sums_by_markets(pdays.join(bands, ["party_id", "date"], "left"), players, cfg, ["date", "bands"]))
+    banded = pdays.join(rows_per_band(rows), ["party_id", "date"], "left")
+    return materialize(sums_by_markets(banded, players, cfg, ["date", "band_rows"]))
 
 
 def tenure_daily_wide(
@@ -76,7 +75,7 @@ def tenure_daily_wide(
         per_band = banded_player_days(activity, tenure, start, end, ["tenure_band"])
         t = totals_by_market(per_band, players, cfg, ["date", "tenure_band"])
     else:
-        per_band = sums.select("*", F.inline("bands"))
+        per_band = sums.select("*", F.inline(band_copies(F.col("band_rows")))).where("copies > 0")
         money = {c: F.col(c) * F.col("copies") for c in MONEY_COLUMNS.values()}
         t = market_totals(per_market(per_band.withColumns(money)), ["date", *BAND_KEYS])
     m = margin(F.col("ggr"), F.col("stake"), 1)
