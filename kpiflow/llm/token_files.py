@@ -92,11 +92,12 @@ class Codec:
         lengths = self.lengths[ids]
         ends = np.cumsum(lengths)
         at = ends - lengths
-        out = np.zeros((int(ends[-1]) + 7) // 8 + self.reach - 1, np.uint8)
-        window = self.codes[ids] << (8 * self.reach - lengths - (at & 7))
+        # Codes that begin in the same byte have no bit in common, so their sum holds them all.
+        windows = np.bincount(at >> 3, self.codes[ids] << (8 * self.reach - lengths - (at & 7))).astype(np.int64)
+        out = np.zeros(len(windows) + self.reach - 1, np.uint8)
         for n in range(self.reach):
-            np.bitwise_or.at(out, (at >> 3) + n, (window >> 8 * (self.reach - 1 - n)).astype(np.uint8))
-        return out[: 1 - self.reach].tobytes()
+            out[n : n + len(windows)] |= (windows >> 8 * (self.reach - 1 - n)).astype(np.uint8)
+        return out[: (int(ends[-1]) + 7) // 8].tobytes()
 
     def offsets(self, ids: np.ndarray) -> np.ndarray:
         """Bit offset of every ``STRETCH``-th id."""
@@ -139,10 +140,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str,
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids, wide in zip(batch["ids"], batch["wide"], strict=True):
-                found = np.bincount(_widen(ids, wide), minlength=len(total))
-                found[: len(total)] += total
-                total = found
+            for wide, ids in batch.groupby("wide")["ids"]:
+                for n in range(0, len(ids), 500):
+                    found = np.bincount(_widen(b"".join(ids.iloc[n : n + 500]), wide), minlength=len(total))
+                    found[: len(total)] += total
+                    total = found
         used = np.flatnonzero(total)
         yield pd.DataFrame({"id": used, "n": total[used]})
 

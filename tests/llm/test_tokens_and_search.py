@@ -1,5 +1,6 @@
 """Packing, token files, SimHash, vector search and the classifier against brute force."""
 
+import json
 import os
 import random
 import zlib
@@ -37,6 +38,31 @@ def test_ids_are_those_of_the_whole_text(name):
         assert own.encode(text).tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_go_straight_to_the_model(name, monkeypatch):
+    own, whole, sent = Encoder(tokenizer_json(name)), reference_tokenizer(name), []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(own, "tokenizer", Watched())
+    for text in ["Some plain words, été; Straße!?\nNext LINE: (no) end.", "it's 3 words\n\nand more", "don't 'tis x'\ns J\u030c ...a"]:
+        assert own.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert {"it's", " words\n\nand", " 3", " (no)"} <= set(sent)
+    assert not {" plain", " words,", " été;", " Straße!?\nNext", " LINE:", " end."} & set(sent)
+
+
+def test_tokenizer_that_cuts_words_gets_whole_parts():
+    rules = json.loads(tokenizer_json("byte_bpe_50k.json"))
+    cut = {"type": "Split", "pattern": {"Regex": "[A-Z]?[a-z]+"}, "behavior": "Isolated", "invert": False}
+    rules["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [cut, rules["pre_tokenizer"]]}
+    own = Encoder(json.dumps(rules))
+    assert not own.takes_words
+    assert own.encode("someWords here, camelCase").tolist() == own.tokenizer.encode("someWords here, camelCase", add_special_tokens=False).ids
+
+
 def check_packing(rows, texts, capacity, end_id):
     tokenizer = reference_tokenizer("byte_bpe_50k.json")
     pieces, sequences = defaultdict(list), defaultdict(list)
